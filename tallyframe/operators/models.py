@@ -59,113 +59,100 @@ def with_feature_vector(df: DataFrame, features: Sequence[str], means: Mapping[s
     return df.withColumn("_features", array_to_vector(F.array(*cells)))
 
 
+def prepare(df: DataFrame, features: Sequence[str], label, means: Mapping[str, float], keep: Sequence[str] = ()) -> DataFrame:
+    """keep columns, `_label` (when a label is given) and the imputed `_features` vector."""
+    cols = [F.col(f"`{c}`") for c in keep]
+    if label is not None:
+        lab = F.col(label) if isinstance(label, str) else label
+        cols.append(lab.cast("double").alias("_label"))
+    return with_feature_vector(df.select(*cols, *[F.col(f"`{c}`") for c in features]), features, means).select(
+        *[F.col(f"`{c}`") for c in keep], *(["_label"] if label is not None else []), "_features"
+    )
+
+
+def score(model, prepared: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Add `_score`: class-1 probability for classifiers, the prediction for regressors."""
+    scored = model.transform(prepared)
+    if spec.kind in CLASSIFIERS:
+        scored = scored.withColumn("_score", vector_to_array("probability")[1])
+    else:
+        scored = scored.withColumn("_score", F.col("prediction"))
+    drop = [c for c in ("_features", "rawPrediction", "probability", "prediction") if c in scored.columns]
+    return scored.drop(*drop)
+
+
+def fit(prepared: DataFrame, spec: ModelSpec):
+    return spec.estimator().fit(prepared)
+
+
 def fit_and_score(
-    train: DataFrame, score_on: Sequence[DataFrame], features: Sequence[str], label: Column | str, spec: ModelSpec
+    train: DataFrame, score_on: Sequence[DataFrame], features: Sequence[str], label: Column | str, spec: ModelSpec,
+    keep: Sequence[str] = (),
 ) -> list[DataFrame]:
-    """Fit on `train` and add `_score` to each DataFrame in `score_on`.
-
-    Classifiers score with the probability of class 1; regressors with their prediction.
-    """
-    lab = F.col(label) if isinstance(label, str) else label
+    """Impute with training means, fit on `train` and add `_score` to each DataFrame in `score_on`."""
     means = training_means(train, features)
-    fit_rows = with_feature_vector(train.withColumn("_label", lab.cast("double")), features, means)
-    model = spec.estimator().fit(fit_rows)
-    out = []
-    for df in score_on:
-        scored = model.transform(with_feature_vector(df, features, means))
-        if spec.kind in CLASSIFIERS:
-            scored = scored.withColumn("_score", vector_to_array("probability")[1])
-        else:
-            scored = scored.withColumn("_score", F.col("prediction"))
-        drop = [c for c in ("_features", "rawPrediction", "probability", "prediction", "_label") if c in scored.columns]
-        out.append(scored.drop(*drop))
-    return out
+    model = fit(prepare(train, features, label, means), spec)
+    return [score(model, prepare(df, features, None, means, keep), spec) for df in score_on]
 
 
 def cross_validated_scores(
-    df: DataFrame, features: Sequence[str], label: str, fold_col: str, spec: ModelSpec, folds: Sequence[int],
-    label_expr=None, train_scores: bool = False,
+    prepared: DataFrame, fold_col: str, spec: ModelSpec, folds: Sequence[int], train_scores: bool = False,
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Held-out `_score` for every row (each fold scored by a model fitted on the other folds).
+    """Held-out `_score` for every prepared row (each fold scored by a model fitted on the others).
 
-    With `train_scores`, also the in-fold scores of each model, tagged with `_model_fold`.
+    `prepared` (from `prepare`, with the fold column kept) should be cached by the caller: every
+    fold's fit reads it. With `train_scores`, also the in-fold scores, tagged `_model_fold`.
     """
-    lab = F.col(label) if label_expr is None else label_expr
     held, inside = None, None
     for f in folds:
-        train = df.where(F.col(fold_col) != f)
-        test = df.where(F.col(fold_col) == f)
-        targets = [test, train] if train_scores else [test]
-        scored = fit_and_score(train, targets, features, lab, spec)
-        held = scored[0] if held is None else held.unionByName(scored[0])
+        model = fit(prepared.where(F.col(fold_col) != f), spec)
+        h = score(model, prepared.where(F.col(fold_col) == f), spec)
+        held = h if held is None else held.unionByName(h)
         if train_scores:
-            t = scored[1].withColumn("_model_fold", F.lit(f))
+            t = score(model, prepared.where(F.col(fold_col) != f), spec).withColumn("_model_fold", F.lit(f))
             inside = t if inside is None else inside.unionByName(t)
     return held, inside
 
 
-def fold_auc(scored: DataFrame, label: str, fold_col: str) -> DataFrame:
-    """(fold, rows, auc) per fold plus a row with fold NULL holding the unweighted mean auc."""
-    per = roc_auc(scored, label, "_score", [fold_col]).select(
-        F.col(fold_col).cast("int").alias("fold"), F.col("rows_used").alias("rows"), "auc"
-    )
-    mean = per.agg(F.lit(None).cast("int").alias("fold"), F.sum("rows").cast("long").alias("rows"), F.avg("auc").alias("auc"))
-    return per.unionByName(mean)
+def _mean_std(values: Sequence[float]) -> tuple[float, float]:
+    m = sum(values) / len(values)
+    return m, (sum((x - m) ** 2 for x in values) / len(values)) ** 0.5
 
 
-def fold_neg_mse(scored: DataFrame, label_expr, fold_col: str) -> DataFrame:
-    """(fold, rows, neg_mse) per fold plus a row with fold NULL holding the unweighted mean."""
-    err = F.pow(label_expr - F.col("_score"), 2)
-    per = scored.groupBy(fold_col).agg(F.count(F.lit(1)).cast("long").alias("rows"), (-F.avg(err)).alias("neg_mse")).select(
-        F.col(fold_col).cast("int").alias("fold"), "rows", "neg_mse"
-    )
-    mean = per.agg(F.lit(None).cast("int").alias("fold"), F.sum("rows").cast("long").alias("rows"), F.avg("neg_mse").alias("neg_mse"))
-    return per.unionByName(mean)
+def _per_fold(scored: DataFrame, fold_col: str, metric: str) -> list[float]:
+    if metric == "auc":
+        return [r["auc"] for r in roc_auc(scored, "_label", "_score", [fold_col]).select("auc").collect()]
+    err = F.pow(F.col("_label") - F.col("_score"), 2)
+    return [r["m"] for r in scored.groupBy(fold_col).agg((-F.avg(err)).alias("m")).collect()]
 
 
 def compare_models(
-    df: DataFrame, features: Sequence[str], label: str, fold_col: str, specs: Sequence[ModelSpec], folds: Sequence[int],
-    metric: str = "auc", label_expr=None,
+    prepared: DataFrame, fold_col: str, specs: Sequence[ModelSpec], folds: Sequence[int], metric: str = "auc",
 ) -> DataFrame:
-    """Leaderboard: one row per model with mean and population std of the per-fold metric and wall time."""
-    spark = df.sparkSession
+    """Leaderboard: per model, mean and population std of the per-fold metric (`auc` or `neg_mse`)
+    and wall time. `prepared` holds `_label`, `_features` and the fold column."""
+    spark = prepared.sparkSession
     rows = []
-    lab = F.col(label) if label_expr is None else label_expr
     for spec in specs:
         t0 = time.time()
-        held, _ = cross_validated_scores(df, features, label, fold_col, spec, folds, label_expr)
-        if metric == "auc":
-            per = roc_auc(held, label, "_score", [fold_col]).select("auc").collect()
-            vals = [r["auc"] for r in per]
-        else:
-            per = held.groupBy(fold_col).agg((-F.avg(F.pow(lab - F.col("_score"), 2))).alias("m")).collect()
-            vals = [r["m"] for r in per]
-        mean = sum(vals) / len(vals)
-        std = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
+        held, _ = cross_validated_scores(prepared, fold_col, spec, folds)
+        mean, std = _mean_std(_per_fold(held, fold_col, metric))
         rows.append((spec.name, float(mean), float(std), float(time.time() - t0)))
     return spark.createDataFrame(rows, "model string, mean double, std double, seconds double")
 
 
 def grid_search(
-    df: DataFrame, features: Sequence[str], label_expr, fold_col: str, base: ModelSpec,
-    grid: Sequence[Mapping[str, object]], folds: Sequence[int],
+    prepared: DataFrame, fold_col: str, base: ModelSpec, grid: Sequence[Mapping[str, object]], folds: Sequence[int],
 ) -> DataFrame:
     """Per combination: mean and population std over folds of minus the MSE, on training folds and
     held out; `best` marks the highest mean held-out score (the first in grid order on ties)."""
-    spark = df.sparkSession
+    spark = prepared.sparkSession
     rows = []
     for params in grid:
         spec = ModelSpec(base.name, base.kind, {**dict(base.params), **dict(params)})
-        held, inside = cross_validated_scores(df, features, "_unused", fold_col, spec, folds, label_expr, train_scores=True)
-        test_vals = [r["m"] for r in held.groupBy(fold_col).agg((-F.avg(F.pow(label_expr - F.col("_score"), 2))).alias("m")).collect()]
-        train_vals = [r["m"] for r in inside.groupBy("_model_fold").agg((-F.avg(F.pow(label_expr - F.col("_score"), 2))).alias("m")).collect()]
-
-        def mean_std(v):
-            m = sum(v) / len(v)
-            return m, (sum((x - m) ** 2 for x in v) / len(v)) ** 0.5
-
-        mt, st = mean_std(train_vals)
-        mh, sh = mean_std(test_vals)
+        held, inside = cross_validated_scores(prepared, fold_col, spec, folds, train_scores=True)
+        mh, sh = _mean_std(_per_fold(held, fold_col, "neg_mse"))
+        mt, st = _mean_std(_per_fold(inside, "_model_fold", "neg_mse"))
         rows.append(({k: str(v) for k, v in params.items()}, mt, st, mh, sh))
     best_i = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
     data = [(p, a, b, c, d, i == best_i) for i, (p, a, b, c, d) in enumerate(rows)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators.encoding import CategoryEncoding, binary_code_usage
 from tallyframe.operators.evaluation import blend, roc_auc
 from tallyframe.operators.joins import one_to_one_report
-from tallyframe.operators.models import ModelSpec, cross_validated_scores, fit_and_score, compare_models
+from tallyframe.operators.models import ModelSpec, compare_models, cross_validated_scores, fit, prepare, score, training_means
 from tallyframe.operators.ordering import assign_stratified_folds
 from tallyframe.operators.profile import (
     category_counts, compare_distributions, histogram, numeric_columns, shapes, shared_bin_counts, string_columns,
@@ -340,22 +340,31 @@ def model_stage(spark: SparkSession, data_dir: str, spec: ModelSpec):
     up = round1_stage(spark, data_dir)
     fp = input_fingerprint(spark, [], {"stage": "model", "up": up.run_id, "spec": [spec.name, spec.kind, dict(spec.params)],
                                         "v": STAGE_VERSION})
+    cached = []
 
     def build():
         encoded, features = encoded_table(read_split_table(spark, up.path))
         train = encoded.where(F.col("split") == "train")
         folds = assign_stratified_folds(train.select(C.KEY, "TARGET"), "TARGET", C.KEY, FOLDS).select(C.KEY, "fold")
         train = train.join(folds, C.KEY)
-        held, _ = cross_validated_scores(train, features, "TARGET", "fold", spec, range(FOLDS))
-        test = encoded.where(F.col("split") == "test")
-        final_train, final_test = fit_and_score(train, [train, test], features, "TARGET", spec)
+        means = training_means(train, features)
+        prepared = prepare(train, features, "TARGET", means, keep=[C.KEY, "fold"]).cache()
+        cached.append(prepared)
+        held, _ = cross_validated_scores(prepared, "fold", spec, range(FOLDS))
+        model = fit(prepared, spec)
+        test = prepare(encoded.where(F.col("split") == "test"), features, None, means, keep=[C.KEY])
         return {
-            "heldout": held.select(C.KEY, "fold", "TARGET", F.col("_score").alias("score")),
-            "insample": final_train.select(C.KEY, "TARGET", F.col("_score").alias("score")),
-            "predictions": final_test.select(C.KEY, F.col("_score").cast("double").alias("TARGET")),
+            "heldout": held.select(C.KEY, "fold", F.col("_label").cast("int").alias("TARGET"), F.col("_score").alias("score")),
+            "insample": score(model, prepared, spec).select(C.KEY, F.col("_label").cast("int").alias("TARGET"),
+                                                            F.col("_score").alias("score")),
+            "predictions": score(model, test, spec).select(C.KEY, F.col("_score").cast("double").alias("TARGET")),
         }
 
-    return store(spark).write_many(f"credit_model_{spec.name}", fp, build)
+    try:
+        return store(spark).write_many(f"credit_model_{spec.name}", fp, build)
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 def fold_report(spark: SparkSession, path: str) -> DataFrame:
@@ -389,7 +398,12 @@ def credit_baseline_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded, features = encoded_table(train)
     folds = assign_stratified_folds(encoded.select(C.KEY, "TARGET"), "TARGET", C.KEY, FOLDS).select(C.KEY, "fold")
     data = encoded.join(folds, C.KEY)
-    board = compare_models(data, features, "TARGET", "fold", BASELINE_MODELS, range(FOLDS), metric="auc")
+    prepared = prepare(data, features, "TARGET", training_means(data, features), keep=["fold"]).cache()
+    try:
+        board = compare_models(prepared, "fold", BASELINE_MODELS, range(FOLDS), metric="auc")
+        board = spark.createDataFrame(board.collect(), board.schema)
+    finally:
+        prepared.unpersist()
     return board.select("model", F.col("mean").alias("mean_auc"), F.col("std").alias("std_auc"), "seconds")
 
 

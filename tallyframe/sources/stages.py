@@ -23,12 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`; fails if the session sets none."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by `spark.checkpoint.dir` (or the context's checkpoint folder).
+
+    A cluster must name one: every executor reads what another wrote. Only a local-mode session
+    without the setting gets a fresh temporary folder of its own, since there all tasks share
+    one machine.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
         d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     return d.rstrip("/")
 
 
@@ -45,9 +53,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def _code_version() -> str:
+    """Hash of this package's source, so a changed job never reuses outputs of an older version."""
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parent.parent
+    h = hashlib.sha256()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.relative_to(root).as_posix().encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:16]
+
+
+CODE_VERSION = _code_version()
+
+
 def input_fingerprint(spark: SparkSession, paths: Sequence[str], extra: object = None) -> str:
-    """Hash of every file under `paths` (path, length, modification time) and `extra`."""
-    parts = []
+    """Hash of every file under `paths` (path, length, modification time), `extra` and the code version."""
+    parts = [("code", CODE_VERSION)]
     for path in paths:
         fs, p = _fs(spark, path)
         if not fs.exists(p):

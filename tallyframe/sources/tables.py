@@ -147,12 +147,14 @@ def value_schema(feature_names: Sequence[str], with_target: bool) -> str:
     return ", ".join(cols)
 
 
-def read_with_position(spark: SparkSession, path: str, name: str = "position") -> DataFrame:
+def read_with_position(spark: SparkSession, path: str, name: str = "position",
+                       schema: str | T.StructType | None = None) -> DataFrame:
     """Read a Parquet dataset and add the zero-based row position in storage order.
 
     Storage order is files in name order, rows in file order. Each row's index inside its file
     comes from the scan's `_metadata.row_index`; per-file offsets come from a table with one row
-    per file, so no step sees more than one file's rows at a time.
+    per file (broadcast, its size bounded by the file count), so no step sees more than one
+    file's rows at a time. With `schema`, columns are cast to their declared types.
     """
     df = spark.read.parquet(path)
     tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_ri"))
@@ -161,7 +163,8 @@ def read_with_position(spark: SparkSession, path: str, name: str = "position") -
     by_name = Window.partitionBy(F.lit(0)).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_rows").over(by_name), F.lit(0)).alias("_offset"))
     out = tagged.join(F.broadcast(offsets), "_file", "left")
-    return out.select(*df.columns, (F.col("_offset") + F.col("_ri")).cast("long").alias(name))
+    exprs = [F.col(f"`{c}`") for c in df.columns] if schema is None else _declared(df, schema)[0]
+    return out.select(*exprs, (F.col("_offset") + F.col("_ri")).cast("long").alias(name))
 
 
 def stack_splits(parts: Mapping[str, DataFrame], split_col: str = "split") -> DataFrame:
