@@ -14,6 +14,16 @@ def col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def nan_to_null(c: ColumnOrName) -> Column:
     """NaN is a value in Spark; the feature logic treats it as missing."""
     return F.nanvl(col(c), F.lit(None).cast("double"))
@@ -21,13 +31,11 @@ def nan_to_null(c: ColumnOrName) -> Column:
 
 def nans_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN by NULL in every float or double column, in one projection."""
-    dtypes = dict(df.dtypes)
-    return df.select(
-        [
-            nan_to_null(name).cast(dtypes[name]).alias(name) if dtypes[name] in ("double", "float") else F.col(name)
-            for name in df.columns
-        ]
-    )
+    exprs = [
+        f"CAST(nanvl({quote(n)}, CAST(NULL AS DOUBLE)) AS {t}) AS {quote(n)}" if t in ("double", "float") else quote(n)
+        for n, t in df.dtypes
+    ]
+    return df.sparkSession.sql(f"SELECT {', '.join(exprs)} FROM {{t}}", t=df)
 
 
 def sentinel_to_null(c: ColumnOrName, value) -> Column:
@@ -42,7 +50,8 @@ def sentinels_to_null(df: DataFrame, sentinels: Mapping[str, object]) -> DataFra
 def zeros_to_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Zero means absent in sparse matrices: NULL every zero of the listed columns in one projection."""
     wanted = set(columns)
-    return df.select([F.nullif(F.col(c), F.lit(0)).alias(c) if c in wanted else F.col(c) for c in df.columns])
+    exprs = [f"nullif({quote(c)}, 0) AS {quote(c)}" if c in wanted else quote(c) for c in df.columns]
+    return df.sparkSession.sql(f"SELECT {', '.join(exprs)} FROM {{t}}", t=df)
 
 
 def safe_ratio(num: ColumnOrName, den: ColumnOrName, offset: float = 0.0) -> Column:

@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import quote
+
 
 def cells(columns: Sequence[str]) -> Column:
     """The row's cells as array<double>; an empty selection gives an empty array."""
     if not columns:
         return F.array().cast("array<double>")
-    return F.array(*[F.col(c).cast("double") for c in columns])
+    return F.expr("array(" + ", ".join(f"CAST({quote(c)} AS DOUBLE)" for c in columns) + ")")
 
 
 def present(arr: Column) -> Column:

@@ -13,18 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import safe_ratio
-from tallyframe.functions.moments import stat
+from tallyframe.functions.columns import quote
+from tallyframe.functions.moments import grouped, stat_sql
 
 ROLLUP_FUNCTIONS = ("mean", "min", "max", "sum", "var")
 
 
-def rollup_columns(
+def rollup_sql(
     columns: Sequence[str],
     fns: Sequence[str] = ROLLUP_FUNCTIONS,
     name: Callable[[str, str], str] = lambda fn, c: f"{fn}_{c}",
-) -> list[Column]:
-    """Aggregate Columns for every function x column, named `name(fn, column)`, function-major."""
-    return [stat(F.col(c), fn).alias(name(fn, c)) for fn in fns for c in columns]
+) -> list[str]:
+    """Aggregates (SQL text) for every function x column, named `name(fn, column)`, function-major."""
+    return [f"{stat_sql(quote(c), fn)} AS {quote(name(fn, c))}" for fn in fns for c in columns]
 
 
 def rollup(
@@ -33,23 +34,19 @@ def rollup(
     columns: Sequence[str],
     fns: Sequence[str] = ROLLUP_FUNCTIONS,
     prefix: str = "",
-    extra: Sequence[Column] = (),
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key with every function over every column.
 
     `mean, min, max, var` skip NULLs (`var` is the sample variance); `sum` of only NULLs is 0.
-    Names are `{prefix}{fn}_{column}`. `extra` adds further aggregate Columns to the same pass.
+    Names are `{prefix}{fn}_{column}`. `extra` adds further aggregates (SQL text) to the same pass.
     """
-    aggs = list(extra) + rollup_columns(columns, fns, lambda fn, c: f"{prefix}{fn}_{c}")
-    return df.groupBy(*keys).agg(*aggs)
+    return grouped(df, keys, [*extra, *rollup_sql(columns, fns, lambda fn, c: f"{prefix}{fn}_{c}")])
 
 
-def count_and_size(column: str, prefix: str = "") -> list[Column]:
-    """Non-null count of a column and the row count of the group."""
-    return [
-        F.count(column).alias(f"{prefix}count_{column}"),
-        F.count(F.lit(1)).alias(f"{prefix}size"),
-    ]
+def count_and_size(column: str, prefix: str = "") -> list[str]:
+    """Non-null count of a column and the row count of the group (SQL text)."""
+    return [f"count({quote(column)}) AS {quote(prefix + 'count_' + column)}", f"count(1) AS {quote(prefix + 'size')}"]
 
 
 def flag_rate(pred: Column) -> Column:

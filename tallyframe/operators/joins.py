@@ -87,7 +87,7 @@ def group_stats(df: DataFrame, recipes: Sequence[GroupRecipe], within: Sequence[
     out = df
     for r in recipes:
         keys = list(within) + list(r.keys)
-        table = df.groupBy(*keys).agg(*[stat(F.col(c), fn).alias(r.name(c, fn)) for c, fn in r.specs])
+        table = df.groupBy(*keys).agg(*[stat(c, fn).alias(r.name(c, fn)) for c, fn in r.specs])
         out = out.join(table, keys, "left")
     return out
 

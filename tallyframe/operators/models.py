@@ -19,6 +19,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import quote
+from tallyframe.functions.moments import grouped
 from tallyframe.operators.evaluation import roc_auc
 
 ESTIMATORS = {
@@ -46,28 +48,27 @@ class ModelSpec:
 
 def training_means(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """Mean of each feature over the training rows (one aggregate row); 0 for all-NULL features."""
-    row = train.agg(*[F.avg(F.col(f"`{c}`").cast("double")).alias(f"m{i}") for i, c in enumerate(features)]).first()
+    row = grouped(train, [], [f"avg(CAST({quote(c)} AS DOUBLE)) AS m{i}" for i, c in enumerate(features)]).first()
     return {c: (row[f"m{i}"] if row[f"m{i}"] is not None else 0.0) for i, c in enumerate(features)}
 
 
 def with_feature_vector(df: DataFrame, features: Sequence[str], means: Mapping[str, float]) -> DataFrame:
     """Add `_features`: the imputed feature values as an MLlib vector."""
-    cells = [
-        F.coalesce(F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")), F.lit(float(means[c])))
+    cells = ", ".join(
+        f"coalesce(nanvl(CAST({quote(c)} AS DOUBLE), CAST(NULL AS DOUBLE)), CAST({float(means[c])!r} AS DOUBLE))"
         for c in features
-    ]
-    return df.withColumn("_features", array_to_vector(F.array(*cells)))
+    )
+    return df.withColumn("_features", array_to_vector(F.expr(f"array({cells})")))
 
 
 def prepare(df: DataFrame, features: Sequence[str], label, means: Mapping[str, float], keep: Sequence[str] = ()) -> DataFrame:
     """keep columns, `_label` (when a label is given) and the imputed `_features` vector."""
-    cols = [F.col(f"`{c}`") for c in keep]
+    base = df
     if label is not None:
         lab = F.col(label) if isinstance(label, str) else label
-        cols.append(lab.cast("double").alias("_label"))
-    return with_feature_vector(df.select(*cols, *[F.col(f"`{c}`") for c in features]), features, means).select(
-        *[F.col(f"`{c}`") for c in keep], *(["_label"] if label is not None else []), "_features"
-    )
+        base = df.withColumn("_label", lab.cast("double"))
+    with_vec = with_feature_vector(base, features, means)
+    return with_vec.selectExpr(*[quote(c) for c in keep], *(["_label"] if label is not None else []), "_features")
 
 
 def score(model, prepared: DataFrame, spec: ModelSpec) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import quote, sql_string
+
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
 
@@ -39,9 +41,13 @@ def shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def to_long(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (), cast: str = "double") -> DataFrame:
-    """(ids..., column, value) with one row per cell of the listed columns."""
-    prepared = df.select(*ids, *[F.col(f"`{c}`").cast(cast).alias(c) for c in columns])
-    return prepared.unpivot(list(ids), list(columns), "column", "value")
+    """(ids..., column, value) with one row per cell of the listed columns (NULL cells kept).
+
+    Written as one `stack()` generator expression, so a table of thousands of columns is
+    unpivoted by a single projection planned in one call.
+    """
+    pairs = ", ".join(f"{sql_string(c)}, CAST({quote(c)} AS {cast})" for c in columns)
+    return df.selectExpr(*[quote(i) for i in ids], f"stack({len(columns)}, {pairs}) AS (`column`, `value`)")
 
 
 def category_counts(splits: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:

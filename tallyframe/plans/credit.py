@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import rowwise
 from tallyframe.functions.columns import flag, safe_ratio, sentinels_to_null, weighted_sum
-from tallyframe.functions.moments import stat
-from tallyframe.operators.aggregate import exact_quantiles, peak_ratio_mean, rollup
-from tallyframe.operators.history import last_k_stats, last_k_trend, last_n_means, rank_recent
+from tallyframe.functions.moments import grouped, stat, stat_sql
+from tallyframe.operators.aggregate import count_and_size, exact_quantiles, peak_ratio_mean, rollup
+from tallyframe.operators.history import last_k_trend, last_n_means, rank_recent
 from tallyframe.operators.joins import GroupRecipe, group_deviations, group_stats
 from tallyframe.sources.tables import read_credit_table, stack_splits
 
@@ -202,8 +202,7 @@ def rollup_of(df: DataFrame, spec: tuple[str, tuple[str, ...]], extra=()) -> Dat
 
 
 def bureau_rollup_table(bureau: DataFrame) -> DataFrame:
-    extra = [F.count("CREDIT_TYPE").alias("bureau_count_CREDIT_TYPE"), F.count(F.lit(1)).alias("bureau_size")]
-    return rollup_of(bureau, BUREAU_ROLLUP, extra)
+    return rollup_of(bureau, BUREAU_ROLLUP, count_and_size("CREDIT_TYPE", "bureau_"))
 
 
 def bureau_feature_table(bureau: DataFrame) -> DataFrame:
@@ -212,10 +211,10 @@ def bureau_feature_table(bureau: DataFrame) -> DataFrame:
         F.count("DAYS_CREDIT").alias("n_loans"),
         F.count_distinct("CREDIT_TYPE").alias("n_types"),
         F.avg(flag(~F.col("CREDIT_ACTIVE").eqNullSafe("Closed")).cast("double")).alias("active"),
-        stat(F.col("AMT_CREDIT_SUM_DEBT"), "sum").alias("debt"),
-        stat(F.col("AMT_CREDIT_SUM"), "sum").alias("credit"),
-        stat(F.col("AMT_CREDIT_SUM_OVERDUE"), "sum").alias("overdue"),
-        stat(F.col("CNT_CREDIT_PROLONG"), "sum").alias("prolonged"),
+        stat("AMT_CREDIT_SUM_DEBT", "sum").alias("debt"),
+        stat("AMT_CREDIT_SUM", "sum").alias("credit"),
+        stat("AMT_CREDIT_SUM_OVERDUE", "sum").alias("overdue"),
+        stat("CNT_CREDIT_PROLONG", "sum").alias("prolonged"),
         F.avg(flag(F.col("DAYS_CREDIT_ENDDATE") > 0).cast("double")).alias("enddate"),
     )
     p = "bureau_"
@@ -245,8 +244,8 @@ def credit_card_feature_table(card: DataFrame) -> DataFrame:
                               "AMT_CREDIT_LIMIT_ACTUAL", "_loading")
     rows = card.groupBy(KEY).agg(
         F.avg(F.col("SK_DPD").cast("double")).alias("_dpd"),
-        stat(F.col("AMT_DRAWINGS_ATM_CURRENT"), "sum").alias("_atm"),
-        stat(F.col("AMT_DRAWINGS_CURRENT"), "sum").alias("_total"),
+        stat("AMT_DRAWINGS_ATM_CURRENT", "sum").alias("_atm"),
+        stat("AMT_DRAWINGS_CURRENT", "sum").alias("_total"),
     )
     p = "credit_card_"
     return loans.join(loading, KEY).join(rows, KEY).select(
@@ -267,17 +266,17 @@ def previous_recent_table(prev: DataFrame) -> DataFrame:
     newest = [F.col("DAYS_DECISION").desc_nulls_last(), F.col("SK_ID_PREV").desc_nulls_last()]
     kmax = max(RECENT_APPLICATION_COUNTS)
     recent = rank_recent(prev, [KEY], newest, kmax, "_rank")
-    rank = F.col("_rank")
     p = "previous_application_"
     means = last_n_means(
-        rank, [c for c, _ in RECENT_APPLICATION_COLUMNS], RECENT_APPLICATION_COUNTS,
+        "_rank", [c for c, _ in RECENT_APPLICATION_COLUMNS], RECENT_APPLICATION_COUNTS,
         lambda n, c: p + dict(RECENT_APPLICATION_COLUMNS)[c].format(n=n),
     )
-    latest = recent.groupBy(KEY).agg(
-        F.max(F.when(rank == 1, flag(F.col("NAME_CONTRACT_STATUS") == "Approved"))).alias(f"{p}prev_was_approved"),
-        F.max(F.when(rank == 1, flag(F.col("NAME_CONTRACT_STATUS") == "Refused"))).alias(f"{p}prev_was_refused"),
+    latest_is = "max(CASE WHEN _rank = 1 THEN CAST(coalesce(NAME_CONTRACT_STATUS = '{}', false) AS INT) END)"
+    latest = grouped(recent, [KEY], [
+        f"{latest_is.format('Approved')} AS {p}prev_was_approved",
+        f"{latest_is.format('Refused')} AS {p}prev_was_refused",
         *means,
-    )
+    ])
     counts = prev.groupBy(KEY).agg(F.count_distinct("SK_ID_PREV").cast("long").alias(f"{p}number_of_prev_application"))
     ordered = [f"{p}number_of_prev_application", f"{p}prev_was_approved", f"{p}prev_was_refused"] + [
         p + stem.format(n=n) for n in RECENT_APPLICATION_COUNTS for _, stem in RECENT_APPLICATION_COLUMNS
@@ -315,11 +314,11 @@ def installments_profile_table(inst: DataFrame) -> DataFrame:
     simple = [s for s in PROFILE_STATS if s not in ("median", "iqr")]
     aggs = []
     for c in PAYMENT_MEASURES:
-        aggs += [stat(F.col(c), s).alias(f"{c}_{s}") for s in simple]
-        aggs.append((F.count(c) == F.count(F.lit(1))).alias(f"_{c}_complete"))
+        aggs += [f"{stat_sql(c, s)} AS {c}_{s}" for s in simple]
+        aggs.append(f"count({c}) = count(1) AS _{c}_complete")
     for c in PAYMENT_FLAGS:
-        aggs += [stat(F.col(c), "sum").alias(f"{c}_sum"), stat(F.col(c), "mean").alias(f"{c}_mean")]
-    base = gaps.groupBy(KEY).agg(*aggs)
+        aggs += [f"{stat_sql(c, 'sum')} AS {c}_sum", f"{stat_sql(c, 'mean')} AS {c}_mean"]
+    base = grouped(gaps, [KEY], aggs)
     out = base
     for c in PAYMENT_MEASURES:
         q = exact_quantiles(gaps, [KEY], c, [0.25, 0.5, 0.75], [f"_{c}_q1", f"{c}_median", f"_{c}_q3"])
@@ -340,26 +339,25 @@ def installments_last_k_table(inst: DataFrame) -> DataFrame:
     """
     gaps = payment_gaps(inst)
     ranked = rank_recent(gaps, [KEY], newest_instalment_first(), max(LAST_K_PERIODS), "_rank")
-    rank = F.col("_rank")
     aggs = []
     for k in LAST_K_PERIODS:
-        scope = rank <= k
+        scope = f"_rank <= {k}"
         for c in PAYMENT_MEASURES:
             for s in PROFILE_STATS:
                 fn = "skew_pop" if s == "skew" else s
-                aggs.append(stat(F.col(c), fn, scope).alias(f"last_{k}_{c}_{s}"))
+                aggs.append(f"{stat_sql(c, fn, scope)} AS last_{k}_{c}_{s}")
         for c in PAYMENT_FLAGS:
-            aggs.append(stat(F.col(c), "count", scope).alias(f"last_{k}_{c}_count"))
-            aggs.append(stat(F.col(c), "mean", scope).alias(f"last_{k}_{c}_mean"))
-    return ranked.groupBy(KEY).agg(*aggs)
+            aggs.append(f"{stat_sql(c, 'count', scope)} AS last_{k}_{c}_count")
+            aggs.append(f"{stat_sql(c, 'mean', scope)} AS last_{k}_{c}_mean")
+    return grouped(ranked, [KEY], aggs)
 
 
 def installments_trend_table(inst: DataFrame) -> DataFrame:
     """Least-squares slope of days late and amount overpaid over the newest 10, 50, 100, 500 rows."""
     gaps = payment_gaps(inst)
     ranked = rank_recent(gaps, [KEY], newest_instalment_first(), max(TREND_PERIODS), "_rank")
-    trends = last_k_trend(F.col("_rank"), TREND_MEASURES, TREND_PERIODS, lambda k, c: f"{k}_period_trend_{c}")
-    return ranked.groupBy(KEY).agg(*trends)
+    trends = last_k_trend("_rank", TREND_MEASURES, TREND_PERIODS, lambda k, c: f"{k}_period_trend_{c}")
+    return grouped(ranked, [KEY], trends)
 
 
 def latest_instalments(inst: DataFrame, k: int = 5) -> DataFrame:

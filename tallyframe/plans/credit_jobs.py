@@ -20,16 +20,17 @@ from tallyframe.operators.profile import (
 )
 from tallyframe.plans import credit as C
 from tallyframe.sources.stages import StageStore, input_fingerprint, shared_dir
-from tallyframe.functions.columns import sentinels_to_null
+from tallyframe.functions.columns import quote, sentinels_to_null
+from tallyframe.functions.moments import project
 from tallyframe.sources.tables import CREDIT_SCHEMAS, CREDIT_TABLES, load_declared, stack_splits, table_path, tag_declared
 
 STAGE_VERSION = 1
 FOLDS = 6
-MAIN_MODEL = ModelSpec("gbt_depth4", "gbt_classifier", {"maxIter": 20, "maxDepth": 4, "stepSize": 0.1, "seed": 7})
+MAIN_MODEL = ModelSpec("gbt_depth4", "gbt_classifier", {"maxIter": 10, "maxDepth": 4, "stepSize": 0.2, "seed": 7})
 SECOND_MODEL = ModelSpec("gbt_depth6", "gbt_classifier", {
-    "maxIter": 15, "maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8, "featureSubsetStrategy": "sqrt", "seed": 11})
+    "maxIter": 8, "maxDepth": 6, "stepSize": 0.2, "subsamplingRate": 0.8, "featureSubsetStrategy": "sqrt", "seed": 11})
 BASELINE_MODELS = (
-    ModelSpec("gbt_classifier", "gbt_classifier", {"maxIter": 15, "maxDepth": 4, "seed": 7}),
+    ModelSpec("gbt_classifier", "gbt_classifier", {"maxIter": 10, "maxDepth": 4, "stepSize": 0.2, "seed": 7}),
     ModelSpec("random_forest", "rf_classifier", {"numTrees": 30, "maxDepth": 6, "seed": 7}),
 )
 
@@ -123,7 +124,7 @@ def round1_stage(spark: SparkSession, data_dir: str):
 def read_split_table(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     rest = [c for c in df.columns if c not in (C.KEY, "split")]
-    return df.select(C.KEY, "split", *rest)
+    return project(df, [quote(c) for c in (C.KEY, "split", *rest)])
 
 
 def credit_features_round0(spark: SparkSession, data_dir: str) -> DataFrame:

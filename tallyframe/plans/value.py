@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import rowwise
-from tallyframe.functions.columns import zeros_to_null
-from tallyframe.operators.ordering import assign_contiguous_folds, periodic_flags
+from tallyframe.functions.columns import quote, zeros_to_null
+from tallyframe.functions.moments import project
+from tallyframe.operators.ordering import assign_contiguous_folds
 from tallyframe.operators.screening import constant_columns, duplicate_columns, target_matches
 from tallyframe.operators.sequences import (
     compile_matches, lag_matches, lag_sides, recovered_per_lag,
@@ -56,7 +57,7 @@ def stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     test = test.withColumn("_k", F.lit(0)).join(F.broadcast(mean), "_k").withColumn(TARGET, F.col("_mean_target"))
     test = test.drop("_k", "_mean_target")
     both = stack_splits({"train": train, "test": test})
-    return both.select(ID, "split", "position", TARGET, *feature_names(train))
+    return project(both, [quote(c) for c in (ID, "split", "position", TARGET, *feature_names(train))])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -111,10 +112,11 @@ def row_statistics(df: DataFrame, columns: list[str]) -> DataFrame:
 def features_table(df: DataFrame, kept: list[str]) -> DataFrame:
     """ID, split, kept features, row statistics over them, position flags; then zeros as NULL."""
     stats = rowwise.row_stats(kept)
-    flags = periodic_flags(F.col("position"), PERIODS)
-    table = df.select(ID, "split", *[F.col(f"`{c}`") for c in kept], *[e.alias(n) for n, e in stats.items()],
-                      *[e.alias(n) for n, e in flags.items()])
-    numeric = kept + list(ROW_STAT_NAMES) + list(flags)
+    flags = [f"CAST((position + 2) % {i} = 0 AS INT) AS index{i}" for i in PERIODS]
+    base = project(df, [quote(c) for c in (ID, "split", "position", *kept)])
+    table = base.withColumns(stats)
+    table = project(table, [quote(c) for c in table.columns if c != "position"] + flags)
+    numeric = kept + list(ROW_STAT_NAMES) + [f"index{i}" for i in PERIODS]
     return zeros_to_null(table, numeric)
 
 

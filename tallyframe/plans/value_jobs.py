@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import rowwise
+from tallyframe.functions.columns import quote
+from tallyframe.functions.moments import project
 from tallyframe.operators.evaluation import regression_metrics
 from tallyframe.operators.models import (
     ModelSpec, compare_models, cross_validated_scores, fit, grid_search, prepare, score, training_means,
@@ -24,16 +26,16 @@ from tallyframe.sources.stages import input_fingerprint
 from tallyframe.sources.tables import table_path
 
 STAGE_VERSION = 1
-REGRESSOR = ModelSpec("gbt_regressor", "gbt_regressor", {"maxIter": 20, "maxDepth": 4, "stepSize": 0.1, "seed": 3})
+REGRESSOR = ModelSpec("gbt_regressor", "gbt_regressor", {"maxIter": 10, "maxDepth": 4, "stepSize": 0.1, "seed": 3})
 BASELINE_REGRESSORS = (
     ModelSpec("random_forest", "rf_regressor", {"numTrees": 30, "maxDepth": 6, "seed": 0}),
-    ModelSpec("gbt_regressor", "gbt_regressor", {"maxIter": 15, "maxDepth": 4, "seed": 0}),
+    ModelSpec("gbt_regressor", "gbt_regressor", {"maxIter": 10, "maxDepth": 4, "seed": 0}),
 )
 # Default grid: combinations of tree count, learning rate, depth, rows per leaf, gain and subsampling.
 DEFAULT_GRID = (
     {"maxIter": 10, "stepSize": 0.1, "maxDepth": 3, "minInstancesPerNode": 5, "minInfoGain": 0.0, "subsamplingRate": 1.0},
     {"maxIter": 10, "stepSize": 0.1, "maxDepth": 5, "minInstancesPerNode": 5, "minInfoGain": 0.0, "subsamplingRate": 0.8},
-    {"maxIter": 20, "stepSize": 0.05, "maxDepth": 4, "minInstancesPerNode": 10, "minInfoGain": 0.01, "subsamplingRate": 0.8},
+    {"maxIter": 10, "stepSize": 0.05, "maxDepth": 4, "minInstancesPerNode": 10, "minInfoGain": 0.01, "subsamplingRate": 0.8},
 )
 
 
@@ -61,7 +63,7 @@ def stacked_stage(spark: SparkSession, data_dir: str):
 
 def stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     df = spark.read.parquet(stacked_stage(spark, data_dir).path)
-    return df.select(V.ID, "split", "position", V.TARGET, *V.feature_names(df))
+    return project(df, [quote(c) for c in (V.ID, "split", "position", V.TARGET, *V.feature_names(df))])
 
 
 def value_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +139,7 @@ def features_stage(spark: SparkSession, data_dir: str):
 
 def value_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     df = spark.read.parquet(features_stage(spark, data_dir).path)
-    return df.select(V.ID, "split", *[c for c in df.columns if c not in (V.ID, "split")])
+    return project(df, [quote(c) for c in (V.ID, "split", *[c for c in df.columns if c not in (V.ID, "split")])])
 
 
 def _model_input(spark, data_dir):

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions.columns import nan_to_null
+from tallyframe.functions.columns import quote
+from tallyframe.functions.moments import project
 
 APPLICATION_COLUMNS = (
     "SK_ID_CURR bigint, TARGET int, NAME_CONTRACT_TYPE string, CODE_GENDER string, FLAG_OWN_CAR string, "
@@ -84,7 +85,7 @@ def read_table(spark: SparkSession, path: str, schema: str | T.StructType | None
     if schema is None:
         return df
     exprs, _ = _declared(df, schema)
-    return df.select(*exprs)
+    return project(df, exprs)
 
 
 def declared_fields(schema: str | T.StructType) -> list[T.StructField]:
@@ -92,37 +93,38 @@ def declared_fields(schema: str | T.StructType) -> list[T.StructField]:
     return list(st.fields)
 
 
-def _declared(df: DataFrame, schema: str | T.StructType) -> tuple[list[Column], Column]:
-    """Projection to the declared types (NaN as NULL) and a flag for values that failed to parse.
+def _declared(df: DataFrame, schema: str | T.StructType) -> tuple[list[str], str]:
+    """SQL projection to the declared types (NaN as NULL) and a SQL flag for values that failed to parse.
 
     Stored columns that the schema does not declare are kept after the declared ones; declared
-    columns missing from storage are NULL.
+    columns missing from storage are NULL. Expressions are SQL strings so that a projection of
+    thousands of columns is planned in one call.
     """
     stored = dict(df.dtypes)
-    exprs, bad, declared = [], F.lit(False), set()
+    exprs, bad, declared = [], [], set()
     for f in declared_fields(schema):
         declared.add(f.name)
+        target = f.dataType.simpleString()
+        q = quote(f.name)
         if f.name not in stored:
-            exprs.append(F.lit(None).cast(f.dataType).alias(f.name))
+            exprs.append(f"CAST(NULL AS {target}) AS {q}")
             continue
-        src = F.col(f"`{f.name}`")
-        target = f.dataType.simpleString()
-        value = src if stored[f.name] == target else src.try_cast(f.dataType)
+        value = q if stored[f.name] == target else f"try_cast({q} AS {target})"
         if stored[f.name] != target:
-            bad = bad | (src.isNotNull() & value.isNull())
+            bad.append(f"({q} IS NOT NULL AND {value} IS NULL)")
         if target in ("double", "float"):
-            value = nan_to_null(value).cast(f.dataType)
-        exprs.append(value.alias(f.name))
-    exprs += [F.col(f"`{c}`") for c in df.columns if c not in declared]
-    return exprs, bad
+            value = f"CAST(nanvl({value}, CAST(NULL AS DOUBLE)) AS {target})"
+        exprs.append(f"{value} AS {q}")
+    exprs += [quote(c) for c in df.columns if c not in declared]
+    return exprs, (" OR ".join(bad) if bad else "false")
 
 
 def tag_declared(df: DataFrame, schema: str | T.StructType, key: str | None = "SK_ID_CURR") -> DataFrame:
     """The table under its declared schema plus `_bad`: a NULL key or a value that did not parse."""
     exprs, bad = _declared(df, schema)
     if key is not None:
-        bad = bad | F.col(key).isNull()
-    return df.select(*exprs, bad.alias("_bad"))
+        bad = f"({bad}) OR {quote(key)} IS NULL"
+    return project(df, [*exprs, f"({bad}) AS _bad"])
 
 
 def load_declared(df: DataFrame, schema: str | T.StructType, key: str | None = "SK_ID_CURR") -> tuple[DataFrame, DataFrame]:
@@ -163,8 +165,8 @@ def read_with_position(spark: SparkSession, path: str, name: str = "position",
     by_name = Window.partitionBy(F.lit(0)).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_rows").over(by_name), F.lit(0)).alias("_offset"))
     out = tagged.join(F.broadcast(offsets), "_file", "left")
-    exprs = [F.col(f"`{c}`") for c in df.columns] if schema is None else _declared(df, schema)[0]
-    return out.select(*exprs, (F.col("_offset") + F.col("_ri")).cast("long").alias(name))
+    exprs = [quote(c) for c in df.columns] if schema is None else _declared(df, schema)[0]
+    return project(out, [*exprs, f"CAST(_offset + _ri AS BIGINT) AS {quote(name)}"])
 
 
 def stack_splits(parts: Mapping[str, DataFrame], split_col: str = "split") -> DataFrame:
