@@ -129,12 +129,22 @@ def contiguous_folds(train: DataFrame, k: int = FOLDS) -> DataFrame:
 
 
 def all_matches(both: DataFrame, groups: list[list[str]], lags=LAGS) -> DataFrame:
-    """(split, lag, id, recovered) for every matched row, all lags, within each split."""
-    return lag_matches(lag_sides(both, ID, "split", groups, lags))
+    """(split, lag, id, recovered) for every matched row, all lags, within each split.
+
+    Rows are identified by their stored position within the split (unique and numeric); `with_ids`
+    maps results back to `ID`.
+    """
+    return lag_matches(lag_sides(both, "position", "split", groups, lags))
 
 
 def id_rows(both: DataFrame) -> DataFrame:
-    return both.select(F.col("split"), F.col(ID).alias("id"))
+    return both.select(F.col("split"), F.col("position").alias("id"))
+
+
+def with_ids(both: DataFrame, result: DataFrame) -> DataFrame:
+    """Replace the positional row id of a (split, id, ...) result by the row's `ID`."""
+    ids = both.select("split", F.col("position").alias("_rid"), ID)
+    return result.withColumnRenamed("id", "_rid").join(ids, ["split", "_rid"]).drop("_rid")
 
 
 def per_lag(both: DataFrame, matches: DataFrame, lags=LAGS) -> DataFrame:

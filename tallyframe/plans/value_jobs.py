@@ -262,28 +262,32 @@ def matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_key_rows(spark: SparkSession, data_dir: str, lag: int = 0) -> DataFrame:
     train = stacked(spark, data_dir).where(F.col("split") == "train")
-    sides = lag_sides(train, V.ID, "split", groups(spark, data_dir), [lag])
-    return unique_keys(sides).select(F.col("id").alias(V.ID), "side")
+    sides = lag_sides(train, "position", "split", groups(spark, data_dir), [lag])
+    found = None
+    for side in ("head", "tail"):
+        part = unique_keys(sides, side).select("split", "id", F.lit(side).alias("side"))
+        found = part if found is None else found.unionByName(part)
+    return V.with_ids(train, found).select(V.ID, "side")
 
 
 def shift_match_single_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     both = stacked(spark, data_dir)
-    out = V.per_lag(both, matches(spark, data_dir))
-    return out.select(F.col("id").alias(V.ID), "split", F.col("lag").cast("int"), "recovered")
+    out = V.with_ids(both, V.per_lag(both, matches(spark, data_dir)))
+    return out.select(V.ID, "split", F.col("lag").cast("int"), "recovered")
 
 
 def compile_lag_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     both = stacked(spark, data_dir)
-    out = V.compiled(both, matches(spark, data_dir))
-    return out.select(F.col("id").alias(V.ID), "split", "first_lag", "compiled")
+    out = V.with_ids(both, V.compiled(both, matches(spark, data_dir)))
+    return out.select(V.ID, "split", "first_lag", "compiled")
 
 
 def _train_compiled(spark, data_dir):
     both = stacked(spark, data_dir)
     train = both.where(F.col("split") == "train")
     comp = V.compiled(train, matches(spark, data_dir))
-    info = V.nonzero_log_mean_column(train).select(F.col(V.ID).alias("id"), V.TARGET, "fallback")
-    return comp.join(info, "id")
+    info = V.nonzero_log_mean_column(train).select("split", F.col("position").alias("id"), V.TARGET, "fallback")
+    return comp.join(info, ["split", "id"])
 
 
 def lag_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,8 +304,8 @@ def recompile_at_cutoff(spark: SparkSession, data_dir: str, cutoff: int = V.TEST
     lags = [x for x in V.LAGS if x < cutoff]
     comp = V.compiled(both, m, cutoff).select("split", "id", F.col("compiled").alias("compiled_leak"))
     wide = per_lag_columns(V.per_lag(both, m, lags), lags)
-    return comp.join(wide, ["split", "id"]).select(
-        F.col("id").alias(V.ID), "split", "compiled_leak", *[f"leaked_target_{x}" for x in lags]
+    return V.with_ids(both, comp.join(wide, ["split", "id"])).select(
+        V.ID, "split", "compiled_leak", *[f"leaked_target_{x}" for x in lags]
     )
 
 
@@ -309,10 +313,10 @@ def leak_override_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     both = stacked(spark, data_dir)
     test = both.where(F.col("split") == "test")
     comp = V.compiled(test, matches(spark, data_dir), V.TEST_CUTOFF)
-    fb = V.nonzero_log_mean_column(test).select(F.col(V.ID).alias("id"), "fallback")
+    fb = V.nonzero_log_mean_column(test).select("split", F.col("position").alias("id"), F.col(V.ID).alias("_ID"), "fallback")
     hit = F.col("compiled") != 0
-    return comp.join(fb, "id").select(
-        F.col("id").alias(V.ID),
+    return comp.join(fb, ["split", "id"]).select(
+        F.col("_ID").alias(V.ID),
         F.when(hit, F.col("compiled")).otherwise(F.col("fallback")).alias(V.TARGET),
         F.when(hit, F.lit("leak")).otherwise(F.lit("fallback")).alias("source"),
     )
@@ -326,14 +330,15 @@ def value_leak_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     fp = input_fingerprint(spark, [], {"stage": "leak", "up": [matches_stage(spark, data_dir).run_id,
                                                                regressor_stage(spark, data_dir).run_id]})
     preds = value_train_predict(spark, data_dir)
-    test_comp = V.compiled(both.where(F.col("split") == "test"), m, V.TEST_CUTOFF)
+    test_rows = both.where(F.col("split") == "test")
+    test_comp = V.with_ids(test_rows, V.compiled(test_rows, m, V.TEST_CUTOFF)).withColumnRenamed(V.ID, "_id")
 
     def build():
         return {
             "train_match_report": lag_match_report(spark, data_dir),
             "train_cutoff_scores": lag_cutoff_scores(spark, data_dir),
             "test_per_lag": recompile_at_cutoff(spark, data_dir).where(F.col("split") == "test"),
-            "submission": override_predictions(preds, test_comp, V.ID, V.TARGET),
+            "submission": override_predictions(preds, test_comp.withColumnRenamed("_id", "id"), V.ID, V.TARGET),
         }
 
     res = store(spark).write_many("value_leak_recovery", fp, build)
