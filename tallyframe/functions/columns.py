@@ -97,3 +97,22 @@ def unlog_target(c: ColumnOrName) -> Column:
 def first_nonzero(columns: Iterable[ColumnOrName]) -> Column:
     """First non-zero value in column order, else 0."""
     return F.coalesce(*[F.nullif(col(c), F.lit(0)) for c in columns], F.lit(0.0))
+
+
+def drop_outliers(df: DataFrame, bounds: Mapping[str, tuple[float | None, float | None]]) -> DataFrame:
+    """Keep rows whose listed columns lie within [low, high] (either bound may be None); NULLs are kept."""
+    cond = F.lit(True)
+    for name, (low, high) in bounds.items():
+        c = F.col(name)
+        inside = F.lit(True)
+        if low is not None:
+            inside = inside & (c >= F.lit(low))
+        if high is not None:
+            inside = inside & (c <= F.lit(high))
+        cond = cond & (c.isNull() | inside)
+    return df.where(cond)
+
+
+def split_roles(df: DataFrame, id_col: str, label: str | None = None) -> tuple[DataFrame, list[str]]:
+    """The table unchanged and its feature columns (everything except the id and the label)."""
+    return df, [c for c in df.columns if c not in (id_col, label)]

@@ -1,0 +1,72 @@
+"""User extensions: Python functions applied per group, per aggregate or per row.
+
+Every built-in feature has a native Spark form; these operators exist for features a user writes
+in pandas. They run through Arrow-batched pandas UDFs, never row-at-a-time Python.
+
+A grouped pandas function receives a whole group in one task. `apply_groups` and
+`aggregate_with` therefore first check group sizes with a distributed count and refuse to run
+when a group exceeds `max_group_rows`, rather than letting one hot key overwhelm a task; for such
+keys, express the feature with built-in aggregates (see `functions.moments`).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+
+class GroupTooLarge(ValueError):
+    """A group exceeds the row bound of a grouped pandas function."""
+
+
+def check_group_sizes(df: DataFrame, keys: Sequence[str], max_group_rows: int) -> None:
+    biggest = df.groupBy(*keys).count().orderBy(F.desc("count")).limit(1).collect()
+    if biggest and biggest[0]["count"] > max_group_rows:
+        row = biggest[0].asDict()
+        raise GroupTooLarge(f"group {[row[k] for k in keys]} has {row['count']} rows (bound {max_group_rows})")
+
+
+def apply_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+    max_group_rows: int = 1_000_000,
+) -> DataFrame:
+    """Turn each group into rows of features with a pandas function (`groupBy().applyInPandas`)."""
+    check_group_sizes(df, keys, max_group_rows)
+    return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def aggregate_with(
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    fn: Callable[[pd.Series], float],
+    name: str,
+    max_group_rows: int = 1_000_000,
+) -> DataFrame:
+    """A pandas function of one column used as a group aggregate (grouped-aggregate pandas UDF)."""
+    check_group_sizes(df, keys, max_group_rows)
+
+    @pandas_udf("double")
+    def agg(values: pd.Series) -> float:
+        return float(fn(values))
+
+    return df.groupBy(*keys).agg(agg(F.col(column)).alias(name))
+
+
+def apply_rows(columns: Sequence[str], fn: Callable[[pd.Series], pd.Series], return_type: str = "double") -> Column:
+    """A vectorised pandas function of a row's cells (given as one array column per row).
+
+    Prefer `functions.rowwise`, which reduces rows with built-in array functions inside the JVM.
+    """
+    @pandas_udf(return_type)
+    def per_row(cells: pd.Series) -> pd.Series:
+        return fn(cells)
+
+    return per_row(F.array(*[F.col(c).cast("double") for c in columns]))

@@ -163,6 +163,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
     return path
 
 
+def write_predictions(template: DataFrame, predictions: DataFrame, id_col: str, label: str, path: str) -> str:
+    """Fill a submission template's label column by joining predictions on the id (never by row
+    position) and write it as CSV with a header into a new folder."""
+    filled = template.drop(label).join(predictions.select(id_col, label), id_col, "left")
+    filled.select(*template.columns).write.mode("errorifexists").option("header", True).csv(path)
+    return path
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:16]}"

@@ -1,0 +1,40 @@
+"""User-extension operators and small helpers."""
+
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from tallyframe.functions.columns import drop_outliers, first_nonzero, flag
+from tallyframe.operators.extensions import GroupTooLarge, aggregate_with, apply_groups, apply_rows
+
+
+def test_apply_groups_and_bound(spark):
+    df = spark.createDataFrame([(1, 1.0), (1, 3.0), (2, 5.0)], "k int, x double")
+
+    def spread(g: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"k": [g["k"].iloc[0]], "spread": [g["x"].max() - g["x"].min()]})
+
+    out = {r["k"]: r["spread"] for r in apply_groups(df, ["k"], spread, "k int, spread double").collect()}
+    assert out == {1: 2.0, 2: 0.0}
+    with pytest.raises(GroupTooLarge):
+        apply_groups(df, ["k"], spread, "k int, spread double", max_group_rows=1)
+
+
+def test_aggregate_with_and_apply_rows(spark):
+    df = spark.createDataFrame([(1, 1.0, 2.0), (1, 3.0, 0.0), (2, 5.0, 1.0)], "k int, x double, y double")
+    med = {r["k"]: r["m"] for r in aggregate_with(df, ["k"], "x", lambda s: s.median(), "m").collect()}
+    assert med == {1: 2.0, 2: 5.0}
+    rows = df.select(apply_rows(["x", "y"], lambda cells: cells.apply(lambda a: float(sum(a)))).alias("s")).collect()
+    assert sorted(r["s"] for r in rows) == [3.0, 3.0, 6.0]
+
+
+def test_outlier_bounds_keep_nulls(spark):
+    df = spark.createDataFrame([(1.0,), (50.0,), (None,), (-3.0,)], "x double")
+    assert sorted((r["x"] is None, r["x"]) for r in drop_outliers(df, {"x": (0.0, 10.0)}).collect()) == [(False, 1.0), (True, None)]
+
+
+def test_first_nonzero_and_flags(spark):
+    df = spark.createDataFrame([(0.0, 0.0, 7.0), (0.0, 0.0, 0.0), (None, 2.0, 1.0)], "a double, b double, c double")
+    assert [r[0] for r in df.select(first_nonzero(["a", "b", "c"])).collect()] == [7.0, 0.0, 2.0]
+    assert [r[0] for r in df.select(flag(F.col("a") > 0)).collect()] == [0, 0, 0]
+    assert [r[0] for r in df.select(flag(~F.col("a").eqNullSafe(0.0))).collect()] == [0, 0, 1]
