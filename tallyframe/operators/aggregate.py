@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import safe_ratio
 from tallyframe.functions.columns import quote
 from tallyframe.functions.moments import grouped, stat_sql
+from tallyframe.operators.profile import to_long
 
 ROLLUP_FUNCTIONS = ("mean", "min", "max", "sum", "var")
 
@@ -119,3 +120,38 @@ def exact_quantiles(
         frac = F.max(pos - F.floor(pos))
         picks.append((lo_v + (hi_v - lo_v) * frac).alias(nm))
     return cum.groupBy(*k).agg(*picks)
+
+
+def exact_quantiles_many(
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    name: Callable[[str, float], str],
+) -> DataFrame:
+    """`exact_quantiles` of several columns in one pass: the columns are stacked into
+    (keys, measure, value) rows, so one scan, one histogram shuffle and one window serve all."""
+    k = list(keys)
+    long = to_long(df, columns, ids=k).withColumnRenamed("column", "_measure")
+    hist = long.where(F.col("value").isNotNull()).groupBy(*k, "_measure", "value").agg(F.count(F.lit(1)).alias("_m"))
+    w = Window.partitionBy(*k, "_measure").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = Window.partitionBy(*k, "_measure")
+    cum = hist.select(
+        *k, "_measure", F.col("value").alias("_v"),
+        (F.sum("_m").over(w) - F.col("_m")).alias("_before"),
+        F.sum("_m").over(w).alias("_through"),
+        F.sum("_m").over(total).alias("_n"),
+    )
+    picks = []
+    for c in columns:
+        for p in probabilities:
+            pos = (F.col("_n") - 1) * F.lit(float(p))
+            mine = F.col("_measure") == F.lit(c)
+
+            def value_at(idx: Column) -> Column:
+                return F.max(F.when(mine & (F.col("_before") <= idx) & (idx < F.col("_through")), F.col("_v")))
+
+            lo_v, hi_v = value_at(F.floor(pos)), value_at(F.ceil(pos))
+            frac = F.max(F.when(mine, pos - F.floor(pos)))
+            picks.append((lo_v + (hi_v - lo_v) * frac).alias(name(c, p)))
+    return cum.groupBy(*k).agg(*picks)

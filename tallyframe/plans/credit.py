@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions import rowwise
 from tallyframe.functions.columns import flag, safe_ratio, sentinels_to_null, weighted_sum
 from tallyframe.functions.moments import grouped, stat, stat_sql
-from tallyframe.operators.aggregate import count_and_size, exact_quantiles, peak_ratio_mean, rollup
+from tallyframe.operators.aggregate import count_and_size, exact_quantiles_many, peak_ratio_mean, rollup
 from tallyframe.operators.history import last_k_trend, last_n_means, rank_recent
 from tallyframe.operators.joins import GroupRecipe, group_deviations, group_stats
 from tallyframe.sources.tables import read_credit_table, stack_splits
@@ -319,12 +319,11 @@ def installments_profile_table(inst: DataFrame) -> DataFrame:
     for c in PAYMENT_FLAGS:
         aggs += [f"{stat_sql(c, 'sum')} AS {c}_sum", f"{stat_sql(c, 'mean')} AS {c}_mean"]
     base = grouped(gaps, [KEY], aggs)
-    out = base
-    for c in PAYMENT_MEASURES:
-        q = exact_quantiles(gaps, [KEY], c, [0.25, 0.5, 0.75], [f"_{c}_q1", f"{c}_median", f"_{c}_q3"])
-        out = out.join(q, KEY, "left").withColumn(
-            f"{c}_iqr", F.when(F.col(f"_{c}_complete"), F.col(f"_{c}_q3") - F.col(f"_{c}_q1"))
-        )
+    quartiles = exact_quantiles_many(gaps, [KEY], PAYMENT_MEASURES, [0.25, 0.5, 0.75], lambda c, p: f"_{c}_q{int(p * 100)}")
+    out = base.join(quartiles, KEY, "left").withColumns({
+        **{f"{c}_median": F.col(f"_{c}_q50") for c in PAYMENT_MEASURES},
+        **{f"{c}_iqr": F.when(F.col(f"_{c}_complete"), F.col(f"_{c}_q75") - F.col(f"_{c}_q25")) for c in PAYMENT_MEASURES},
+    })
     ordered = [f"{c}_{s}" for c in PAYMENT_MEASURES for s in PROFILE_STATS] + [
         f"{c}_{s}" for c in PAYMENT_FLAGS for s in ("sum", "mean")
     ]

@@ -155,3 +155,16 @@ def test_roc_auc_against_pairwise_count(spark):
     wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
     df = spark.createDataFrame(rows, "y int, s double")
     assert close(roc_auc(df, "y", "s").first()["auc"], wins / (len(pos) * len(neg)), 1e-12)
+
+
+def test_exact_quantiles_many_matches_single(spark):
+    rows = [("a", float(i), float(i * i % 11)) for i in range(40)] + [("b", None, 2.0)]
+    df = spark.createDataFrame(rows, "k string, x double, y double")
+    from tallyframe.operators.aggregate import exact_quantiles_many
+
+    many = {r["k"]: r for r in exact_quantiles_many(df, ["k"], ["x", "y"], [0.25, 0.5], lambda c, p: f"{c}_{int(p * 100)}").collect()}
+    for c in ("x", "y"):
+        single = {r["k"]: r for r in exact_quantiles(df, ["k"], c, [0.25, 0.5], ["q25", "q50"]).collect()}
+        for k, r in single.items():
+            assert close(many[k][f"{c}_25"], r["q25"]) and close(many[k][f"{c}_50"], r["q50"])
+    assert many["b"]["x_50"] is None and close(many["b"]["y_50"], 2.0)
