@@ -330,14 +330,12 @@ def installments_profile_table(inst: DataFrame) -> DataFrame:
     return out.select(KEY, *[F.col(n).cast("double").alias(n) for n in ordered])
 
 
-def installments_last_k_table(inst: DataFrame) -> DataFrame:
-    """Profiles over the last 1, 5, 10, 20, 50 and 100 instalments (newest first).
+def last_k_profile_sql() -> list[str]:
+    """Aggregates (SQL text) of the last-k profile over rows ranked newest first in `_rank`.
 
     Skewness here is the population form and, like kurtosis and IQR, is NULL if any value in the
-    window is missing. Only the newest max(k) rows per applicant leave each map task.
+    window is missing.
     """
-    gaps = payment_gaps(inst)
-    ranked = rank_recent(gaps, [KEY], newest_instalment_first(), max(LAST_K_PERIODS), "_rank")
     aggs = []
     for k in LAST_K_PERIODS:
         scope = f"_rank <= {k}"
@@ -348,15 +346,33 @@ def installments_last_k_table(inst: DataFrame) -> DataFrame:
         for c in PAYMENT_FLAGS:
             aggs.append(f"{stat_sql(c, 'count', scope)} AS last_{k}_{c}_count")
             aggs.append(f"{stat_sql(c, 'mean', scope)} AS last_{k}_{c}_mean")
-    return grouped(ranked, [KEY], aggs)
+    return aggs
+
+
+def trend_sql() -> list[str]:
+    return last_k_trend("_rank", TREND_MEASURES, TREND_PERIODS, lambda k, c: f"{k}_period_trend_{c}")
+
+
+def ranked_instalments(inst: DataFrame, k: int) -> DataFrame:
+    """Instalment rows with their gaps, ranked newest first per applicant; only ranks <= k are kept,
+    and each map task ships at most k rows per applicant."""
+    return rank_recent(payment_gaps(inst), [KEY], newest_instalment_first(), k, "_rank")
+
+
+def installments_last_k_table(inst: DataFrame) -> DataFrame:
+    """Profiles over the last 1, 5, 10, 20, 50 and 100 instalments (newest first)."""
+    return grouped(ranked_instalments(inst, max(LAST_K_PERIODS)), [KEY], last_k_profile_sql())
 
 
 def installments_trend_table(inst: DataFrame) -> DataFrame:
     """Least-squares slope of days late and amount overpaid over the newest 10, 50, 100, 500 rows."""
-    gaps = payment_gaps(inst)
-    ranked = rank_recent(gaps, [KEY], newest_instalment_first(), max(TREND_PERIODS), "_rank")
-    trends = last_k_trend("_rank", TREND_MEASURES, TREND_PERIODS, lambda k, c: f"{k}_period_trend_{c}")
-    return grouped(ranked, [KEY], trends)
+    return grouped(ranked_instalments(inst, max(TREND_PERIODS)), [KEY], trend_sql())
+
+
+def installments_recent_table(inst: DataFrame) -> DataFrame:
+    """Last-k profiles and trends from one shared newest-first ranking and one aggregation."""
+    k = max(max(LAST_K_PERIODS), max(TREND_PERIODS))
+    return grouped(ranked_instalments(inst, k), [KEY], last_k_profile_sql() + trend_sql())
 
 
 def latest_instalments(inst: DataFrame, k: int = 5) -> DataFrame:
@@ -427,8 +443,7 @@ def round1_feature_tables(spark: SparkSession, data_dir: str, hist: Mapping[str,
     return {
         "previous_application_recent": previous_recent_table(h["previous_application"]),
         "installments_history_profile": installments_profile_table(h["installments_payments"]),
-        "installments_last_k_profile": installments_last_k_table(h["installments_payments"]),
-        "installments_trend": installments_trend_table(h["installments_payments"]),
+        "installments_last_k_profile_and_trend": installments_recent_table(h["installments_payments"]),
     }
 
 
