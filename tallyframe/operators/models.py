@@ -10,6 +10,7 @@ and parameter combinations and receives metrics.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -96,22 +97,38 @@ def fit_and_score(
     return [score(model, prepare(df, features, None, means, keep), spec) for df in score_on]
 
 
+def fit_many(jobs: Sequence[tuple[DataFrame, ModelSpec]], parallelism: int = 4) -> list:
+    """Fit several models, submitting up to `parallelism` fits at once (as MLlib's CrossValidator
+    does with its `parallelism` setting); each fit is still a distributed job."""
+    if parallelism <= 1 or len(jobs) <= 1:
+        return [fit(df, spec) for df, spec in jobs]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(lambda job: fit(*job), jobs))
+
+
 def cross_validated_scores(
     prepared: DataFrame, fold_col: str, spec: ModelSpec, folds: Sequence[int], train_scores: bool = False,
-) -> tuple[DataFrame, DataFrame | None]:
+    parallelism: int = 4, extra_fits: Sequence[DataFrame] = (),
+) -> tuple[DataFrame, DataFrame | None] | tuple[DataFrame, DataFrame | None, list]:
     """Held-out `_score` for every prepared row (each fold scored by a model fitted on the others).
 
     `prepared` (from `prepare`, with the fold column kept) should be cached by the caller: every
     fold's fit reads it. With `train_scores`, also the in-fold scores, tagged `_model_fold`.
+    `extra_fits` (such as the final fit on all rows) are fitted alongside the folds and their models
+    returned as a third element.
     """
+    folds = list(folds)
+    jobs = [(prepared.where(F.col(fold_col) != f), spec) for f in folds] + [(df, spec) for df in extra_fits]
+    models = fit_many(jobs, parallelism)
     held, inside = None, None
-    for f in folds:
-        model = fit(prepared.where(F.col(fold_col) != f), spec)
+    for f, model in zip(folds, models):
         h = score(model, prepared.where(F.col(fold_col) == f), spec)
         held = h if held is None else held.unionByName(h)
         if train_scores:
             t = score(model, prepared.where(F.col(fold_col) != f), spec).withColumn("_model_fold", F.lit(f))
             inside = t if inside is None else inside.unionByName(t)
+    if extra_fits:
+        return held, inside, models[len(folds):]
     return held, inside
 
 

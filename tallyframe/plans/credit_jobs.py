@@ -351,8 +351,7 @@ def model_stage(spark: SparkSession, data_dir: str, spec: ModelSpec):
         means = training_means(train, features)
         prepared = prepare(train, features, "TARGET", means, keep=[C.KEY, "fold"]).cache()
         cached.append(prepared)
-        held, _ = cross_validated_scores(prepared, "fold", spec, range(FOLDS))
-        model = fit(prepared, spec)
+        held, _, (model,) = cross_validated_scores(prepared, "fold", spec, range(FOLDS), extra_fits=[prepared])
         test = prepare(encoded.where(F.col("split") == "test"), features, None, means, keep=[C.KEY])
         return {
             "heldout": held.select(C.KEY, "fold", F.col("_label").cast("int").alias("TARGET"), F.col("_score").alias("score")),

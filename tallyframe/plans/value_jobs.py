@@ -169,8 +169,7 @@ def regressor_stage(spark: SparkSession, data_dir: str, spec: ModelSpec = REGRES
         table, train, features = _model_input(spark, data_dir)
         prepared, means = _prepared(train, features)
         cached.append(prepared)
-        held, _ = cross_validated_scores(prepared, "fold", spec, range(V.FOLDS))
-        model = fit(prepared, spec)
+        held, _, (model,) = cross_validated_scores(prepared, "fold", spec, range(V.FOLDS), extra_fits=[prepared])
         test = prepare(table.where(F.col("split") == "test"), features, None, means, keep=[V.ID])
         return {
             "heldout": held.select(V.ID, "fold", F.col("_label").alias("log_label"), F.col("_score").alias("log_prediction")),
