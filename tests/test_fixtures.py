@@ -168,3 +168,27 @@ def test_exact_quantiles_many_matches_single(spark):
         for k, r in single.items():
             assert close(many[k][f"{c}_25"], r["q25"]) and close(many[k][f"{c}_50"], r["q50"])
     assert many["b"]["x_50"] is None and close(many["b"]["y_50"], 2.0)
+
+
+def test_approx_quantiles_within_rank_bound(spark, data_root):
+    import pandas as pd
+
+    from tallyframe.plans import credit as C
+
+    inst = C.history(spark, f"{data_root}/odd", "installments_payments")
+    got = {r["SK_ID_CURR"]: r for r in C.approx_payment_quantiles(inst).collect()}
+    pdf = inst.select("SK_ID_CURR", (F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")).alias("late")).toPandas()
+    for key, grp in pdf.groupby("SK_ID_CURR"):
+        values = sorted(v for v in grp["late"].tolist() if not pd.isna(v))
+        row = got[key]
+        assert row["n"] == len(values)
+        if not values:
+            assert row["median"] is None
+            continue
+        for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            q = row[name]
+            lo = sum(1 for v in values if v < q)
+            hi = sum(1 for v in values if v <= q)
+            target = p * len(values)
+            assert q in values
+            assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1, (key, name)
