@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators.encoding import CategoryEncoding, binary_code_usage
 from tallyframe.operators.evaluation import blend, roc_auc
 from tallyframe.operators.joins import one_to_one_report
-from tallyframe.operators.models import ModelSpec, compare_models, cross_validated_scores, fit, prepare, score, training_means
+from tallyframe.operators.models import ModelSpec, compare_models, cross_validated_scores, prepare, score, training_means
 from tallyframe.operators.ordering import assign_stratified_folds
 from tallyframe.operators.profile import (
     category_counts, compare_distributions, histogram, numeric_columns, shapes, shared_bin_counts, string_columns,

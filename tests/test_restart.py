@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.plans import credit as C
 from tallyframe.plans.upsert import upsert_round0
 from tallyframe.sources.stages import StageStore
-from tallyframe.sources.tables import HISTORY_TABLES, stack_splits
+from tallyframe.sources.tables import HISTORY_TABLES
 from tallyframe.streaming.installments import latest_totals, payment_totals, run_stream_rollup
 
 
