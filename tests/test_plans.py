@@ -37,3 +37,19 @@ def test_orphan_history_rows_are_ignored_and_rows_kept(spark, data_root):
     apps = C.applications(spark, d)
     assert out.count() == apps.count()
     assert out.where(F.col("bureau_size").isNull()).count() > 0
+
+
+def test_whole_history_quartiles_do_not_buffer_rows(spark, data_root):
+    df = C.installments_profile_table(C.history(spark, f"{data_root}/sf0.01", "installments_payments"))
+    text = plan_text(df)
+    assert "percentile(" not in text
+
+
+def test_shift_matching_is_hash_aggregated_without_pairs(spark, data_root):
+    from tallyframe.plans import value as V
+    from tallyframe.plans import value_jobs
+
+    d = f"{data_root}/sf0.01"
+    m = V.all_matches(value_jobs.stacked(spark, d), value_jobs.groups(spark, d))
+    text = plan_text(m)
+    assert "SortAggregate" not in text and "CartesianProduct" not in text and "NestedLoop" not in text
