@@ -353,11 +353,14 @@ def model_stage(spark: SparkSession, data_dir: str, spec: ModelSpec):
         cached.append(prepared)
         held, _, (model,) = cross_validated_scores(prepared, "fold", spec, range(FOLDS), extra_fits=[prepared])
         test = prepare(encoded.where(F.col("split") == "test"), features, None, means, keep=[C.KEY])
+        heldout = held.select(C.KEY, "fold", F.col("_label").cast("int").alias("TARGET"), F.col("_score").alias("score"))
+        insample = score(model, prepared, spec).select(C.KEY, F.col("_label").cast("int").alias("TARGET"),
+                                                       F.col("_score").alias("score"))
         return {
-            "heldout": held.select(C.KEY, "fold", F.col("_label").cast("int").alias("TARGET"), F.col("_score").alias("score")),
-            "insample": score(model, prepared, spec).select(C.KEY, F.col("_label").cast("int").alias("TARGET"),
-                                                            F.col("_score").alias("score")),
+            "heldout": heldout,
+            "insample": insample,
             "predictions": score(model, test, spec).select(C.KEY, F.col("_score").cast("double").alias("TARGET")),
+            "metrics": auc_metrics(heldout, insample),
         }
 
     try:
@@ -367,6 +370,20 @@ def model_stage(spark: SparkSession, data_dir: str, spec: ModelSpec):
             df.unpersist()
 
 
+def auc_metrics(heldout: DataFrame, insample: DataFrame) -> DataFrame:
+    """(kind, fold, rows, auc): held-out AUC per fold, their unweighted mean, and the in-sample AUC."""
+    per = roc_auc(heldout, "TARGET", "score", ["fold"]).select(
+        F.lit("heldout").alias("kind"), F.col("fold").cast("int"), F.col("rows_used").alias("rows"), "auc"
+    )
+    mean = per.groupBy().agg(F.sum("rows").alias("rows"), F.avg("auc").alias("auc")).select(
+        F.lit("heldout_mean").alias("kind"), F.lit(None).cast("int").alias("fold"), "rows", "auc"
+    )
+    fitted = roc_auc(insample, "TARGET", "score").select(
+        F.lit("insample").alias("kind"), F.lit(None).cast("int").alias("fold"), F.col("rows_used").alias("rows"), "auc"
+    )
+    return per.unionByName(mean).unionByName(fitted)
+
+
 def fold_report(spark: SparkSession, path: str) -> DataFrame:
     """(fold, rows, auc) per fold, a mean row with fold NULL, from a model stage's held-out scores."""
     held = spark.read.parquet(f"{path}/heldout")

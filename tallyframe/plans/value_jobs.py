@@ -171,9 +171,11 @@ def regressor_stage(spark: SparkSession, data_dir: str, spec: ModelSpec = REGRES
         cached.append(prepared)
         held, _, (model,) = cross_validated_scores(prepared, "fold", spec, range(V.FOLDS), extra_fits=[prepared])
         test = prepare(table.where(F.col("split") == "test"), features, None, means, keep=[V.ID])
+        heldout = held.select(V.ID, "fold", F.col("_label").alias("log_label"), F.col("_score").alias("log_prediction"))
         return {
-            "heldout": held.select(V.ID, "fold", F.col("_label").alias("log_label"), F.col("_score").alias("log_prediction")),
+            "heldout": heldout,
             "predictions": score(model, test, spec).select(V.ID, F.expm1("_score").alias(V.TARGET)),
+            "metrics": fold_errors(heldout),
         }
 
     try:
@@ -184,7 +186,11 @@ def regressor_stage(spark: SparkSession, data_dir: str, spec: ModelSpec = REGRES
 
 
 def _fold_errors(spark, path):
-    held = spark.read.parquet(f"{path}/heldout")
+    return fold_errors(spark.read.parquet(f"{path}/heldout"))
+
+
+def fold_errors(held: DataFrame) -> DataFrame:
+    """(fold, rows, neg_mse) of held-out log-space errors per fold, plus the unweighted mean (fold NULL)."""
     err = F.pow(F.col("log_label") - F.col("log_prediction"), 2)
     per = held.groupBy("fold").agg(F.count(F.lit(1)).cast("long").alias("rows"), (-F.avg(err)).alias("neg_mse"))
     per = per.select(F.col("fold").cast("int"), "rows", "neg_mse")
