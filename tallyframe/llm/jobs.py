@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import byte_pairs, packing, token_files
+from tallyframe.llm import byte_pairs, packing, quality, secrets, token_files, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,18 @@ def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents by quality with a model learnt from the labelled ones."""
+    return quality.quality_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity with a grammar extended from the labelled ones."""
+    return toxicity.toxicity_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List passwords, keys and random strings in all documents."""
+    return secrets.secrets_report(_table(spark, data_dir, "documents"))
