@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import byte_pairs, packing, quality, secrets, token_files, toxicity
+from tallyframe.llm import (
+    byte_pairs,
+    extraction,
+    near_duplicates,
+    packing,
+    quality,
+    secrets,
+    token_files,
+    toxicity,
+    vector_duplicates,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +79,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List passwords, keys and random strings in all documents."""
     return secrets.secrets_report(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of all pages."""
+    return extraction.extract_text(_table(spark, data_dir, "pages"))
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents with their copies and near copies."""
+    return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def vector_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all vectors of equal label whose cosine is 0.93 or more."""
+    return vector_duplicates.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
