@@ -16,9 +16,10 @@ from tallyframe.llm import (
     byte_pairs,
     extraction,
     near_duplicates,
+    neighbours,
     packing,
     quality,
-    secrets,
+    secret_scan,
     token_files,
     toxicity,
     vector_duplicates,
@@ -78,7 +79,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List passwords, keys and random strings in all documents."""
-    return secrets.secrets_report(_table(spark, data_dir, "documents"))
+    return secret_scan.secrets_report(_table(spark, data_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +95,9 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all vectors of equal label whose cosine is 0.93 or more."""
     return vector_duplicates.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every twentieth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_by_product(vectors, vectors.where("vec_id % 20 = 0"), k=20)

@@ -119,29 +119,39 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
-def scan_secrets(docs: DataFrame, mask: str | None = None) -> DataFrame:
+def scan_secrets(docs: DataFrame) -> DataFrame:
     """`docs` with `secrets`: kind, start and end (exclusive, in code points) of every span.
 
-    With `mask`, that string also takes the place of every secret in `text`. Null texts have no
-    secrets and stay null; whole texts are scanned.
+    Whole texts are scanned; null texts have no secrets. A column of that name is replaced.
     """
+    docs = docs.drop("secrets")
     schema = docs.select("*", F.lit(None).cast(SPANS).alias("secrets")).schema
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, masked = [], []
+            found = [
+                [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_secrets(text.as_py() or "")]
+                for text in batch["text"]
+            ]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, span)], [*batch.schema.names, "secrets"])
+
+    return docs.mapInArrow(scan, schema)
+
+
+def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """`docs` with `mask` in place of every secret in `text`, and all other columns as they are."""
+
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
             for text in map(pa.StringScalar.as_py, batch["text"]):
                 spans = find_secrets(text or "")
-                found.append([{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in spans])
-                if mask is not None:
-                    masked.append(masked_text(text, spans, mask) if spans else text)
-            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-            if mask is not None:
-                columns["text"] = pa.array(masked, pa.string())
-            yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(found, span)], [*columns, "secrets"])
+                texts.append(masked_text(text, spans, mask) if spans else text)
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    return docs.mapInArrow(scan, schema)
+    return docs.mapInArrow(cover, docs.schema)
 
 
 def masked_text(text: str, spans: list[tuple[int, int, int]], mask: str) -> str:

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tallyframe.llm.labelled import held_out, training_texts
 from tallyframe.llm.tokens import Memo
 
+# Documents with this score or more are toxic.
+TOXIC = 0.5
 # Labelled documents that a model learns from.
 TRAIN_ROWS = 8_000
 
@@ -184,21 +186,32 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) ->
     return ToxicityModel(model.grammar, weights)
 
 
+def _reader(grammar: Grammar):
+    """A function that gives the readings of a whole text."""
+    kinds = Memo(grammar.kind)
+    marked = [chr(k + e) for k in (INSULT, THREAT, SUSPECT) for e in (0, CLAUSE_END)]
+
+    def read(text: str) -> list[int]:
+        symbols = "".join(map(kinds.__getitem__, text.split()))
+        return read_clauses(symbols) if any(s in symbols for s in marked) else [0] * len(READINGS)
+
+    return read
+
+
 def count_readings(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`docs` with `readings`, the words of insult or threat in clauses of each reading, and `toxicity`, the score.
+    """`docs` with `readings`, the words of insult or threat in clauses of each reading, and
+    `toxicity`, the score.
 
-    Whole texts are read; null texts count as empty, which has no reading.
+    Whole texts are read; null texts count as empty, which has no reading. Columns of these names are
+    replaced.
     """
+    docs = docs.drop("readings", "toxicity")
     schema = docs.select("*", F.array(F.lit(0)).alias("readings"), F.lit(0.0).alias("toxicity")).schema
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = Memo(model.grammar.kind)
-        marked = [chr(k + e) for k in (INSULT, THREAT, SUSPECT) for e in (0, CLAUSE_END)]
+        readings = _reader(model.grammar)
         for batch in batches:
-            found = []
-            for text in batch["text"]:
-                symbols = "".join(map(kinds.__getitem__, (text.as_py() or "").split()))
-                found.append(read_clauses(symbols) if any(s in symbols for s in marked) else [0] * len(READINGS))
+            found = [readings(text.as_py() or "") for text in batch["text"]]
             scores = model.scores(np.array(found, float)) if found else np.zeros(0)
             columns = [*batch.columns, pa.array(found, pa.list_(pa.int32())), pa.array(scores)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "readings", "toxicity"])
@@ -206,6 +219,18 @@ def count_readings(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInArrow(read, schema)
 
 
+def keep_civil(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose whole text is not toxic."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        readings = _reader(model.grammar)
+        for batch in batches:
+            found = np.array([readings(text.as_py() or "") for text in batch["text"]], float).reshape(len(batch), -1)
+            yield batch.filter(pa.array(model.scores(found) < TOXIC)) if len(batch) else batch
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted (1: toxic) of every document."""
     read = count_readings(docs.select("doc_id", "text"), fit_toxicity(docs, labels))
@@ -213,5 +238,5 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id",
         held_out().alias("held_out"),
         F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"),
     )
