@@ -7,8 +7,9 @@ similarity of their weighted sets. Documents that agree in all registers of a ba
 exactly: they are linked if at least 0.8 of their distinct runs are common to both.
 
 Equal texts are one document from the start. A band's bucket links its members to one leader, not to
-each other, and members that are not close enough to it are compared among groups in later rounds,
-so large groups stay linear and no link between groups is lost.
+each other. Members that are not close enough to it are then compared with the other groups of their
+bucket, as far as their distances to the leader allow a link: large groups of copies stay linear, and
+no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -123,22 +124,23 @@ def document_bands(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(hash_texts, "doc_id long, bands array<long>")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """Those of the pairs (a, b) whose texts have `least` or more of their distinct runs in common."""
+def distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) with `distance`, the share of their distinct runs that is not common to both."""
     texts_a, texts_b = (docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _word_hashes()
         leaders = Memo(lambda text: np.unique(word_runs([text], hashes)[0]), 64)
         for batch in batches:
-            good = []
+            found = []
             for text_a, text_b in zip(batch["text_a"], batch["text_b"], strict=True):
                 one, two = np.unique(word_runs([text_a.as_py()], hashes)[0]), leaders[text_b.as_py()]
                 common = len(np.intersect1d(one, two, assume_unique=True))
-                good.append(common >= least * (len(one) + len(two) - common) - 1e-9)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(good, pa.bool_()))
+                found.append(1 - common / (len(one) + len(two) - common))
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(found, pa.float64())], ["a", "b", "distance"])
 
-    return pairs.join(texts_a, "a").join(texts_b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    joined = pairs.join(texts_a, "a").join(texts_b, "b").select("a", "b", "text_a", "text_b")
+    return joined.mapInArrow(compare, "a long, b long, distance double")
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = LEAST) -> DataFrame:
@@ -159,11 +161,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = LEAST) -> DataFrame:
     shared = buckets.groupBy("band", "bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     shared = shared.where("leader < last").drop("last")
     members = written(buckets.join(shared, ["band", "bucket"]), "buckets")
-    pairs = members.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = written(verified(pairs, rows, least), "near-links")
-    groups = written(connected_components(links), "near-groups")
-    links = links.unionByName(written(links_between_groups(members, groups, rows, least), "group-links"))
-    groups = connected_components(links)
+    groups = linked_groups(members, rows, least)
     found = copies.join(groups.withColumnRenamed("node", "copy_of"), "copy_of", "left")
     return found.select(
         "doc_id",
@@ -173,15 +171,31 @@ def near_duplicate_groups(docs: DataFrame, least: float = LEAST) -> DataFrame:
     )
 
 
-def links_between_groups(members: DataFrame, groups: DataFrame, rows: DataFrame, least: float) -> DataFrame:
-    """Links between documents that share a bucket but not yet a group.
+def linked_groups(members: DataFrame, rows: DataFrame, least: float) -> DataFrame:
+    """node and component of all documents with a link to another document of their buckets.
 
-    Members that the leader's comparison has already joined need no further comparison.
+    `members` has band, bucket, doc_id and the bucket's leader. Every member is compared with the leader.
+    Where that leaves several groups in a bucket, members of different groups are compared as well,
+    unless their distances to the leader rule a link out: the distance is a metric, so two documents are
+    at least as far apart as these distances differ.
     """
-    named = groups.select(F.col("node").alias("doc_id"), "component")
-    placed = members.join(named, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
-    split = placed.groupBy("band", "bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    rest = placed.join(split.select("band", "bucket"), ["band", "bucket"], "left_semi").select("band", "bucket", "doc_id", "leader", "part")
-    left = rest.withColumnsRenamed({"doc_id": "b", "part": "part_b"}).drop("leader")
-    pairs = rest.join(left, ["band", "bucket"]).where("doc_id > b AND part <> part_b AND b <> leader")
-    return verified(pairs.select(F.col("doc_id").alias("a"), "b").distinct(), rows, least)
+    reach = 1 - least + 1e-9
+    pairs = members.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    led = written(distances(pairs, rows), "near-distances")
+    links = led.where(F.col("distance") <= reach).select("a", "b")
+    groups = written(connected_components(links), "near-groups")
+    bucket = ["band", "bucket"]
+    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = placed.select(*bucket, "doc_id", "leader", F.coalesce("component", "doc_id").alias("part"))
+    split = placed.groupBy(*bucket).agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    to_leader = led.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), "distance")
+    split = placed.join(split.select(*bucket), bucket).join(to_leader, ["doc_id", "leader"], "left").drop("leader")
+    # Rings around the leader, as wide as a link reaches: only the same ring and the next can link.
+    split = split.withColumn("distance", F.coalesce("distance", F.lit(0.0)))
+    split = written(split.withColumn("ring", F.floor(F.col("distance") / reach).cast("int")), "split-buckets")
+    other = split.select(*bucket, *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "part", "distance")), F.explode(F.array("ring", F.col("ring") - 1)).alias("ring"))
+    near = f"part <> part_b AND abs(distance - distance_b) <= {reach!r}"
+    pairs = split.join(other, [*bucket, "ring"]).where(near)
+    pairs = pairs.select(F.greatest("doc_id", "doc_id_b").alias("a"), F.least("doc_id", "doc_id_b").alias("b")).distinct()
+    more = written(distances(pairs, rows).where(F.col("distance") <= reach).select("a", "b"), "near-links")
+    return groups if more.isEmpty() else connected_components(links.unionByName(more))
