@@ -161,7 +161,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = LEAST) -> DataFrame:
     shared = buckets.groupBy("band", "bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     shared = shared.where("leader < last").drop("last")
     members = written(buckets.join(shared, ["band", "bucket"]), "buckets")
-    groups = linked_groups(members, rows, least)
+    groups = linked_groups(members, banded, rows, least)
     found = copies.join(groups.withColumnRenamed("node", "copy_of"), "copy_of", "left")
     return found.select(
         "doc_id",
@@ -171,10 +171,10 @@ def near_duplicate_groups(docs: DataFrame, least: float = LEAST) -> DataFrame:
     )
 
 
-def linked_groups(members: DataFrame, rows: DataFrame, least: float) -> DataFrame:
+def linked_groups(members: DataFrame, banded: DataFrame, rows: DataFrame, least: float) -> DataFrame:
     """node and component of all documents with a link to another document of their buckets.
 
-    `members` has band, bucket, doc_id and the bucket's leader. Every member is compared with the leader.
+    `members` has band, bucket, doc_id and the bucket's leader; `banded` has each document's bands. Every member is compared with the leader.
     Where that leaves several groups in a bucket, members of different groups are compared as well,
     unless their distances to the leader rule a link out: the distance is a metric, so two documents are
     at least as far apart as these distances differ.
@@ -190,11 +190,14 @@ def linked_groups(members: DataFrame, rows: DataFrame, least: float) -> DataFram
     split = placed.groupBy(*bucket).agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     to_leader = led.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), "distance")
     split = placed.join(split.select(*bucket), bucket).join(to_leader, ["doc_id", "leader"], "left").drop("leader")
+    split = split.join(banded, "doc_id")
     # Rings around the leader, as wide as a link reaches: only the same ring and the next can link.
     split = split.withColumn("distance", F.coalesce("distance", F.lit(0.0)))
     split = written(split.withColumn("ring", F.floor(F.col("distance") / reach).cast("int")), "split-buckets")
-    other = split.select(*bucket, *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "part", "distance")), F.explode(F.array("ring", F.col("ring") - 1)).alias("ring"))
-    near = f"part <> part_b AND abs(distance - distance_b) <= {reach!r}"
+    other = split.select(*bucket, *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "part", "distance", "bands")), F.explode(F.array(F.col("ring") - 1, "ring", F.col("ring") + 1)).alias("ring"))
+    # A pair that shares several buckets is made in the first of them only.
+    met = "exists(zip_with(slice(bands, 1, band), slice(bands_b, 1, band), (x, y) -> x = y), x -> x)"
+    near = f"part < part_b AND abs(distance - distance_b) <= {reach!r} AND NOT {met}"
     pairs = split.join(other, [*bucket, "ring"]).where(near)
     pairs = pairs.select(F.greatest("doc_id", "doc_id_b").alias("a"), F.least("doc_id", "doc_id_b").alias("b")).distinct()
     more = written(distances(pairs, rows).where(F.col("distance") <= reach).select("a", "b"), "near-links")
