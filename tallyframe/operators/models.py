@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import quote
 from tallyframe.functions.moments import grouped
 from tallyframe.operators.evaluation import roc_auc
+from tallyframe.sources.stages import fresh_path, write_table
 
 ESTIMATORS = {
     "gbt_classifier": GBTClassifier,
@@ -154,6 +155,9 @@ def compare_models(
     for spec in specs:
         t0 = time.time()
         held, _ = cross_validated_scores(prepared, fold_col, spec, folds)
+        # Stored once: the metric reads the scores several times.
+        path = write_table(held.select(fold_col, "_label", "_score"), fresh_path(spark, "model_scores"))
+        held = spark.read.parquet(path)
         mean, std = _mean_std(_per_fold(held, fold_col, metric))
         rows.append((spec.name, float(mean), float(std), float(time.time() - t0)))
     return spark.createDataFrame(rows, "model string, mean double, std double, seconds double")

@@ -395,28 +395,17 @@ def approx_payment_quantiles(inst: DataFrame, accuracy: int = 20000) -> DataFram
     )
 
 
-def approx_loan_counts(tables: Mapping[str, DataFrame], exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Distinct SK_ID_PREV per applicant over several tables.
+def loan_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Distinct SK_ID_PREV per applicant over several tables, counted exactly.
 
-    Large counts come from HyperLogLog++ sketches (bounded memory per applicant, merged across
-    tasks); counts the sketch puts below `exact_below` are recounted exactly from distinct pairs,
-    so small counts carry no sketch error.
+    Repeated pairs are dropped within each task before the shuffle, which spreads an applicant's loans
+    over all tasks.
     """
     pairs = None
     for df in tables.values():
         part = df.select(KEY, "SK_ID_PREV")
         pairs = part if pairs is None else pairs.unionByName(part)
-    approx = pairs.groupBy(KEY).agg(F.approx_count_distinct("SK_ID_PREV", rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < exact_below).select(KEY)
-    exact = (
-        pairs.join(small, KEY, "left_semi").where(F.col("SK_ID_PREV").isNotNull()).distinct()
-        .groupBy(KEY).agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return approx.join(exact, KEY, "left").select(
-        KEY,
-        F.when(F.col("_approx") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_approx"))
-        .cast("long").alias("loans"),
-    )
+    return pairs.distinct().groupBy(KEY).agg(F.count("SK_ID_PREV").alias("loans"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -447,7 +436,7 @@ def round1_feature_tables(spark: SparkSession, data_dir: str, hist: Mapping[str,
     }
 
 
-def unique_or_fail(df: DataFrame, keys: list[str], side: str) -> DataFrame:
+def unique_or_fail(df: DataFrame, keys: list[str], side: str | Column) -> DataFrame:
     """Pass rows through, failing the job if any key repeats (checked inside the plan).
 
     The count runs as a window over the key; on an aggregate's output, which is already
@@ -455,7 +444,7 @@ def unique_or_fail(df: DataFrame, keys: list[str], side: str) -> DataFrame:
     """
     w = Window.partitionBy(*keys)
     n = F.count(F.lit(1)).over(w)
-    msg = F.concat(F.lit(f"one-to-one join refused: side {side} repeats key "), F.concat_ws(",", *[F.col(k).cast("string") for k in keys]))
+    msg = F.concat(F.lit("one-to-one join refused: side "), F.lit(side) if isinstance(side, str) else side, F.lit(" repeats key "), F.concat_ws(",", *[F.col(k).cast("string") for k in keys]))
     return df.withColumn("_n", n).where(F.when(F.col("_n") > 1, F.raise_error(msg)).otherwise(F.lit(True))).drop("_n")
 
 
@@ -463,7 +452,7 @@ def attach_features(left: DataFrame, tables: Mapping[str, DataFrame], check: boo
     """Left-join each feature table on SK_ID_CURR, each after a one-to-one check of both sides."""
     out = left
     if check:
-        out = unique_or_fail(out, [KEY, "split"], "applications")
+        out = unique_or_fail(out, [KEY, "split"], F.col("split"))
     for name, t in tables.items():
         right = unique_or_fail(t, [KEY], name) if check else t
         out = out.join(right, KEY, "left")

@@ -48,11 +48,15 @@ def _raw_paths(data_dir: str, names=CREDIT_TABLES) -> list[str]:
 
 
 def tables_stage(spark: SparkSession, data_dir: str):
-    """Every credit table under its declared schema, NaN as NULL, keyless or unparseable rows removed."""
+    """Every credit table under its declared schema, NaN as NULL.
+
+    Rows without a key and rows with a value that does not parse go to `{table}_quarantine` as stored.
+    """
     fp = input_fingerprint(spark, _raw_paths(data_dir), {"stage": "credit_tables_load", "v": STAGE_VERSION})
 
     def build():
-        return {n: load_declared(spark.read.parquet(table_path(data_dir, n)), CREDIT_SCHEMAS[n])[0] for n in CREDIT_TABLES}
+        parts = {n: load_declared(spark.read.parquet(table_path(data_dir, n)), CREDIT_SCHEMAS[n]) for n in CREDIT_TABLES}
+        return {n: good for n, (good, _) in parts.items()} | {f"{n}_quarantine": bad for n, (_, bad) in parts.items()}
 
     return store(spark).write_many("credit_tables_load", fp, build)
 
@@ -65,7 +69,7 @@ def typed_tables(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFram
 def credit_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: stored rows and columns, NULL cells after NaN conversion, quarantined rows.
 
-    Also writes the typed stage (declared schema, NaN as NULL, bad rows removed) as Parquet.
+    Also writes the typed tables and the quarantined rows as Parquet.
     """
     tables_stage(spark, data_dir)
     parts = []
@@ -207,7 +211,7 @@ def installments_approx_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def applicant_loan_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("installments_payments", "credit_card_balance", "pos_cash_balance")
-    return C.approx_loan_counts({n: _h(spark, data_dir, n) for n in names})
+    return C.loan_counts({n: _h(spark, data_dir, n) for n in names})
 
 
 def application_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,7 +364,10 @@ def model_stage(spark: SparkSession, data_dir: str, spec: ModelSpec):
             "heldout": heldout,
             "insample": insample,
             "predictions": score(model, test, spec).select(C.KEY, F.col("_score").cast("double").alias("TARGET")),
-            "metrics": auc_metrics(heldout, insample),
+            # From the scores just written, so that no model scores a row twice.
+            "metrics": lambda path: auc_metrics(
+                spark.read.parquet(f"{path}/heldout"), spark.read.parquet(f"{path}/insample")
+            ),
         }
 
     try:

@@ -7,6 +7,8 @@ jobs while their inputs are unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,6 +222,11 @@ def value_baseline_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.select("model", F.col("mean").alias("mean_neg_mse"), "seconds")
 
 
+def chosen_settings(grid, shown: Mapping[str, str]) -> dict[str, object]:
+    """The combination of the grid that a report shows as text, with its own types."""
+    return next(dict(params) for params in grid if {k: str(v) for k, v in params.items()} == dict(shown))
+
+
 def value_grid_search(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) -> DataFrame:
     """Per-combination train and held-out scores; the best combination is refit on all training rows
     and its test predictions written."""
@@ -229,8 +236,7 @@ def value_grid_search(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) ->
         result = grid_search(prepared, "fold", REGRESSOR, grid, range(V.FOLDS))
         result = spark.createDataFrame(result.collect(), result.schema)
         best = [r["params"] for r in result.where("best").collect()][0]
-        params = {k: (float(v) if "." in v else int(v)) for k, v in best.items()}
-        spec = ModelSpec("gbt_regressor_best", "gbt_regressor", {**dict(REGRESSOR.params), **params})
+        spec = ModelSpec("gbt_regressor_best", "gbt_regressor", {**dict(REGRESSOR.params), **chosen_settings(grid, best)})
         fp = input_fingerprint(spark, [], {"stage": "value_grid_refit", "up": features_stage(spark, data_dir).run_id,
                                             "params": dict(spec.params)})
 

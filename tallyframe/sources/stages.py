@@ -137,16 +137,20 @@ class StageStore:
         return StageResult(stage, path, run_id, rows, False)
 
     def write_many(
-        self, stage: str, fingerprint: str, build: Callable[[], dict[str, DataFrame]]
+        self, stage: str, fingerprint: str, build: Callable[[], dict[str, DataFrame | Callable[[str], DataFrame]]]
     ) -> StageResult:
-        """Like `run` for a stage with several named outputs (`{path}/{name}`); rows are summed."""
+        """Like `run` for a stage with several named outputs (`{path}/{name}`); rows are summed.
+
+        An output may be a function of `path`, which can read those written before it.
+        """
         done = self.find(stage, fingerprint)
         if done is not None:
             return done
         run_id = uuid.uuid4().hex[:16]
         path = f"{self.root}/{stage}/run-{run_id}"
         rows = 0
-        for name, df in build().items():
+        for name, made in build().items():
+            df = made if isinstance(made, DataFrame) else made(path)
             df.write.mode("errorifexists").parquet(f"{path}/{name}")
             rows += self.spark.read.parquet(f"{path}/{name}").count()
         fs, marker = _fs(self.spark, f"{self._markers(stage)}/{fingerprint}__{run_id}__{rows}")

@@ -74,18 +74,19 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
     """Read a Parquet dataset, or a CSV file with a header, under an optional declared schema.
 
-    For Parquet the declared schema is applied by casting the stored columns (see
-    `load_declared`), which keeps the scan's column pruning and filter pushdown.
+    Declared columns are found by name, in whatever order the file holds them, and cast (see
+    `load_declared`); the scan keeps its column pruning and filter pushdown.
     """
     if path.lower().endswith(".csv"):
-        reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-        return reader.csv(path)
-    df = spark.read.parquet(path)
-    if schema is None:
-        return df
-    exprs, _ = _declared(df, schema)
-    return project(df, exprs)
+        df = spark.read.csv(path, header=True, inferSchema=schema is None)
+    else:
+        df = spark.read.parquet(path)
+    return df if schema is None else as_declared(df, schema)
+
+
+def as_declared(df: DataFrame, schema: str | T.StructType) -> DataFrame:
+    """The table, batch or stream, under its declared schema: NaN and unparseable values as NULL."""
+    return project(df, _declared(df, schema)[0])
 
 
 def declared_fields(schema: str | T.StructType) -> list[T.StructField]:
@@ -130,11 +131,14 @@ def tag_declared(df: DataFrame, schema: str | T.StructType, key: str | None = "S
 def load_declared(df: DataFrame, schema: str | T.StructType, key: str | None = "SK_ID_CURR") -> tuple[DataFrame, DataFrame]:
     """Split a stored table into (loaded, quarantined) under a declared schema.
 
-    Quarantined rows have a NULL key or a stored value that does not parse as its declared type;
-    loaded rows keep all their other values.
+    Quarantined rows have a NULL key or a stored value that does not parse as its declared type; they
+    keep the values and types they are stored with.
     """
+    bad = _declared(df, schema)[1]
+    if key is not None:
+        bad = f"({bad}) OR {quote(key)} IS NULL"
     tagged = tag_declared(df, schema, key)
-    return tagged.where(~F.col("_bad")).drop("_bad"), tagged.where(F.col("_bad")).drop("_bad")
+    return tagged.where(~F.col("_bad")).drop("_bad"), df.where(bad)
 
 
 def read_credit_table(spark: SparkSession, root: str, name: str) -> DataFrame:

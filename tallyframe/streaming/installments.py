@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.sources.stages import _fs, list_names
-from tallyframe.sources.tables import CREDIT_SCHEMAS
+from tallyframe.sources.tables import CREDIT_SCHEMAS, as_declared
 
 KEY = "SK_ID_CURR"
 
@@ -67,7 +67,7 @@ def run_stream_rollup(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source).where(F.col(KEY).isNotNull())
+    rows = as_declared(reader.parquet(source), CREDIT_SCHEMAS["installments_payments"]).where(F.col(KEY).isNotNull())
     query = (
         payment_totals(rows)
         .writeStream.outputMode("update")

@@ -15,7 +15,7 @@ def test_quarantine_and_nan(spark):
     loaded, bad = load_declared(raw, "SK_ID_CURR bigint, AMT_A double, AMT_B double")
     good = {r["SK_ID_CURR"]: (r["AMT_A"], r["AMT_B"]) for r in loaded.collect()}
     assert good == {1: (10.5, None), 4: (None, None)}
-    assert sorted((r["SK_ID_CURR"] is None, r["AMT_A"]) for r in bad.collect()) == [(False, None), (True, 3.0)]
+    assert sorted((r["SK_ID_CURR"] is None, r["AMT_A"]) for r in bad.collect()) == [(False, "abc"), (True, "3")]
 
 
 def test_positions_follow_file_and_row_order(spark):
