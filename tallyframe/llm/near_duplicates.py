@@ -25,11 +25,17 @@ from pyspark.sql import functions as F
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.staging import written
 from tallyframe.llm.tokens import Memo
+from tallyframe.llm.vector_duplicates import smallest_reachable
 
 WORDS = 5
 LEAST = 0.8
 # A pair at the threshold shares no band once in 20,000 times.
 BANDS, BAND_ROWS = 26, 5
+# Buckets with more members are compared as tiles of blocks instead of as pairs.
+PAIRED_MEMBERS = 64
+BLOCK_MEMBERS = 1024
+# Runs that a tile holds as columns at once.
+TILE_RUNS = 4096
 # Words whose documents are hashed together.
 CHUNK_WORDS = 400_000
 
@@ -187,13 +193,15 @@ def linked_groups(members: DataFrame, banded: DataFrame, rows: DataFrame, least:
     bucket = ["band", "bucket"]
     placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.select(*bucket, "doc_id", "leader", F.coalesce("component", "doc_id").alias("part"))
-    split = placed.groupBy(*bucket).agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    split = placed.groupBy(*bucket).agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("n"))
+    split = split.where("low < high")
     to_leader = led.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), "distance")
-    split = placed.join(split.select(*bucket), bucket).join(to_leader, ["doc_id", "leader"], "left").drop("leader")
+    split = placed.join(split.select(*bucket, "n"), bucket).join(to_leader, ["doc_id", "leader"], "left").drop("leader")
     split = split.join(banded, "doc_id")
     # Rings around the leader, as wide as a link reaches: only the same ring and the next can link.
     split = split.withColumn("distance", F.coalesce("distance", F.lit(0.0)))
     split = written(split.withColumn("ring", F.floor(F.col("distance") / reach).cast("int")), "split-buckets")
+    large, split = split.where(f"n > {PAIRED_MEMBERS}"), split.where(f"n <= {PAIRED_MEMBERS}")
     other = split.select(*bucket, *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "part", "distance", "bands")), F.explode(F.array(F.col("ring") - 1, "ring", F.col("ring") + 1)).alias("ring"))
     # A pair that shares several buckets is made in the first of them only.
     met = "exists(zip_with(slice(bands, 1, band), slice(bands_b, 1, band), (x, y) -> x = y), x -> x)"
@@ -201,4 +209,55 @@ def linked_groups(members: DataFrame, banded: DataFrame, rows: DataFrame, least:
     pairs = split.join(other, [*bucket, "ring"]).where(near)
     pairs = pairs.select(F.greatest("doc_id", "doc_id_b").alias("a"), F.least("doc_id", "doc_id_b").alias("b")).distinct()
     more = written(distances(pairs, rows).where(F.col("distance") <= reach).select("a", "b"), "near-links")
+    if not large.isEmpty():
+        more = more.unionByName(written(links_in_tiles(large, rows, least), "tile-links"))
     return groups if more.isEmpty() else connected_components(links.unionByName(more))
+
+
+def links_in_tiles(members: DataFrame, rows: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all documents of each large bucket that are `least` alike.
+
+    `members` has band, bucket, the bucket's size n, doc_id and part, the group so far. Every two blocks
+    of a bucket are one task's tile. A tile counts the common runs of all its pairs as a matrix product
+    and gives each document at most one link, to the first one that it reaches.
+    """
+
+    def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _word_hashes()
+        for batch in batches:
+            found = [np.unique(word_runs([text.as_py()], hashes)[0]).tobytes() for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], ["doc_id", "runs"])
+
+    def compare(tile: pa.Table) -> pa.Table:
+        ids, part, block = (tile[c].to_numpy() for c in ("doc_id", "part", "block"))
+        runs = [np.frombuffer(x, "u8") for x in tile["runs"].to_pylist()]
+        size = np.array([len(x) for x in runs], "f4")
+        _, column, times = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+        # Only runs of several documents can be common; they are numbered anew, in order.
+        number = np.cumsum(times > 1) - 1
+        shared = times[column] > 1
+        column, owner = number[column[shared]], np.repeat(np.arange(len(ids)), size.astype(int))[shared]
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        first, second = np.flatnonzero(block == tile["low"][0].as_py()), np.flatnonzero(block == tile["high"][0].as_py())
+        common = np.zeros((len(first), len(second)), "f4")
+        for at in range(0, int(column[-1]) + 1 if len(column) else 0, TILE_RUNS):
+            some = slice(*np.searchsorted(column, [at, at + TILE_RUNS]))
+            has = np.zeros((len(ids), TILE_RUNS), "f4")
+            has[owner[some], column[some] - at] = 1
+            common += has[first] @ has[second].T
+        near = common >= least * (size[first][:, None] + size[second] - common) - 1e-4
+        i, j = np.nonzero(near & (part[first][:, None] != part[second]))
+        root = smallest_reachable(len(ids), first[i], second[j])
+        moved = root != np.arange(len(ids))
+        return pa.table({"a": ids[moved], "b": ids[root[moved]]})
+
+    texts = rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    hashed = written(texts.mapInArrow(hash_runs, "doc_id long, runs binary"), "runs")
+    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
+    dealt = members.select("band", "bucket", "doc_id", "part", blocks.alias("blocks"))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiles = tiles.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    tiles = tiles.select("band", "bucket", "low", "high", "block", "doc_id", "part").join(hashed, "doc_id")
+    return tiles.groupBy("band", "bucket", "low", "high").applyInArrow(compare, "a long, b long")

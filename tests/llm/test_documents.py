@@ -101,7 +101,10 @@ def runs(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("paired_members", [64, 2])
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch, paired_members):
+    monkeypatch.setattr(near_duplicates, "PAIRED_MEMBERS", paired_members)
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 3)
     draw, texts = random.Random(4), [None, "", "one", "One", "two words", " ".join(["again"] * 300)]
     for _ in range(12):
         base = prose(draw, 120).split()
