@@ -99,18 +99,19 @@ def first_nonzero(columns: Iterable[ColumnOrName]) -> Column:
     return F.coalesce(*[F.nullif(col(c), F.lit(0)) for c in columns], F.lit(0.0))
 
 
+def outside_bounds(bounds: Mapping[str, tuple[float | None, float | None]]) -> Column:
+    """Names of the columns whose value lies outside its inclusive [low, high].
+
+    Either bound may be None; a NULL value is never outside.
+    """
+    return F.array_compact(F.array(*[
+        F.when((F.col(quote(c)) < F.lit(low)) | (F.col(quote(c)) > F.lit(high)), F.lit(c)) for c, (low, high) in bounds.items()
+    ]))
+
+
 def drop_outliers(df: DataFrame, bounds: Mapping[str, tuple[float | None, float | None]]) -> DataFrame:
-    """Keep rows whose listed columns lie within [low, high] (either bound may be None); NULLs are kept."""
-    cond = F.lit(True)
-    for name, (low, high) in bounds.items():
-        c = F.col(name)
-        inside = F.lit(True)
-        if low is not None:
-            inside = inside & (c >= F.lit(low))
-        if high is not None:
-            inside = inside & (c <= F.lit(high))
-        cond = cond & (c.isNull() | inside)
-    return df.where(cond)
+    """The rows that have no value outside its bounds."""
+    return df.where(F.size(outside_bounds(bounds)) == 0)
 
 
 def split_roles(df: DataFrame, id_col: str, label: str | None = None) -> tuple[DataFrame, list[str]]:

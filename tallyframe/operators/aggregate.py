@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import safe_ratio
 from tallyframe.functions.columns import quote
 from tallyframe.functions.moments import grouped, stat_sql
+from tallyframe.operators.joins import join_small
 from tallyframe.operators.profile import to_long
 
 ROLLUP_FUNCTIONS = ("mean", "min", "max", "sum", "var")
@@ -86,40 +87,9 @@ def exact_quantiles(
     probabilities: Sequence[float],
     names: Sequence[str],
 ) -> DataFrame:
-    """Exact linearly interpolated quantiles of `value` per key, without buffering a group's rows.
-
-    The rows are first collapsed to (key, value, multiplicity) with map-side combining, so a key
-    with very many rows costs only its number of distinct values. Cumulative multiplicities then
-    locate the two order statistics that each quantile interpolates between. Result: keys +
-    `names`, one row per key with at least one non-null value (left-join it to get NULLs for the rest).
-    """
-    k = list(keys)
-    hist = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*k, value)
-        .agg(F.count(F.lit(1)).alias("_m"))
-    )
-    w = Window.partitionBy(*k).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(*k)
-    cum = hist.select(
-        *k,
-        F.col(value).alias("_v"),
-        (F.sum("_m").over(w) - F.col("_m")).alias("_before"),
-        F.sum("_m").over(w).alias("_through"),
-        F.sum("_m").over(total).alias("_n"),
-    )
-
-    def value_at(idx: Column) -> Column:
-        return F.max(F.when((F.col("_before") <= idx) & (idx < F.col("_through")), F.col("_v")))
-
-    picks = []
-    for p, nm in zip(probabilities, names):
-        pos = (F.col("_n") - 1) * F.lit(float(p))
-        lo_v = value_at(F.floor(pos))
-        hi_v = value_at(F.ceil(pos))
-        frac = F.max(pos - F.floor(pos))
-        picks.append((lo_v + (hi_v - lo_v) * frac).alias(nm))
-    return cum.groupBy(*k).agg(*picks)
+    """`exact_quantiles_many` of one column, with a name for each probability."""
+    named = dict(zip(probabilities, names, strict=True))
+    return exact_quantiles_many(df, keys, [value], probabilities, lambda _, p: named[p])
 
 
 def exact_quantiles_many(
@@ -128,30 +98,46 @@ def exact_quantiles_many(
     columns: Sequence[str],
     probabilities: Sequence[float],
     name: Callable[[str, float], str],
+    buckets: int = 64,
 ) -> DataFrame:
-    """`exact_quantiles` of several columns in one pass: the columns are stacked into
-    (keys, measure, value) rows, so one scan, one histogram shuffle and one window serve all."""
-    k = list(keys)
-    long = to_long(df, columns, ids=k).withColumnRenamed("column", "_measure")
-    hist = long.where(F.col("value").isNotNull()).groupBy(*k, "_measure", "value").agg(F.count(F.lit(1)).alias("_m"))
-    w = Window.partitionBy(*k, "_measure").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(*k, "_measure")
-    cum = hist.select(
-        *k, "_measure", F.col("value").alias("_v"),
-        (F.sum("_m").over(w) - F.col("_m")).alias("_before"),
-        F.sum("_m").over(w).alias("_through"),
-        F.sum("_m").over(total).alias("_n"),
+    """Exact linearly interpolated quantiles of several columns per key; no task holds a whole key.
+
+    The rows are first collapsed to (key, column, value, multiplicity). Boundaries shared by all keys
+    then cut each column's values into buckets. Counts per bucket tell which buckets hold the two order
+    statistics that a quantile lies between, and only the values of these are ranked. The result has one
+    row per key with at least one non-null value; rows with a NULL key are left out.
+    """
+    k = [*keys, "_measure"]
+    long = to_long(df, columns, ids=keys).withColumnRenamed("column", "_measure")
+    hist = long.where(F.col("value").isNotNull()).groupBy(*k, "value").agg(F.count(F.lit(1)).alias("_m"))
+    cuts = F.percentile_approx("value", [i / buckets for i in range(1, buckets)], 10000)
+    placed = join_small(hist, hist.groupBy("_measure").agg(cuts.alias("_cuts")), "_measure", "inner")
+    placed = placed.withColumn("_bucket", F.size(F.filter("_cuts", lambda cut: cut < F.col("value")))).drop("_cuts")
+
+    whole = Window.partitionBy(*k)
+    so_far = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = placed.groupBy(*k, "_bucket").agg(F.sum("_m").alias("_rows")).select(
+        *k, "_bucket", "_rows", F.sum("_rows").over(so_far).alias("_to"), F.sum("_rows").over(whole).alias("_n")
     )
+    sizes = sizes.withColumn("_from", F.col("_to") - F.col("_rows"))
+    places = {p: (F.col("_n") - 1) * F.lit(float(p)) for p in probabilities}
+    sought = F.lit(False)
+    for place in places.values():
+        sought = sought | (F.ceil(place) >= F.col("_from")) & (F.floor(place) < F.col("_to"))
+    held = sizes.where(sought).select(*k, "_bucket", "_from", "_n")
+
+    inside = Window.partitionBy(*k, "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = placed.join(held, [*k, "_bucket"]).withColumn("_through", F.col("_from") + F.sum("_m").over(inside))
     picks = []
     for c in columns:
-        for p in probabilities:
-            pos = (F.col("_n") - 1) * F.lit(float(p))
-            mine = F.col("_measure") == F.lit(c)
+        mine = F.col("_measure") == c
+        for p, place in places.items():
 
-            def value_at(idx: Column) -> Column:
-                return F.max(F.when(mine & (F.col("_before") <= idx) & (idx < F.col("_through")), F.col("_v")))
+            def value_at(index: Column) -> Column:
+                here = mine & (F.col("_through") - F.col("_m") <= index) & (index < F.col("_through"))
+                return F.max(F.when(here, F.col("value")))
 
-            lo_v, hi_v = value_at(F.floor(pos)), value_at(F.ceil(pos))
-            frac = F.max(F.when(mine, pos - F.floor(pos)))
-            picks.append((lo_v + (hi_v - lo_v) * frac).alias(name(c, p)))
-    return cum.groupBy(*k).agg(*picks)
+            low, high = value_at(F.floor(place)), value_at(F.ceil(place))
+            share = F.max(F.when(mine, place - F.floor(place)))
+            picks.append((low + (high - low) * share).alias(name(c, p)))
+    return ranked.groupBy(*keys).agg(*picks)

@@ -1,10 +1,9 @@
 """Joining feature tables onto entity tables, with one-to-one validation and group statistics.
 
-Join strategy is left to Catalyst and adaptive execution: with `spark.sql.adaptive.enabled`, a
-side whose materialised shuffle output is under `spark.sql.adaptive.autoBroadcastJoinThreshold`
-is converted to a broadcast join at run time, which is a size check made on real statistics;
-larger sides stay sort-merge joins. Nothing here forces a broadcast of data whose size grows
-with the input.
+Join strategy is left to Catalyst and adaptive execution, except for tables of statistics per
+category, column or label: their keys are so few that a shuffle on them would put a large share of
+all rows into one task. `join_small` counts such a table and broadcasts it only up to a fixed number
+of rows.
 """
 
 from __future__ import annotations
@@ -16,6 +15,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.moments import stat
+from tallyframe.sources.stages import fresh_path, write_table
+
+# Computed tables of up to so many rows are sent to every task.
+SMALL_ROWS = 20_000
+
+
+def small_table(df: DataFrame, most_rows: int = SMALL_ROWS) -> DataFrame:
+    """The table, computed once and written; marked for broadcast if it has at most `most_rows` rows."""
+    spark = df.sparkSession
+    stored = spark.read.parquet(write_table(df, fresh_path(spark, "small_tables")))
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
+def join_small(df: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "left") -> DataFrame:
+    """Join a computed table that is usually small without shuffling `df` on its keys.
+
+    If the table turns out large, both sides are shuffled; the result is the same.
+    """
+    return df.join(small_table(small), on, how)
 
 
 class OneToOneViolation(ValueError):
@@ -80,15 +98,21 @@ class GroupRecipe:
 def group_stats(df: DataFrame, recipes: Sequence[GroupRecipe], within: Sequence[str] = ()) -> DataFrame:
     """Put each recipe's group statistics back on every row.
 
-    One `groupBy().agg()` and one equi-join per key set. Rows with a NULL in any group key match
-    no group and get NULL statistics. `within` adds partition columns (such as the split) so that
-    statistics are computed separately inside each of their values.
+    One pass with grouping sets computes all statistics; each recipe's are then joined. Rows with a
+    NULL in any group key match no group and get NULL statistics. `within` adds partition columns
+    (such as the split) so that statistics are computed separately inside each of their values.
     """
+    by = [*within, *dict.fromkeys(k for r in recipes for k in r.keys)]
+    specs = {spec: f"_stat{i}" for i, spec in enumerate(dict.fromkeys(s for r in recipes for s in r.specs))}
+    sets = df.groupingSets([[*within, *r.keys] for r in recipes], *by)
+    table = small_table(sets.agg(F.grouping_id().alias("_set"), *[stat(c, fn).alias(n) for (c, fn), n in specs.items()]))
     out = df
     for r in recipes:
-        keys = list(within) + list(r.keys)
-        table = df.groupBy(*keys).agg(*[stat(c, fn).alias(r.name(c, fn)) for c, fn in r.specs])
-        out = out.join(table, keys, "left")
+        keys = [*within, *r.keys]
+        # The bits of a grouping id mark the columns that are not in the set.
+        number = int("".join("0" if c in keys else "1" for c in by), 2)
+        part = table.where(F.col("_set") == number).select(*keys, *[F.col(specs[s]).alias(r.name(*s)) for s in r.specs])
+        out = out.join(part, keys, "left")
     return out
 
 

@@ -2,8 +2,8 @@
 
 A window with no PARTITION BY moves every row to one task. Instead, `prefix_sums` splits each
 group's order column into value buckets whose boundaries come from `percentile_approx` (a
-mergeable partial aggregate). The bucket of a row is a deterministic function of its value, so the
-pass that counts rows per bucket and the pass that numbers rows inside a bucket always agree.
+mergeable partial aggregate) and are computed once and stored, so the pass that counts rows per
+bucket and the pass that numbers rows inside a bucket always agree.
 Running totals are then (sum of earlier buckets, from a table of groups x buckets rows) plus
 (running sum inside the bucket, a window over one bucket).
 """
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.joins import join_small
+
 
 def prefix_sums(
     df: DataFrame,
@@ -35,7 +37,7 @@ def prefix_sums(
     g = list(group)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*g).agg(F.percentile_approx(F.col(order), probs, accuracy).alias("_bounds"))
-    tagged = df.join(bounds, g, "left").withColumn(
+    tagged = join_small(df, bounds, g).withColumn(
         "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order)))
     ).drop("_bounds")
     totals = tagged.groupBy(*g, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
@@ -49,7 +51,7 @@ def prefix_sums(
     within = tagged.select(
         "*", *[F.coalesce(F.sum(v).over(inside), F.lit(0)).alias(f"_in_{v}") for v in values]
     )
-    out = within.join(offsets, [*g, "_bucket"], "left")
+    out = join_small(within, offsets, [*g, "_bucket"])
     return out.select(
         *[c for c in within.columns if not c.startswith("_in_") and c != "_bucket"],
         *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"_before_{v}") for v in values],
@@ -83,7 +85,7 @@ def assign_contiguous_folds(df: DataFrame, position: str, k: int, group: Sequenc
         out = assign_contiguous_folds(df.withColumn("_all", F.lit(0)), position, k, ["_all"])
         return out.drop("_all")
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    return df.join(sizes, list(group), "left").withColumn(
+    return join_small(df, sizes, list(group)).withColumn(
         "fold", contiguous_fold(F.col(position), F.col("_n"), k)
     ).drop("_n")
 

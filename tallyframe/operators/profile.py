@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import quote, sql_string
+from tallyframe.operators.joins import join_small
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
@@ -85,7 +86,9 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFram
     """(column, bin, lower, upper, count) over each column's own non-null min..max; NULLs left out."""
     long = to_long(df, columns).where(F.col("value").isNotNull())
     ranges = column_ranges(long)
-    binned = long.join(ranges, "column").withColumn("bin", bin_index(F.col("value"), F.col("_lo"), F.col("_hi"), bins))
+    binned = join_small(long, ranges, "column", "inner").withColumn(
+        "bin", bin_index(F.col("value"), F.col("_lo"), F.col("_hi"), bins)
+    )
     counts = binned.groupBy("column", "bin", "_lo", "_hi").agg(F.count(F.lit(1)).cast("long").alias("count"))
     width = (F.col("_hi") - F.col("_lo")) / bins
     lower = F.col("_lo") + F.col("bin") * width
@@ -103,7 +106,7 @@ def shared_bin_counts(splits: Mapping[str, DataFrame], columns: Sequence[str], b
         part = to_long(df, present).withColumn("split", F.lit(split))
         long = part if long is None else long.unionByName(part)
     ranges = column_ranges(long)
-    binned = long.join(ranges, "column", "left").withColumn(
+    binned = join_small(long, ranges, "column").withColumn(
         "bin", bin_index(F.col("value"), F.col("_lo"), F.col("_hi"), bins)
     )
     counts = binned.groupBy("column", "split", "bin", "_lo", "_hi").agg(F.count(F.lit(1)).cast("long").alias("count"))

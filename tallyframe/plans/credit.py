@@ -33,6 +33,9 @@ from tallyframe.sources.tables import read_credit_table, stack_splits
 KEY = "SK_ID_CURR"
 SPLITS = ("train", "test")
 
+# History tables whose rows name an earlier loan.
+LOAN_TABLES = ("credit_card_balance", "pos_cash_balance", "installments_payments")
+
 # Placeholders that stand for missing values in the application tables.
 APPLICATION_SENTINELS = {"DAYS_EMPLOYED": 365243, "ORGANIZATION_TYPE": "XNA"}
 
@@ -408,6 +411,33 @@ def loan_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return pairs.distinct().groupBy(KEY).agg(F.count("SK_ID_PREV").alias("loans"))
 
 
+def history_integrity(applicants: DataFrame, loans: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per history table and key: rows, rows and distinct values without a parent, and conflicting rows.
+
+    `applicants` and `loans` are the parents of SK_ID_CURR and SK_ID_PREV. A row conflicts if its loan is
+    known but only under other applicants. Rows are counted per key before they are joined.
+    """
+    known = {KEY: applicants.select(KEY).distinct(), "SK_ID_PREV": loans.select("SK_ID_PREV").distinct()}
+    owners = loans.select("SK_ID_PREV", KEY).distinct().withColumn("_owned", F.lit(True))
+    reports = None
+    for name, df in tables.items():
+        for key in [KEY, "SK_ID_PREV"] if name in LOAN_TABLES else [KEY]:
+            counted = df.groupBy(*{key: 0, KEY: 0}).agg(F.count(F.lit(1)).alias("_n"))
+            counted = counted.join(known[key].withColumn("_known", F.lit(True)), key, "left")
+            orphan, conflicts = F.col("_known").isNull(), F.lit(None)
+            if key != KEY:
+                counted = counted.join(owners, [key, KEY], "left")
+                conflicts = F.coalesce(F.sum(F.when(~orphan & F.col("_owned").isNull(), F.col("_n"))), F.lit(0))
+            report = counted.agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+                F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).alias("orphan_rows"),
+                F.count_distinct(F.when(orphan, F.col(key))).alias("orphan_keys"),
+                conflicts.cast("long").alias("conflicting_rows"),
+            ).select(F.lit(name).alias("table"), F.lit(key).alias("key"), "*")
+            reports = report if reports is None else reports.unionByName(report)
+    return reports
+
+
 # ---------------------------------------------------------------------------------------------
 # Feature tables per applicant, assembled
 

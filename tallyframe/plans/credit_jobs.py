@@ -7,6 +7,8 @@ unchanged inputs reuses finished stages, and a stop never leaves a half-written
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,14 @@ from tallyframe.operators.profile import (
 )
 from tallyframe.plans import credit as C
 from tallyframe.sources.stages import StageStore, input_fingerprint, shared_dir
-from tallyframe.functions.columns import quote, sentinels_to_null
+from tallyframe.functions.columns import drop_outliers, outside_bounds, quote, sentinels_to_null
 from tallyframe.functions.moments import project
-from tallyframe.sources.tables import CREDIT_SCHEMAS, CREDIT_TABLES, load_declared, stack_splits, table_path, tag_declared
+from tallyframe.sources.tables import CREDIT_SCHEMAS, CREDIT_TABLES, HISTORY_TABLES, load_declared, read_table, stack_splits, table_path, tag_declared
 
 STAGE_VERSION = 1
+# Inclusive lower and upper bound per column.
+Bounds = Mapping[str, tuple[float | None, float | None]]
+OUTLIER_BOUNDS: Bounds = {"AMT_INCOME_TOTAL": (0, 1_000_000), "OWN_CAR_AGE": (0, 60)}
 FOLDS = 6
 MAIN_MODEL = ModelSpec("gbt_depth4", "gbt_classifier", {"maxIter": 10, "maxDepth": 4, "stepSize": 0.2, "seed": 7})
 SECOND_MODEL = ModelSpec("gbt_depth6", "gbt_classifier", {
@@ -103,19 +108,21 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stages: feature tables
 
 
-def round0_stage(spark: SparkSession, data_dir: str):
+def round0_stage(spark: SparkSession, data_dir: str, bounds: Bounds | None = None):
+    """The round-0 table; training applicants with a value outside `bounds` are left out."""
     tables, up = typed_tables(spark, data_dir)
-    fp = input_fingerprint(spark, [], {"stage": "round0", "up": up.run_id, "v": STAGE_VERSION})
+    fp = input_fingerprint(spark, [], {"stage": "round0", "up": up.run_id, "bounds": bounds, "v": STAGE_VERSION})
 
     def build():
-        apps = stack_splits({"train": tables["application_train"], "test": tables["application_test"]})
+        train = drop_outliers(tables["application_train"], bounds or {})
+        apps = stack_splits({"train": train, "test": tables["application_test"]})
         return C.round0_features(spark, data_dir, apps, tables)
 
     return store(spark).run("credit_features_round0", fp, build, partition_by=["split"])
 
 
-def round1_stage(spark: SparkSession, data_dir: str):
-    r0 = round0_stage(spark, data_dir)
+def round1_stage(spark: SparkSession, data_dir: str, bounds: Bounds | None = None):
+    r0 = round0_stage(spark, data_dir, bounds)
     tables, up = typed_tables(spark, data_dir)
     fp = input_fingerprint(spark, [], {"stage": "round1", "up": r0.run_id, "v": STAGE_VERSION})
 
@@ -131,9 +138,9 @@ def read_split_table(spark: SparkSession, path: str) -> DataFrame:
     return project(df, [quote(c) for c in (C.KEY, "split", *rest)])
 
 
-def credit_features_round0(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_features_round0(spark: SparkSession, data_dir: str, bounds: Bounds | None = None) -> DataFrame:
     """Round-0 applicant feature table for both splits (written per split, reused on rerun)."""
-    return read_split_table(spark, round0_stage(spark, data_dir).path)
+    return read_split_table(spark, round0_stage(spark, data_dir, bounds).path)
 
 
 def credit_features_round1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +231,29 @@ def application_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.application_group_columns(apps).select(C.KEY, "split", *C.group_stat_names())
 
 
+def application_drop_outliers(spark: SparkSession, data_dir: str, bounds: Bounds = OUTLIER_BOUNDS) -> DataFrame:
+    """Training applicants without a value outside `bounds`.
+
+    The others are written beside them, with the names of the columns at fault in `outside`. The feature
+    and model jobs take the same bounds to leave these applicants out.
+    """
+    path = table_path(data_dir, "application_train")
+    fp = input_fingerprint(spark, [path], {"stage": "outliers", "bounds": bounds, "v": STAGE_VERSION})
+
+    def build():
+        train = read_table(spark, path, CREDIT_SCHEMAS["application_train"])
+        removed = train.withColumn("outside", outside_bounds(bounds)).where(F.size("outside") > 0)
+        return {"kept": drop_outliers(train, bounds), "removed": removed}
+
+    return spark.read.parquet(f"{store(spark).write_many('application_drop_outliers', fp, build).path}/kept")
+
+
+def credit_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many history rows name applicants or earlier loans that no parent table has."""
+    tables = {n: read_table(spark, table_path(data_dir, n), CREDIT_SCHEMAS[n]) for n in HISTORY_TABLES}
+    return C.history_integrity(C.applications(spark, data_dir), tables["previous_application"], tables)
+
+
 def one_to_one_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys repeated on either side of the bureau-feature joins; empty means the joins may proceed."""
     feats = C.bureau_feature_table(_h(spark, data_dir, "bureau"))
@@ -339,10 +369,10 @@ def encoded_table(df: DataFrame) -> tuple[DataFrame, list[str]]:
     return encoded, features
 
 
-def model_stage(spark: SparkSession, data_dir: str, spec: ModelSpec):
+def model_stage(spark: SparkSession, data_dir: str, spec: ModelSpec, bounds: Bounds | None = None):
     """Held-out scores of six stratified folds, in-sample scores and test predictions of one model
     trained on the round-1 feature table."""
-    up = round1_stage(spark, data_dir)
+    up = round1_stage(spark, data_dir, bounds)
     fp = input_fingerprint(spark, [], {"stage": "model", "up": up.run_id, "spec": [spec.name, spec.kind, dict(spec.params)],
                                         "v": STAGE_VERSION})
     cached = []
@@ -456,12 +486,12 @@ def credit_blend_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.unionByName(mean)
 
 
-def credit_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_full_run(spark: SparkSession, data_dir: str, bounds: Bounds | None = None) -> DataFrame:
     """The whole chain with completion markers; `reused` says whether a stage came from a previous run."""
     t = tables_stage(spark, data_dir)
-    r0 = round0_stage(spark, data_dir)
-    r1 = round1_stage(spark, data_dir)
-    m = model_stage(spark, data_dir, MAIN_MODEL)
+    r0 = round0_stage(spark, data_dir, bounds)
+    r1 = round1_stage(spark, data_dir, bounds)
+    m = model_stage(spark, data_dir, MAIN_MODEL, bounds)
     test_rows = spark.read.parquet(f"{m.path}/predictions").count()
     rows = [
         ("credit_tables_load", t.rows, t.reused),

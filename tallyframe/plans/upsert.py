@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators.joins import small_table
 from tallyframe.plans import credit as C
 
 
@@ -36,9 +37,10 @@ def upsert_round0(
     `new_rows` holds only the new batch and decides which applicants are touched. The result has
     the same columns as `existing` and one row per (SK_ID_CURR, split).
     """
-    touched = touched_applicants(new_rows)
-    scoped = {n: df.join(touched, C.KEY, "left_semi") for n, df in all_history.items()}
-    tables = C.round0_feature_tables(spark, "", scoped)
+    touched = small_table(touched_applicants(new_rows))
+    # Aggregated before the join: one applicant may hold a large share of the history rows.
+    features = C.round0_feature_tables(spark, "", all_history)
+    tables = {n: t.join(touched, C.KEY, "left_semi") for n, t in features.items()}
     history_cols = {c for t in tables.values() for c in t.columns if c != C.KEY}
     base = existing.join(touched, C.KEY, "left_semi").select(*[c for c in existing.columns if c not in history_cols])
     recomputed = C.attach_features(base, tables).select(*existing.columns)

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import functions as F
 
 from tallyframe.functions import rowwise
+from tallyframe.functions.columns import drop_outliers, outside_bounds
 from tallyframe.functions.moments import grouped, slope_sql, stat_sql
-from tallyframe.operators.aggregate import exact_quantiles, nested_aggregate
+from tallyframe.operators.aggregate import exact_quantiles, exact_quantiles_many, nested_aggregate
 from tallyframe.operators.encoding import CategoryEncoding
 from tallyframe.operators.evaluation import roc_auc
 from tallyframe.operators.joins import GroupRecipe, group_stats
@@ -62,6 +63,19 @@ def test_exact_quantiles_hot_key_with_repeats(spark):
     assert close(got["cold"]["m"], 1.0)
 
 
+def test_exact_quantiles_of_one_key_with_most_rows(spark):
+    values = [(i * 7919 % 100_003) / 7 for i in range(6000)]
+    rows = [("hot", v, -v) for v in values] + [("cold", 1.0, None), ("cold", 4.0, None)]
+    df = spark.createDataFrame(rows, "k string, x double, y double")
+    points = [0.0, 0.25, 0.5, 0.75, 1.0]
+    made = exact_quantiles_many(df, ["k"], ["x", "y"], points, lambda c, p: f"{c}{int(p * 100)}")
+    expected = df.groupBy("k").agg(*[F.percentile(c, F.lit(p)).alias(f"{c}{int(p * 100)}") for c in ("x", "y") for p in points])
+    wanted = {r["k"]: r for r in expected.collect()}
+    got = made.collect()
+    assert {r["k"] for r in got} == {"hot", "cold"}
+    assert all(close(r[c], wanted[r["k"]][c], 1e-12) for r in got for c in expected.columns[1:])
+
+
 def test_group_stats_null_key_gets_no_statistic(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), (None, 5.0)], "g string, x double")
     out = group_stats(df, [GroupRecipe(("g",), (("x", "mean"),))]).collect()
@@ -69,6 +83,27 @@ def test_group_stats_null_key_gets_no_statistic(spark):
     assert means == [(False, 2.0), (False, 2.0), (True, None)]
 
 
+def test_group_stats_of_several_key_sets(spark):
+    rows = [("s", "a", 1, 1.0), ("s", "a", 2, 3.0), ("s", "b", 1, 8.0), ("t", "a", 1, 100.0), ("s", None, 1, 0.0)]
+    df = spark.createDataFrame(rows, "split string, g string, h int, x double")
+    recipes = [GroupRecipe(("g",), (("x", "mean"), ("x", "max"))), GroupRecipe(("h",), (("x", "mean"),)), GroupRecipe(("h", "g"), (("x", "sum"),))]
+    got = {tuple(r[c] for c in ("split", "g", "h")): tuple(r[n] for q in recipes for n in q.names()) for r in group_stats(df, recipes, ["split"]).collect()}
+    assert got == {
+        ("s", "a", 1): (2.0, 3.0, 3.0, 1.0),
+        ("s", "a", 2): (2.0, 3.0, 3.0, 3.0),
+        ("s", "b", 1): (8.0, 8.0, 3.0, 8.0),
+        ("t", "a", 1): (100.0, 100.0, 100.0, 100.0),
+        ("s", None, 1): (None, None, 3.0, None),
+    }
+
+
+def test_outliers_name_the_columns_at_fault(spark):
+    df = spark.createDataFrame([(1, 5.0, 1), (2, 11.0, -1), (3, None, 9), (4, 10.0, None)], "id int, x double, y int")
+    bounds = {"x": (0, 10), "y": (0, None)}
+    assert [r["id"] for r in drop_outliers(df, bounds).collect()] == [1, 3, 4]
+    assert [r[0] for r in df.select(outside_bounds(bounds)).collect()] == [[], ["x", "y"], [], []]
+
+
 def test_nested_aggregate_sums_per_loan_maxima(spark):
     df = spark.createDataFrame([(1, 1, 1.0), (1, 1, 3.0), (1, 2, 2.0), (1, 2, 5.0)], "c int, loan int, x double")
     out = nested_aggregate(df, ["c"], ["loan"], F.max("x"), F.sum, "total").collect()
@@ -159,8 +194,6 @@ def test_roc_auc_against_pairwise_count(spark):
 def test_exact_quantiles_many_matches_single(spark):
     rows = [("a", float(i), float(i * i % 11)) for i in range(40)] + [("b", None, 2.0)]
     df = spark.createDataFrame(rows, "k string, x double, y double")
-    from tallyframe.operators.aggregate import exact_quantiles_many
-
     many = {r["k"]: r for r in exact_quantiles_many(df, ["k"], ["x", "y"], [0.25, 0.5], lambda c, p: f"{c}_{int(p * 100)}").collect()}
     for c in ("x", "y"):
         single = {r["k"]: r for r in exact_quantiles(df, ["k"], c, [0.25, 0.5], ["q25", "q50"]).collect()}

@@ -53,3 +53,18 @@ def test_shift_matching_is_hash_aggregated_without_pairs(spark, data_root):
     m = V.all_matches(value_jobs.stacked(spark, d), value_jobs.groups(spark, d))
     text = plan_text(m)
     assert "SortAggregate" not in text and "CartesianProduct" not in text and "NestedLoop" not in text
+
+
+def test_applicants_are_not_shuffled_by_category_or_column(spark, data_root):
+    """As with large tables, for which Spark plans no broadcast by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (credit_jobs.application_group_stats, credit_jobs.feature_histograms, credit_jobs.train_test_distribution_compare):
+            text = plan_text(job(spark, f"{data_root}/sf0.001"))
+            assert "BroadcastHashJoin" in text
+        stats = plan_text(credit_jobs.application_group_stats(spark, f"{data_root}/sf0.001"))
+        assert "hashpartitioning" not in stats and "SortMergeJoin" not in stats
+        assert "SortMergeJoin" not in plan_text(credit_jobs.feature_histograms(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
