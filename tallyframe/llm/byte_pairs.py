@@ -25,7 +25,11 @@ from tallyframe.llm.tokens import JoinedSpace, Memo, apart, cut_at_spaces
 
 # How the vocabulary's texts are split before merging; white space as Unicode defines it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KEEP_PAIRS = 1_000_000
+# What one worker remembers of token pairs, and of words; an executor runs several workers.
+KEEP_PAIRS = 300_000
+KEEP_WORDS = 200_000
+# Documents handed back to Spark at once.
+BATCH_ROWS = 500
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -52,8 +56,8 @@ class BytePairs:
         self.coded = [array("I", (i,)).tobytes() for i in range(len(tokens))]
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.agree = Memo(lambda pair: self.compatible(*pair), KEEP_PAIRS)
-        self.pieces = Memo(self._piece)
-        self.chunks = Memo(self._chunk)
+        self.pieces = Memo(self._piece, KEEP_WORDS)
+        self.chunks = Memo(self._chunk, KEEP_WORDS)
 
     def _parts(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for a single byte."""
@@ -139,6 +143,12 @@ class BytePairs:
             return self._pieces(text)
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 @lru_cache(maxsize=1)
 def _byte_pairs(tokens: tuple[bytes, ...]) -> BytePairs:
     return BytePairs(list(tokens))
@@ -154,7 +164,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_ids = _byte_pairs(tokens).encode
-        for batch in batches:
+        for batch in _in_parts(batches):
             coded = [text_ids(text.as_py() or "") for text in batch["text"]]
             sizes = np.array([len(x) // 4 for x in coded], "i8")
             bounds = np.concatenate([[0], np.cumsum(sizes)]).astype("i4")
@@ -174,7 +184,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = tokens.__getitem__
-        for batch in batches:
+        for batch in _in_parts(batches):
             ids = batch["ids"]
             flat, bounds = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
             texts = [b"".join(map(spelled, flat[a:b].tolist())) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
