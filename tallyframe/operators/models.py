@@ -14,9 +14,12 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,14 @@ ESTIMATORS = {
     "gbt_regressor": GBTRegressor,
     "rf_regressor": RandomForestRegressor,
 }
+# What reads back a stored model of each kind.
+MODELS = {
+    "gbt_classifier": GBTClassificationModel,
+    "rf_classifier": RandomForestClassificationModel,
+    "logistic": LogisticRegressionModel,
+    "gbt_regressor": GBTRegressionModel,
+    "rf_regressor": RandomForestRegressionModel,
+}
 CLASSIFIERS = {"gbt_classifier", "rf_classifier", "logistic"}
 
 

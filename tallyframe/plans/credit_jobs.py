@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.encoding import CategoryEncoding, binary_code_usage
 from tallyframe.operators.evaluation import blend, roc_auc
+from tallyframe.operators.history import preview
 from tallyframe.operators.joins import one_to_one_report
-from tallyframe.operators.models import ModelSpec, compare_models, cross_validated_scores, prepare, score, training_means
+from tallyframe.operators.matrix import MatrixFit
+from tallyframe.operators.models import MODELS, ModelSpec, compare_models, cross_validated_scores, prepare, score, training_means
 from tallyframe.operators.ordering import assign_stratified_folds
 from tallyframe.operators.profile import (
     category_counts, compare_distributions, histogram, numeric_columns, shapes, shared_bin_counts, string_columns,
 )
 from tallyframe.plans import credit as C
-from tallyframe.sources.stages import StageStore, input_fingerprint, shared_dir
+from tallyframe.sources.stages import StageStore, fresh_path, input_fingerprint, shared_dir
+from tallyframe.sources.submissions import fill_template, read_numbered_csv
 from tallyframe.functions.columns import drop_outliers, outside_bounds, quote, sentinels_to_null
 from tallyframe.functions.moments import project
 from tallyframe.sources.tables import CREDIT_SCHEMAS, CREDIT_TABLES, HISTORY_TABLES, load_declared, read_table, stack_splits, table_path, tag_declared
@@ -31,6 +34,8 @@ STAGE_VERSION = 1
 Bounds = Mapping[str, tuple[float | None, float | None]]
 OUTLIER_BOUNDS: Bounds = {"AMT_INCOME_TOTAL": (0, 1_000_000), "OWN_CAR_AGE": (0, 60)}
 FOLDS = 6
+MATRIX_KEYS = (C.KEY, "split", "TARGET")
+SUBMISSION_SCHEMA = "SK_ID_CURR bigint, TARGET double"
 MAIN_MODEL = ModelSpec("gbt_depth4", "gbt_classifier", {"maxIter": 10, "maxDepth": 4, "stepSize": 0.2, "seed": 7})
 SECOND_MODEL = ModelSpec("gbt_depth6", "gbt_classifier", {
     "maxIter": 8, "maxDepth": 6, "stepSize": 0.2, "subsamplingRate": 0.8, "featureSubsetStrategy": "sqrt", "seed": 11})
@@ -292,7 +297,7 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_distribution_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _train_test(spark, data_dir)
-    shared = [c for c in numeric_columns(train) if c in numeric_columns(test)]
+    shared = [c for c in numeric_columns(train, exclude=[C.KEY]) if c in numeric_columns(test)]
     return compare_distributions(train, test, shared, bins=20)
 
 
@@ -369,28 +374,58 @@ def encoded_table(df: DataFrame) -> tuple[DataFrame, list[str]]:
     return encoded, features
 
 
+def matrix_stage(spark: SparkSession, data_dir: str, bounds: Bounds | None = None):
+    """The round-1 table of each split as numbers without nulls, what was fitted for it, and its first rows."""
+    up = round1_stage(spark, data_dir, bounds)
+    fp = input_fingerprint(spark, [], {"stage": "matrix", "up": up.run_id, "v": STAGE_VERSION})
+
+    def build():
+        table = read_split_table(spark, up.path)
+        train, test = (table.where(F.col("split") == s) for s in ("train", "test"))
+        fitted = MatrixFit.fit(train, exclude=MATRIX_KEYS)
+        return {
+            "fitted": spark.createDataFrame([(fitted.to_json(),)], "fitted string"),
+            "train": fitted.transform(train, MATRIX_KEYS),
+            "test": fitted.transform(test, MATRIX_KEYS),
+            "preview": lambda path: preview(spark.read.parquet(f"{path}/train"), [F.col(C.KEY)]),
+        }
+
+    return store(spark).write_many("credit_model_matrix", fp, build)
+
+
+def read_fit(spark: SparkSession, path: str) -> MatrixFit:
+    return MatrixFit.from_json(spark.read.parquet(f"{path}/fitted").first()["fitted"])
+
+
+def credit_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric matrix that the default models learn from, for both splits."""
+    path = matrix_stage(spark, data_dir).path
+    return spark.read.parquet(f"{path}/train").unionByName(spark.read.parquet(f"{path}/test"))
+
+
 def model_stage(spark: SparkSession, data_dir: str, spec: ModelSpec, bounds: Bounds | None = None):
     """Held-out scores of six stratified folds, in-sample scores and test predictions of one model
-    trained on the round-1 feature table."""
-    up = round1_stage(spark, data_dir, bounds)
+    trained on the numeric matrix. The model and the matrix's encodings and fills are stored with them."""
+    up = matrix_stage(spark, data_dir, bounds)
     fp = input_fingerprint(spark, [], {"stage": "model", "up": up.run_id, "spec": [spec.name, spec.kind, dict(spec.params)],
                                         "v": STAGE_VERSION})
     cached = []
 
     def build():
-        encoded, features = encoded_table(read_split_table(spark, up.path))
-        train = encoded.where(F.col("split") == "train")
+        fitted = read_fit(spark, up.path)
+        train = spark.read.parquet(f"{up.path}/train")
         folds = assign_stratified_folds(train.select(C.KEY, "TARGET"), "TARGET", C.KEY, FOLDS).select(C.KEY, "fold")
         train = train.join(folds, C.KEY)
-        means = training_means(train, features)
-        prepared = prepare(train, features, "TARGET", means, keep=[C.KEY, "fold"]).cache()
+        prepared = prepare(train, fitted.features(), "TARGET", fitted.no_nulls(), keep=[C.KEY, "fold"]).cache()
         cached.append(prepared)
         held, _, (model,) = cross_validated_scores(prepared, "fold", spec, range(FOLDS), extra_fits=[prepared])
-        test = prepare(encoded.where(F.col("split") == "test"), features, None, means, keep=[C.KEY])
+        test = prepare(spark.read.parquet(f"{up.path}/test"), fitted.features(), None, fitted.no_nulls(), keep=[C.KEY])
         heldout = held.select(C.KEY, "fold", F.col("_label").cast("int").alias("TARGET"), F.col("_score").alias("score"))
         insample = score(model, prepared, spec).select(C.KEY, F.col("_label").cast("int").alias("TARGET"),
                                                        F.col("_score").alias("score"))
         return {
+            "fitted": spark.read.parquet(f"{up.path}/fitted"),
+            "model": lambda path: model.write().save(f"{path}/model"),
             "heldout": heldout,
             "insample": insample,
             "predictions": score(model, test, spec).select(C.KEY, F.col("_score").cast("double").alias("TARGET")),
@@ -445,6 +480,22 @@ def credit_train_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{res.path}/predictions").select(C.KEY, "TARGET")
 
 
+def score_applicants(
+    spark: SparkSession, stored: str, applicants: DataFrame, template: str, spec: ModelSpec = MAIN_MODEL
+) -> DataFrame:
+    """Fill a submission template with default probabilities, without fitting anything.
+
+    `stored` is the folder of a model stage, `applicants` their round-1 features, and `template` a CSV
+    with SK_ID_CURR and TARGET. Returns the written CSV's rows with `row_no`.
+    """
+    fitted = read_fit(spark, stored)
+    matrix = prepare(fitted.transform(applicants, [C.KEY]), fitted.features(), None, fitted.no_nulls(), keep=[C.KEY])
+    scores = score(MODELS[spec.kind].load(f"{stored}/model"), matrix, spec).withColumnRenamed("_score", "TARGET")
+    rows = read_numbered_csv(spark, template, SUBMISSION_SCHEMA)
+    path = fill_template(rows, scores, C.KEY, "TARGET", fresh_path(spark, "credit_submission"))
+    return read_numbered_csv(spark, path, SUBMISSION_SCHEMA).select(C.KEY, "row_no", "TARGET")
+
+
 def credit_baseline_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of several classifiers on the encoded application table by six-fold AUC."""
     tables, _ = typed_tables(spark, data_dir)

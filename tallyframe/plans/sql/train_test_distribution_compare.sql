@@ -1,12 +1,12 @@
 -- Train and test shares per shared equal-width bin (20 bins over both splits) of each numeric column.
 WITH cells AS (
     SELECT 'train' AS split, "column", value FROM (
-        SELECT * EXCLUDE (TARGET, NAME_CONTRACT_TYPE, CODE_GENDER, FLAG_OWN_CAR, NAME_EDUCATION_TYPE,
+        SELECT * EXCLUDE (SK_ID_CURR, TARGET, NAME_CONTRACT_TYPE, CODE_GENDER, FLAG_OWN_CAR, NAME_EDUCATION_TYPE,
                           OCCUPATION_TYPE, ORGANIZATION_TYPE) FROM application_train
     ) UNPIVOT (value FOR "column" IN (COLUMNS(*)))
     UNION ALL
     SELECT 'test' AS split, "column", value FROM (
-        SELECT * EXCLUDE (NAME_CONTRACT_TYPE, CODE_GENDER, FLAG_OWN_CAR, NAME_EDUCATION_TYPE,
+        SELECT * EXCLUDE (SK_ID_CURR, NAME_CONTRACT_TYPE, CODE_GENDER, FLAG_OWN_CAR, NAME_EDUCATION_TYPE,
                           OCCUPATION_TYPE, ORGANIZATION_TYPE) FROM application_test
     ) UNPIVOT (value FOR "column" IN (COLUMNS(*)))
 ), r AS (

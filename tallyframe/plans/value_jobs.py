@@ -38,6 +38,7 @@ DEFAULT_GRID = (
     {"maxIter": 10, "stepSize": 0.1, "maxDepth": 3, "minInstancesPerNode": 5, "minInfoGain": 0.0, "subsamplingRate": 1.0},
     {"maxIter": 10, "stepSize": 0.1, "maxDepth": 5, "minInstancesPerNode": 5, "minInfoGain": 0.0, "subsamplingRate": 0.8},
     {"maxIter": 10, "stepSize": 0.05, "maxDepth": 4, "minInstancesPerNode": 10, "minInfoGain": 0.01, "subsamplingRate": 0.8},
+    {"maxIter": 20, "stepSize": 0.05, "maxDepth": 3, "minInstancesPerNode": 10, "minInfoGain": 0.0, "subsamplingRate": 0.8},
 )
 
 
@@ -227,28 +228,42 @@ def chosen_settings(grid, shown: Mapping[str, str]) -> dict[str, object]:
     return next(dict(params) for params in grid if {k: str(v) for k, v in params.items()} == dict(shown))
 
 
-def value_grid_search(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) -> DataFrame:
-    """Per-combination train and held-out scores; the best combination is refit on all training rows
-    and its test predictions written."""
-    table, train, features = _model_input(spark, data_dir)
-    prepared, means = _prepared(train, features, keep=["fold"])
-    try:
-        result = grid_search(prepared, "fold", REGRESSOR, grid, range(V.FOLDS))
-        result = spark.createDataFrame(result.collect(), result.schema)
-        best = [r["params"] for r in result.where("best").collect()][0]
-        spec = ModelSpec("gbt_regressor_best", "gbt_regressor", {**dict(REGRESSOR.params), **chosen_settings(grid, best)})
-        fp = input_fingerprint(spark, [], {"stage": "value_grid_refit", "up": features_stage(spark, data_dir).run_id,
-                                            "params": dict(spec.params)})
-
-        def refit():
-            model = fit(prepared, spec)
+def grid_stage(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID):
+    """Scores of every combination, and test predictions of the best one fitted on all training rows."""
+    up = features_stage(spark, data_dir)
+    fp = input_fingerprint(spark, [], {"stage": "value_grid", "up": up.run_id, "grid": [dict(g) for g in grid]})
+    cached = []
+
+    def build():
+        table, train, features = _model_input(spark, data_dir)
+        prepared, means = _prepared(train, features, keep=["fold"])
+        cached.append(prepared)
+        scores = grid_search(prepared, "fold", REGRESSOR, grid, range(V.FOLDS))
+
+        def best_predictions(path: str) -> DataFrame:
+            spec = best_spec(spark, path, grid)
             test = prepare(table.where(F.col("split") == "test"), features, None, means, keep=[V.ID])
-            return score(model, test, spec).select(V.ID, F.expm1("_score").alias(V.TARGET))
+            return score(fit(prepared, spec), test, spec).select(V.ID, F.expm1("_score").alias(V.TARGET))
 
-        store(spark).run("value_grid_refit", fp, refit)
+        return {"scores": scores, "predictions": best_predictions}
+
+    try:
+        return store(spark).write_many("value_grid_search", fp, build)
     finally:
-        prepared.unpersist()
-    return result
+        for df in cached:
+            df.unpersist()
+
+
+def best_spec(spark: SparkSession, path: str, grid=DEFAULT_GRID) -> ModelSpec:
+    """The regressor with the best settings that a grid search has found."""
+    shown = spark.read.parquet(f"{path}/scores").where("best").first()["params"]
+    return ModelSpec("gbt_regressor_best", "gbt_regressor", {**dict(REGRESSOR.params), **chosen_settings(grid, shown)})
+
+
+def value_grid_search(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) -> DataFrame:
+    """Per-combination train and held-out scores; the best combination is refit on all training rows
+    and its test predictions written."""
+    return spark.read.parquet(f"{grid_stage(spark, data_dir, grid).path}/scores")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -333,24 +348,53 @@ def leak_override_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def value_leak_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovered targets override model predictions on test; report, scores, per-lag columns and the
-    final submission are written as stage outputs."""
-    both = stacked(spark, data_dir)
-    m = matches(spark, data_dir)
-    fp = input_fingerprint(spark, [], {"stage": "leak", "up": [matches_stage(spark, data_dir).run_id,
-                                                               regressor_stage(spark, data_dir).run_id]})
-    preds = value_train_predict(spark, data_dir)
-    test_rows = both.where(F.col("split") == "test")
-    test_comp = V.with_ids(test_rows, V.compiled(test_rows, m, V.TEST_CUTOFF)).withColumnRenamed(V.ID, "_id")
+def leak_stage(spark: SparkSession, data_dir: str, spec: ModelSpec = REGRESSOR):
+    """Match report, cutoff scores, per-lag columns and the submission, as a table and as CSV."""
+    model = regressor_stage(spark, data_dir, spec)
+    found = matches_stage(spark, data_dir)
+    fp = input_fingerprint(spark, [], {"stage": "leak", "up": [found.run_id, model.run_id]})
 
     def build():
+        both = stacked(spark, data_dir)
+        test_rows = both.where(F.col("split") == "test")
+        compiled = V.compiled(test_rows, spark.read.parquet(found.path), V.TEST_CUTOFF)
+        recovered = V.with_ids(test_rows, compiled).withColumnRenamed(V.ID, "id")
+        predictions = spark.read.parquet(f"{model.path}/predictions").select(V.ID, V.TARGET)
         return {
             "train_match_report": lag_match_report(spark, data_dir),
             "train_cutoff_scores": lag_cutoff_scores(spark, data_dir),
             "test_per_lag": recompile_at_cutoff(spark, data_dir).where(F.col("split") == "test"),
-            "submission": override_predictions(preds, test_comp.withColumnRenamed("_id", "id"), V.ID, V.TARGET),
+            "submission": override_predictions(predictions, recovered, V.ID, V.TARGET),
+            "submission_csv": lambda path: spark.read.parquet(f"{path}/submission").select(V.ID, V.TARGET).write.csv(
+                f"{path}/submission_csv", header=True
+            ),
         }
 
-    res = store(spark).write_many("value_leak_recovery", fp, build)
-    return spark.read.parquet(f"{res.path}/submission").select(V.ID, V.TARGET, "recovered")
+    return store(spark).write_many("value_leak_recovery", fp, build)
+
+
+def value_leak_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovered targets override model predictions on test; report, scores, per-lag columns and the
+    final submission are written as stage outputs."""
+    return spark.read.parquet(f"{leak_stage(spark, data_dir).path}/submission").select(V.ID, V.TARGET, "recovered")
+
+
+def value_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain from raw tables to the submission, with the best settings of the grid search.
+
+    `reused` says whether a stage came from an earlier run.
+    """
+    tables = stacked_stage(spark, data_dir)
+    features = features_stage(spark, data_dir)
+    search = grid_stage(spark, data_dir)
+    best = best_spec(spark, search.path)
+    model = regressor_stage(spark, data_dir, best)
+    leak = leak_stage(spark, data_dir, best)
+    rows = [
+        ("value_tables_load", tables.rows, tables.reused),
+        ("value_features_table", features.rows, features.reused),
+        ("value_grid_search", spark.read.parquet(f"{search.path}/scores").count(), search.reused),
+        ("value_train_predict", spark.read.parquet(f"{model.path}/predictions").count(), model.reused),
+        ("value_leak_recovery", spark.read.parquet(f"{leak.path}/submission").count(), leak.reused),
+    ]
+    return spark.createDataFrame(rows, "stage string, rows_written bigint, reused boolean")

@@ -137,11 +137,12 @@ class StageStore:
         return StageResult(stage, path, run_id, rows, False)
 
     def write_many(
-        self, stage: str, fingerprint: str, build: Callable[[], dict[str, DataFrame | Callable[[str], DataFrame]]]
+        self, stage: str, fingerprint: str, build: Callable[[], dict[str, DataFrame | Callable[[str], DataFrame | None]]]
     ) -> StageResult:
         """Like `run` for a stage with several named outputs (`{path}/{name}`); rows are summed.
 
-        An output may be a function of `path`, which can read those written before it.
+        An output may be a function of `path`, which can read those written before it. One that writes
+        its output itself, such as a model or a CSV file, returns None.
         """
         done = self.find(stage, fingerprint)
         if done is not None:
@@ -151,6 +152,8 @@ class StageStore:
         rows = 0
         for name, made in build().items():
             df = made if isinstance(made, DataFrame) else made(path)
+            if df is None:
+                continue
             df.write.mode("errorifexists").parquet(f"{path}/{name}")
             rows += self.spark.read.parquet(f"{path}/{name}").count()
         fs, marker = _fs(self.spark, f"{self._markers(stage)}/{fingerprint}__{run_id}__{rows}")
@@ -167,14 +170,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
     return path
 
 
-def write_predictions(template: DataFrame, predictions: DataFrame, id_col: str, label: str, path: str) -> str:
-    """Fill a submission template's label column by joining predictions on the id (never by row
-    position) and write it as CSV with a header into a new folder."""
-    filled = template.drop(label).join(predictions.select(id_col, label), id_col, "left")
-    filled.select(*template.columns).write.mode("errorifexists").option("header", True).csv(path)
-    return path
-
-
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:16]}"

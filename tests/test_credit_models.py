@@ -20,3 +20,19 @@ def test_features_without_outliers(spark, data_root):
     assert 0 < train.count() == kept.count()
     assert train.agg(F.max("AMT_INCOME_TOTAL")).first()[0] <= 150_000
     assert made.where("split = 'test'").agg(F.max("AMT_INCOME_TOTAL")).first()[0] > 150_000
+
+
+def test_stored_model_fills_a_template(spark, data_root, tmp_path):
+    folder, template = f"{data_root}/sf0.01", str(tmp_path / "template")
+    stored = credit_jobs.model_stage(spark, folder, credit_jobs.MAIN_MODEL).path
+    applicants = credit_jobs.credit_features_round1(spark, folder).where("split = 'test'")
+    applicants.select("SK_ID_CURR", F.lit(0.5).alias("TARGET")).orderBy(F.desc("SK_ID_CURR")).write.csv(template, header=True)
+    first, again = (
+        credit_jobs.score_applicants(spark, stored, rows, template).orderBy("row_no").collect()
+        for rows in (applicants, applicants.orderBy("SK_ID_CURR"))
+    )
+    assert first == again
+    ids = [r["SK_ID_CURR"] for r in first]
+    assert ids == sorted(ids, reverse=True)
+    predicted = {r["SK_ID_CURR"]: r["TARGET"] for r in credit_jobs.credit_train_predict(spark, folder).collect()}
+    assert {r["SK_ID_CURR"]: r["TARGET"] for r in first} == predicted
