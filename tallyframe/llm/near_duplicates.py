@@ -6,6 +6,9 @@ register keeps the first to arrive. Two documents agree in a register with the p
 similarity of their weighted sets. Documents that agree in all registers of a band are compared
 exactly: they are linked if at least 0.8 of their distinct runs are common to both.
 
+That rule ignores how often a run occurs, so every document also has a signature in which all runs
+weigh the same. Without it, copies that differ in a line repeated many times would rarely meet.
+
 Equal texts are one document from the start. A band's bucket links its members to one leader, not to
 each other. Members that are not close enough to it are then compared with the other groups of their
 bucket, as far as their distances to the leader allow a link: large groups of copies stay linear, and
@@ -29,7 +32,7 @@ from tallyframe.llm.vector_duplicates import smallest_reachable
 
 WORDS = 5
 LEAST = 0.8
-# A pair at the threshold shares no band once in 20,000 times.
+# A pair at the threshold shares no band of equally weighted runs once in 20,000 times.
 BANDS, BAND_ROWS = 26, 5
 # Buckets with more members are compared as tiles of blocks instead of as pairs.
 PAIRED_MEMBERS = 64
@@ -103,6 +106,26 @@ def band_hashes(member: np.ndarray) -> np.ndarray:
     return value.astype("i8")
 
 
+def text_bands(runs: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different band hashes of n texts, text by text, and how many each text has.
+
+    They come from two signatures: runs weigh the same in one, and by their number in the other. Both
+    are equal for texts that repeat no run.
+    """
+    order = np.lexsort((runs, owner))
+    runs, owner = runs[order], owner[order]
+    again = np.zeros(len(runs), bool)
+    again[1:] = (runs[1:] == runs[:-1]) & (owner[1:] == owner[:-1])
+    has, repeats = np.unique(owner), np.unique(owner[again])
+    level = band_hashes(signatures(runs[~again], owner[~again], n))
+    some = np.isin(owner, repeats)
+    weighted = band_hashes(signatures(runs[some], np.searchsorted(repeats, owner[some]), len(repeats)))
+    new = weighted != level[repeats]
+    hashes = np.concatenate([level[has].ravel(), weighted[new]])
+    of = np.concatenate([np.repeat(has, BANDS), np.repeat(repeats, new.sum(1))])
+    return hashes[np.argsort(of, kind="stable")], np.bincount(of, minlength=n)
+
+
 def _word_hashes() -> Memo:
     return Memo(lambda word: xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")))
 
@@ -120,10 +143,10 @@ def document_bands(docs: DataFrame) -> DataFrame:
                 while to < len(texts) and size < CHUNK_WORDS:
                     size, to = size + len(texts[to]) // 6, to + 1
                 runs, owner = word_runs(texts[at:to], hashes)
-                has = np.zeros(to - at, bool)
-                has[owner] = True
-                bands = band_hashes(signatures(runs, owner, to - at))[has]
-                listed = pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1, dtype="i4") * BANDS), pa.array(bands.ravel()))
+                bands, counts = text_bands(runs, owner, to - at)
+                has = counts > 0
+                ends = np.concatenate([[0], np.cumsum(counts[has])]).astype("i4")
+                listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(bands))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[at:to][has]), listed], ["doc_id", "bands"])
                 at = to
 
@@ -162,11 +185,11 @@ def near_duplicate_groups(docs: DataFrame, least: float = LEAST) -> DataFrame:
     copies = written(keyed.join(firsts, "digest").groupBy("doc_id").agg(F.min("copy_of").alias("copy_of")), "copies")
     distinct = rows.join(copies.where("doc_id = copy_of").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     banded = written(document_bands(distinct), "bands")
-    buckets = banded.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
+    buckets = banded.select("doc_id", F.explode("bands").alias("bucket"))
     # Buckets of one document are of no use: only the others are kept.
-    shared = buckets.groupBy("band", "bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     shared = shared.where("leader < last").drop("last")
-    members = written(buckets.join(shared, ["band", "bucket"]), "buckets")
+    members = written(buckets.join(shared, "bucket"), "buckets")
     groups = linked_groups(members, banded, rows, least)
     found = copies.join(groups.withColumnRenamed("node", "copy_of"), "copy_of", "left")
     return found.select(
@@ -180,7 +203,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = LEAST) -> DataFrame:
 def linked_groups(members: DataFrame, banded: DataFrame, rows: DataFrame, least: float) -> DataFrame:
     """node and component of all documents with a link to another document of their buckets.
 
-    `members` has band, bucket, doc_id and the bucket's leader; `banded` has each document's bands. Every member is compared with the leader.
+    `members` has bucket, doc_id and the bucket's leader; `banded` has each document's bands. Every member is compared with the leader.
     Where that leaves several groups in a bucket, members of different groups are compared as well,
     unless their distances to the leader rule a link out: the distance is a metric, so two documents are
     at least as far apart as these distances differ.
@@ -190,23 +213,21 @@ def linked_groups(members: DataFrame, banded: DataFrame, rows: DataFrame, least:
     led = written(distances(pairs, rows), "near-distances")
     links = led.where(F.col("distance") <= reach).select("a", "b")
     groups = written(connected_components(links), "near-groups")
-    bucket = ["band", "bucket"]
     placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.select(*bucket, "doc_id", "leader", F.coalesce("component", "doc_id").alias("part"))
-    split = placed.groupBy(*bucket).agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("n"))
+    placed = placed.select("bucket", "doc_id", "leader", F.coalesce("component", "doc_id").alias("part"))
+    split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("n"))
     split = split.where("low < high")
     to_leader = led.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), "distance")
-    split = placed.join(split.select(*bucket, "n"), bucket).join(to_leader, ["doc_id", "leader"], "left").drop("leader")
+    split = placed.join(split.select("bucket", "n"), "bucket").join(to_leader, ["doc_id", "leader"], "left").drop("leader")
     split = split.join(banded, "doc_id")
     # Rings around the leader, as wide as a link reaches: only the same ring and the next can link.
     split = split.withColumn("distance", F.coalesce("distance", F.lit(0.0)))
     split = written(split.withColumn("ring", F.floor(F.col("distance") / reach).cast("int")), "split-buckets")
     large, split = split.where(f"n > {PAIRED_MEMBERS}"), split.where(f"n <= {PAIRED_MEMBERS}")
-    other = split.select(*bucket, *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "part", "distance", "bands")), F.explode(F.array(F.col("ring") - 1, "ring", F.col("ring") + 1)).alias("ring"))
-    # A pair that shares several buckets is made in the first of them only.
-    met = "exists(zip_with(slice(bands, 1, band), slice(bands_b, 1, band), (x, y) -> x = y), x -> x)"
-    near = f"part < part_b AND abs(distance - distance_b) <= {reach!r} AND NOT {met}"
-    pairs = split.join(other, [*bucket, "ring"]).where(near)
+    other = split.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "part", "distance", "bands")), F.explode(F.array(F.col("ring") - 1, "ring", F.col("ring") + 1)).alias("ring"))
+    # A pair that shares several buckets is made in the smallest of them only.
+    near = f"part < part_b AND abs(distance - distance_b) <= {reach!r} AND bucket = array_min(array_intersect(bands, bands_b))"
+    pairs = split.join(other, ["bucket", "ring"]).where(near)
     pairs = pairs.select(F.greatest("doc_id", "doc_id_b").alias("a"), F.least("doc_id", "doc_id_b").alias("b")).distinct()
     more = written(distances(pairs, rows).where(F.col("distance") <= reach).select("a", "b"), "near-links")
     if not large.isEmpty():
@@ -217,7 +238,7 @@ def linked_groups(members: DataFrame, banded: DataFrame, rows: DataFrame, least:
 def links_in_tiles(members: DataFrame, rows: DataFrame, least: float) -> DataFrame:
     """Links (a, b) that join all documents of each large bucket that are `least` alike.
 
-    `members` has band, bucket, the bucket's size n, doc_id and part, the group so far. Every two blocks
+    `members` has bucket, the bucket's size n, doc_id and part, the group so far. Every two blocks
     of a bucket are one task's tile. A tile counts the common runs of all its pairs as a matrix product
     and gives each document at most one link, to the first one that it reaches.
     """
@@ -255,9 +276,9 @@ def links_in_tiles(members: DataFrame, rows: DataFrame, least: float) -> DataFra
     texts = rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     hashed = written(texts.mapInArrow(hash_runs, "doc_id long, runs binary"), "runs")
     blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
-    dealt = members.select("band", "bucket", "doc_id", "part", blocks.alias("blocks"))
+    dealt = members.select("bucket", "doc_id", "part", blocks.alias("blocks"))
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiles = tiles.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    tiles = tiles.select("band", "bucket", "low", "high", "block", "doc_id", "part").join(hashed, "doc_id")
-    return tiles.groupBy("band", "bucket", "low", "high").applyInArrow(compare, "a long, b long")
+    tiles = tiles.select("bucket", "low", "high", "block", "doc_id", "part").join(hashed, "doc_id")
+    return tiles.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")

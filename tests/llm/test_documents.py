@@ -126,6 +126,20 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch, pai
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_copies_that_differ_in_a_repeated_line_are_linked(spark):
+    # Made-up texts: each pair has 80 of 100 distinct runs in common and differs in a line repeated 20 times.
+    draw, docs = random.Random(8), []
+    for pair in range(20):
+        body = [f"w{draw.getrandbits(40)}" for _ in range(84)]
+        for copy in range(2):
+            line = [f"name{pair}x{copy}x{k}" for k in range(6)]
+            docs.append((2 * pair + copy, " ".join([*body, *line * 20])))
+    first, second = runs(docs[0][1]), runs(docs[1][1])
+    assert len(first & second) >= 0.8 * len(first | second)
+    rows = near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i, _ in docs}
+
+
 def test_registers_agree_as_often_as_the_weighted_sets_are_alike():
     runs_a = np.arange(1, 301, dtype="u8")
     runs_b = np.arange(101, 401, dtype="u8")
