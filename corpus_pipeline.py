@@ -30,12 +30,14 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest number.
+    """One row of each group of near duplicates: one with the smallest number.
 
     Documents without a number belong to no group and stay.
     """
-    others = near_duplicates.near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    key = ["doc_id", "digest"]
+    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select(*key)
+    rows = docs.select("doc_id", near_duplicates.text_digest().alias("digest"), F.struct("*").alias("row"))
+    return rows.join(kept, key, "left_semi").dropDuplicates(key).select("row.*").unionByName(docs.where("doc_id IS NULL"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents with their copies and near copies."""
-    return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents")).drop("digest")
 
 
 def vector_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.components import connected_components
@@ -130,13 +130,13 @@ def _word_hashes() -> Memo:
     return Memo(lambda word: xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")))
 
 
-def document_bands(docs: DataFrame) -> DataFrame:
-    """doc_id and band hashes of every document that has words."""
+def document_bands(texts: DataFrame) -> DataFrame:
+    """node and band hashes of every text that has words."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _word_hashes()
         for batch in batches:
-            ids, texts = batch["doc_id"].to_numpy(), [text.as_py() for text in batch["text"]]
+            ids, texts = batch["node"].to_numpy(), [text.as_py() for text in batch["text"]]
             at = 0
             while at < len(texts):
                 size, to = 0, at
@@ -147,15 +147,15 @@ def document_bands(docs: DataFrame) -> DataFrame:
                 has = counts > 0
                 ends = np.concatenate([[0], np.cumsum(counts[has])]).astype("i4")
                 listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(bands))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[at:to][has]), listed], ["doc_id", "bands"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[at:to][has]), listed], ["node", "bands"])
                 at = to
 
-    return docs.select("doc_id", "text").mapInArrow(hash_texts, "doc_id long, bands array<long>")
+    return texts.select("node", "text").mapInArrow(hash_texts, "node long, bands array<long>")
 
 
-def distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) with `distance`, the share of their distinct runs that is not common to both."""
-    texts_a, texts_b = (docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
+    texts_a, texts_b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _word_hashes()
@@ -172,85 +172,101 @@ def distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.mapInArrow(compare, "a long, b long, distance double")
 
 
+def text_digest() -> Column:
+    """What tells the texts of `text` apart. Null and empty texts are equal."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = LEAST) -> DataFrame:
-    """doc_id, copy_of, component_id and kept of every document.
+    """doc_id, digest of the text, copy_of, component_id and kept of every document.
 
     `copy_of` is the smallest doc_id with the same text; `component_id` is the smallest doc_id reachable
-    over links between near duplicates, and `kept` marks that document. Null and empty texts are equal.
-    Rows without doc_id are left out; repeated doc_ids are listed once.
+    over links between near duplicates, and `kept` marks one document of each group, which has that
+    doc_id. Null and empty texts are equal. Rows without doc_id are left out.
+
+    A document is a doc_id with a text: equal rows are listed once, and a doc_id with several texts once
+    for each. Groups of such texts can have the same component_id, but each has its own kept document.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
-    keyed = rows.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
-    firsts = keyed.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
-    copies = written(keyed.join(firsts, "digest").groupBy("doc_id").agg(F.min("copy_of").alias("copy_of")), "copies")
-    distinct = rows.join(copies.where("doc_id = copy_of").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    banded = written(document_bands(distinct), "bands")
-    buckets = banded.select("doc_id", F.explode("bands").alias("bucket"))
-    # Buckets of one document are of no use: only the others are kept.
-    shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    rows = rows.withColumn("digest", text_digest())
+    listed = written(rows.select("doc_id", "digest").distinct(), "digests")
+    copies = listed.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
+    # Texts are numbered, as a doc_id can have several.
+    copies = written(copies.withColumn("node", F.monotonically_increasing_id()), "copies")
+    firsts = copies.withColumnRenamed("copy_of", "doc_id")
+    texts = rows.join(firsts, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
+    texts = written(texts.select("node", "text"), "texts")
+    banded = written(document_bands(texts), "bands")
+    buckets = banded.select("node", F.explode("bands").alias("bucket"))
+    # Buckets of one text are of no use: only the others are kept.
+    shared = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     shared = shared.where("leader < last").drop("last")
     members = written(buckets.join(shared, "bucket"), "buckets")
-    groups = linked_groups(members, banded, rows, least)
-    found = copies.join(groups.withColumnRenamed("node", "copy_of"), "copy_of", "left")
-    return found.select(
+    groups = linked_groups(members, banded, texts, least)
+    grouped = copies.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = written(grouped.drop("node"), "grouped")
+    first = grouped.groupBy("component").agg(F.min(F.struct("copy_of", "digest")).alias("first"))
+    found = grouped.join(first, "component").select("digest", "copy_of", "first")
+    return listed.join(found, "digest").select(
         "doc_id",
+        "digest",
         "copy_of",
-        F.coalesce("component", "copy_of").alias("component_id"),
-        (F.col("doc_id") == F.coalesce("component", "copy_of")).alias("kept"),
+        F.col("first.copy_of").alias("component_id"),
+        F.expr("doc_id = first.copy_of AND digest = first.digest").alias("kept"),
     )
 
 
-def linked_groups(members: DataFrame, banded: DataFrame, rows: DataFrame, least: float) -> DataFrame:
-    """node and component of all documents with a link to another document of their buckets.
+def linked_groups(members: DataFrame, banded: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """node and component of all texts with a link to another text of their buckets.
 
-    `members` has bucket, doc_id and the bucket's leader; `banded` has each document's bands. Every member is compared with the leader.
+    `members` has bucket, node and the bucket's leader; `banded` has each text's bands. Every member is compared with the leader.
     Where that leaves several groups in a bucket, members of different groups are compared as well,
-    unless their distances to the leader rule a link out: the distance is a metric, so two documents are
+    unless their distances to the leader rule a link out: the distance is a metric, so two texts are
     at least as far apart as these distances differ.
     """
     reach = 1 - least + 1e-9
-    pairs = members.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    led = written(distances(pairs, rows), "near-distances")
+    pairs = members.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    led = written(distances(pairs, texts), "near-distances")
     links = led.where(F.col("distance") <= reach).select("a", "b")
     groups = written(connected_components(links), "near-groups")
-    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.select("bucket", "doc_id", "leader", F.coalesce("component", "doc_id").alias("part"))
+    placed = members.join(groups, "node", "left")
+    placed = placed.select("bucket", "node", "leader", F.coalesce("component", "node").alias("part"))
     split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("n"))
     split = split.where("low < high")
-    to_leader = led.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), "distance")
-    split = placed.join(split.select("bucket", "n"), "bucket").join(to_leader, ["doc_id", "leader"], "left").drop("leader")
-    split = split.join(banded, "doc_id")
+    to_leader = led.select(F.col("a").alias("node"), F.col("b").alias("leader"), "distance")
+    split = placed.join(split.select("bucket", "n"), "bucket").join(to_leader, ["node", "leader"], "left").drop("leader")
+    split = split.join(banded, "node")
     # Rings around the leader, as wide as a link reaches: only the same ring and the next can link.
     split = split.withColumn("distance", F.coalesce("distance", F.lit(0.0)))
     split = written(split.withColumn("ring", F.floor(F.col("distance") / reach).cast("int")), "split-buckets")
     large, split = split.where(f"n > {PAIRED_MEMBERS}"), split.where(f"n <= {PAIRED_MEMBERS}")
-    other = split.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "part", "distance", "bands")), F.explode(F.array(F.col("ring") - 1, "ring", F.col("ring") + 1)).alias("ring"))
+    other = split.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "part", "distance", "bands")), F.explode(F.array(F.col("ring") - 1, "ring", F.col("ring") + 1)).alias("ring"))
     # A pair that shares several buckets is made in the smallest of them only.
     near = f"part < part_b AND abs(distance - distance_b) <= {reach!r} AND bucket = array_min(array_intersect(bands, bands_b))"
     pairs = split.join(other, ["bucket", "ring"]).where(near)
-    pairs = pairs.select(F.greatest("doc_id", "doc_id_b").alias("a"), F.least("doc_id", "doc_id_b").alias("b")).distinct()
-    more = written(distances(pairs, rows).where(F.col("distance") <= reach).select("a", "b"), "near-links")
+    pairs = pairs.select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct()
+    more = written(distances(pairs, texts).where(F.col("distance") <= reach).select("a", "b"), "near-links")
     if not large.isEmpty():
-        more = more.unionByName(written(links_in_tiles(large, rows, least), "tile-links"))
+        more = more.unionByName(written(links_in_tiles(large, texts, least), "tile-links"))
     return groups if more.isEmpty() else connected_components(links.unionByName(more))
 
 
-def links_in_tiles(members: DataFrame, rows: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) that join all documents of each large bucket that are `least` alike.
+def links_in_tiles(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all texts of each large bucket that are `least` alike.
 
-    `members` has bucket, the bucket's size n, doc_id and part, the group so far. Every two blocks
+    `members` has bucket, the bucket's size n, node and part, the group so far. Every two blocks
     of a bucket are one task's tile. A tile counts the common runs of all its pairs as a matrix product
-    and gives each document at most one link, to the first one that it reaches.
+    and gives each text at most one link, to the first one that it reaches.
     """
 
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _word_hashes()
         for batch in batches:
             found = [np.unique(word_runs([text.as_py()], hashes)[0]).tobytes() for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], ["doc_id", "runs"])
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.binary())], ["node", "runs"])
 
     def compare(tile: pa.Table) -> pa.Table:
-        ids, part, block = (tile[c].to_numpy() for c in ("doc_id", "part", "block"))
+        ids, part, block = (tile[c].to_numpy() for c in ("node", "part", "block"))
         runs = [np.frombuffer(x, "u8") for x in tile["runs"].to_pylist()]
         size = np.array([len(x) for x in runs], "f4")
         _, column, times = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
@@ -273,12 +289,12 @@ def links_in_tiles(members: DataFrame, rows: DataFrame, least: float) -> DataFra
         moved = root != np.arange(len(ids))
         return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
-    texts = rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    hashed = written(texts.mapInArrow(hash_runs, "doc_id long, runs binary"), "runs")
+    needed = texts.join(members.select("node").distinct(), "node", "left_semi")
+    hashed = written(needed.mapInArrow(hash_runs, "node long, runs binary"), "runs")
     blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
-    dealt = members.select("bucket", "doc_id", "part", blocks.alias("blocks"))
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    dealt = members.select("bucket", "node", "part", blocks.alias("blocks"))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiles = tiles.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    tiles = tiles.select("bucket", "low", "high", "block", "doc_id", "part").join(hashed, "doc_id")
+    tiles = tiles.select("bucket", "low", "high", "block", "node", "part").join(hashed, "node")
     return tiles.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tallyframe.llm import extraction, near_duplicates, quality, secret_scan, toxicity
 
 WORDS = [a + b for a in "ba ke lo mi nu ra se ti vo za".split() for b in "dan fer gol hin jur kem".split()]
@@ -140,6 +141,16 @@ def test_copies_that_differ_in_a_repeated_line_are_linked(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i, _ in docs}
 
 
+def test_every_text_outlives_repeated_numbers(spark):
+    rows = [(3, "B"), (5, "B"), (5, "A"), (7, "C"), (7, "C"), (8, "D"), (8, "E"), (None, "A"), (9, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs).drop("digest").collect()
+    alone = [(i, i, i, True) for i in (5, 7, 8, 8, 9)]
+    assert sorted(map(tuple, found)) == [(3, 3, 3, True), (5, 3, 3, False), *alone]
+    left = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in left) == [(0, "A"), (3, "B"), (5, "A"), (7, "C"), (8, "D"), (8, "E"), (9, "")]
+
+
 def test_registers_agree_as_often_as_the_weighted_sets_are_alike():
     runs_a = np.arange(1, 301, dtype="u8")
     runs_b = np.arange(101, 401, dtype="u8")
