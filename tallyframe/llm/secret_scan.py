@@ -100,7 +100,8 @@ def random_strings(strings: list[str], rate: float = FALSE_DISCOVERIES) -> list[
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, kind's number in `KINDS`, end) of every secret, in order; ends are exclusive.
 
-    Within one kind, spans don't overlap. Random strings inside or across known forms are left out.
+    Within one kind, spans don't overlap. What is left of an unbroken string around known forms is
+    tested for randomness like any other string.
     """
     spans = []
     lowered = text.lower()
@@ -109,8 +110,11 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 18]
     spans += [(m.start(), 2, m.end()) for m in HEXADECIMAL.finditer(text)]
-    known = sorted((start, end) for start, _, end in spans)
-    rest = [m for m in UNBROKEN.finditer(text) if not any(a < m.end() and m.start() < b for a, b in known)]
+    parts, at = [], 0
+    for start, _, end in sorted(spans):
+        parts += [text[at:start], " " * (end - max(at, start))]
+        at = max(at, end)
+    rest = list(UNBROKEN.finditer("".join([*parts, text[at:]])))
     if rest:
         spans += [(rest[i].start(), 3, rest[i].end()) for i in random_strings([m[0] for m in rest])]
     return sorted(spans)

@@ -74,6 +74,16 @@ def test_secrets_of_each_kind():
         assert secret_scan.find_secrets(plain) == []
 
 
+def test_secrets_joined_to_known_ones():
+    # All of these credentials are made up.
+    drawn = "q8Zr3LxV0bTn5KsYw1HdGu7PcE9mJf2A"
+    for known in ("AKIA" + "ABCDEFGH12345678", "0123456789abcdef0123456789abcdef"):
+        for text in (f"see {known}/{drawn} there", f"see {drawn}/{known} there"):
+            spans = secret_scan.find_secrets(text)
+            assert len(spans) == 2
+            assert secret_scan.masked_text(text, spans, "").split() == ["see", "there"]
+
+
 def test_masking_keeps_the_rest(spark):
     docs = spark.createDataFrame([(1, "a password=abcdefghijkl z"), (2, None), (3, "")], "doc_id long, text string")
     assert [r["text"] for r in secret_scan.mask_secrets(docs).orderBy("doc_id").collect()] == ["a [secret] z", None, ""]
