@@ -59,12 +59,12 @@ def digits_of(string: str) -> tuple[str, list[int]] | None:
     return name, [alphabet.find(c) for c in body if c in alphabet]
 
 
-def chance_of_text(string: str) -> float:
+def chance_of_text(string: str) -> float | None:
     """How likely ordinary text of this length is to look as random as the string; 1 if it fails a
-    test of its order."""
+    test of its order, None if it is no candidate: plain words, numbers, and too few digits."""
     found = digits_of(string)
     if found is None or len(found[1]) < 16:
-        return 1.0
+        return None
     name, digits = found
     alphabet, excess = ENCODINGS[name]
     n, k = len(digits), len(alphabet)
@@ -91,8 +91,11 @@ def chance_of_text(string: str) -> float:
 
 
 def random_strings(strings: list[str], rate: float = FALSE_DISCOVERIES) -> list[int]:
-    """Which of a document's strings pass as random at this rate of false discoveries."""
-    chances = sorted((chance_of_text(s), i) for i, s in enumerate(strings))
+    """Which of a document's strings pass as random at this rate of false discoveries.
+
+    Only candidates count as tests: rulers and long words don't make the limit stricter.
+    """
+    chances = sorted((p, i) for i, p in enumerate(map(chance_of_text, strings)) if p is not None)
     passed = max((k for k, (p, _) in enumerate(chances, 1) if p <= rate * k / len(chances)), default=0)
     return sorted(i for _, i in chances[:passed])
 

@@ -84,6 +84,14 @@ def test_secrets_joined_to_known_ones():
             assert secret_scan.masked_text(text, spans, "").split() == ["see", "there"]
 
 
+def test_a_secret_in_a_long_text_with_rulers_and_long_words():
+    # The token is made up.
+    drawn = "q8Zr3LxV0bTn5KsYw1Hd"
+    filler = f"{'-' * 40} well-known-state-of-the-art {'=' * 30} " * 100
+    text = f"{filler}{drawn} {filler}"
+    assert [text[start:end] for start, _, end in secret_scan.find_secrets(text)] == [drawn]
+
+
 def test_masking_keeps_the_rest(spark):
     docs = spark.createDataFrame([(1, "a password=abcdefghijkl z"), (2, None), (3, "")], "doc_id long, text string")
     assert [r["text"] for r in secret_scan.mask_secrets(docs).orderBy("doc_id").collect()] == ["a [secret] z", None, ""]
