@@ -78,6 +78,8 @@ def page_blocks(html: str) -> list[Block]:
         if not found[2]:
             continue
         tag, closing = found[2].lower(), bool(found[1])
+        if tag == "svg" and found[3].endswith("/"):
+            continue  # an empty image has no end tag
         if tag in HIDDEN and not closing:
             end = re.compile(f"</{re.escape(tag)}", re.IGNORECASE).search(html, at)
             at = end.start() if end else size

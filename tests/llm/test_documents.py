@@ -108,6 +108,11 @@ def test_page_text(spark):
     assert rows[0]["n_chars"] == len(rows[0]["text"])
 
 
+def test_text_after_an_empty_inline_image_is_kept():
+    html = '<svg class="icon"/><p>One <svg/>two.</p><svg><text>Hidden</text></svg><p>Three.</p>'
+    assert [b.text for b in extraction.page_blocks(html)] == ["One two.", "Three."]
+
+
 def test_page_model_finds_unseen_labelled_pages():
     pages = extraction.read_labelled_pages(fillings=2, seed=11)
     model = extraction.train_pages(extraction.read_labelled_pages(fillings=2, seed=12))
