@@ -34,7 +34,7 @@ NEGATIONS = "not never no isn't aren't don't nobody nicht kein keine nie pas jam
 REPORTS = "said says wrote quoted claimed called allegedly sagte schrieb nannte dit écrit appelé dijo escribió llamó".split()
 
 OTHER, TARGET, NEGATION, REPORT, INSULT, THREAT, SUSPECT, CLAUSE_END = 0, 1, 2, 3, 4, 5, 6, 8
-READINGS = ("insult", "aimed insult", "denied insult", "reported insult", "threat", "denied or reported threat", "suspect", "length")
+READINGS = ("insult", "aimed insult", "denied insult", "reported insult", "threat", "denied or reported threat", "suspect", "aimed suspect", "denied suspect", "reported suspect", "length")
 _EDGES = "".join(chr(i) for i in range(33, 192) if not chr(i).isalnum())
 # Shortest and longest word beginnings that are learnt, beside whole words.
 BEGINNINGS = range(3, 9)
@@ -60,14 +60,15 @@ class Grammar:
 
 def read_clauses(symbols: str) -> list[int]:
     """The words of insult or threat in all clauses with each of `READINGS`, then the suspected
-    insults and, if there are any, the words of the text: in a long one, some are chance.
+    insults by the same readings and, if there are any, the words of the text: in a long one, some are
+    chance.
 
     Each transducer keeps one state within the clause. Negation holds for the three words after it;
     reported speech holds for the rest of the clause; a target counts anywhere in the clause.
     """
     readings = [0] * len(READINGS)
-    insults = threats = reach = 0
-    target = reported = denied = False
+    insults = threats = suspects = reach = 0
+    target = reported = denied = doubted = False
     for symbol in [*map(ord, symbols), CLAUSE_END]:
         kind = symbol % CLAUSE_END
         if kind == NEGATION:
@@ -80,16 +81,19 @@ def read_clauses(symbols: str) -> list[int]:
             denied = reach > 0 and (denied or not insults + threats)
             insults, threats = insults + (kind == INSULT), threats + (kind == THREAT)
         elif kind == SUSPECT:
-            readings[6] += 1
+            doubted = reach > 0 and (doubted or not suspects)
+            suspects += 1
         reach = max(reach - 1, 0)
         if symbol >= CLAUSE_END:
             if insults:
                 readings[2 if denied else 3 if reported else 1 if target else 0] += insults
             elif threats and target:
                 readings[5 if denied or reported else 4] += threats
-            insults = threats = reach = 0
-            target = reported = denied = False
-    readings[7] = len(symbols) if readings[6] else 0
+            if suspects:
+                readings[8 if doubted else 9 if reported else 7 if target else 6] += suspects
+            insults = threats = suspects = reach = 0
+            target = reported = denied = doubted = False
+    readings[10] = len(symbols) if any(readings[6:10]) else 0
     return readings
 
 
@@ -103,7 +107,7 @@ BASE = Grammar(
     }
 )
 # What the readings weigh before anything is learnt, the constant first.
-START = np.array([-4.0, 7.0, 8.0, 5.0, 5.0, 7.0, 4.0, 9.0, -0.9])
+START = np.array([-4.0, 7.0, 8.0, 5.0, 5.0, 7.0, 4.0, 9.0, 10.0, 7.0, 7.0, -0.9])
 
 
 @dataclass(frozen=True)

@@ -63,6 +63,18 @@ def test_clauses_are_read_with_their_context():
     assert read("The storm may hurt trade. You know.") == [0] * 6
 
 
+def test_suspected_insults_are_read_with_their_context():
+    grammar = toxicity.Grammar(toxicity.BASE.words, frozenset(["blorg"]))
+
+    def read(text):
+        return toxicity.read_clauses("".join(map(grammar.kind, text.split())))[6:]
+
+    assert read("What a blorgan.") == [1, 0, 0, 0, 3]
+    assert read("You are a blorgan.") == [0, 1, 0, 0, 4]
+    assert read("You are not a blorgan.") == [0, 0, 1, 0, 5]
+    assert read("The paper called the man a blorgish blorgan.") == [0, 0, 0, 2, 8]
+
+
 def test_secrets_of_each_kind():
     # All of these credentials are made up.
     text = 'api_key = "Zx81kQ0pLmN4" then AKIA' + "ABCDEFGH12345678" + " and 0123456789abcdef0 token: short"
