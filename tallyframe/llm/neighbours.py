@@ -6,7 +6,8 @@ if no kept neighbour is closer to it by a factor, which leaves short edges in al
 long ones. A query runs a beam search on every shard; the best of all shards are its result.
 
 Graphs work on distances. One more coordinate gives all vectors of a shard the same length, which
-makes the order by distance to a query the order by inner product.
+makes the order by distance to a query the order by inner product. Much longer vectors have shards of
+their own: beside them, single precision would not tell the others apart.
 """
 
 from __future__ import annotations
@@ -27,14 +28,17 @@ DEGREE, BUILD_BEAM, SEARCH_BEAM = 24, 48, 80
 # How much closer than the new point a kept neighbour must be to a proposal to rule it out; squared.
 RELAXED = 1.2**2
 BATCH = 512
+# How many times longer than its shortest vector a shard's longest can be, as a power of ten.
+LENGTHS = 2
 # Nodes that one step of a search expands at once.
 EXPAND = 4
 
 
 def levelled(vectors: np.ndarray) -> np.ndarray:
-    """Vectors with one more coordinate that makes them equally long."""
+    """Vectors over the length of the longest, with one more coordinate that makes them all 1 long."""
     squares = np.einsum("ij,ij->i", vectors, vectors, dtype="f8")
-    return np.column_stack([vectors, np.sqrt(squares.max(initial=0) - squares)]).astype("f4")
+    longest = squares.max()
+    return np.column_stack([vectors / np.sqrt(longest), np.sqrt(1 - squares / longest)]).astype("f4")
 
 
 def beam_search(points: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,8 +158,17 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, beam
     # Equal vectors are one node, which stands for the k + 1 smallest numbers among them.
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     few = clean(vectors).withColumn("nth", F.row_number().over(copies)).where(F.col("nth") <= k + 1)
-    points = written(few.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "points")
-    shards = max(1, -(-points.count() // shard_rows))
+    points = few.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    points = written(points.withColumn("square", square), "points")
+    longest = points.agg(F.max("square")).first()[0]
+    span = F.floor(F.log10(F.lit(longest).cast("double") / F.col("square")) / (2 * LENGTHS))
+    shards, places = 0, [F.lit(None)]
+    for number, size in sorted(points.groupBy(span).count().collect()):
+        own = -(-size // shard_rows)
+        places.append(F.when(span == number, shards + F.pmod(F.xxhash64("embedding"), F.lit(own))))
+        shards += own
+    shards = max(1, shards)
 
     def build(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -171,7 +184,7 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, beam
             }
         )
 
-    dealt = points.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
+    dealt = points.withColumn("shard", F.coalesce(*places).cast("int")).drop("square")
     index = written(
         dealt.groupBy("shard").applyInArrow(build, "shard int, start int, graph binary, vectors binary, ids array<array<long>>"), "graphs"
     )
@@ -192,7 +205,9 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, beam
                 ids = batch["ids"][row].as_py()
                 values = np.frombuffer(batch["vectors"][row].as_py(), "f4").reshape(len(ids), -1)
                 graph = np.frombuffer(batch["graph"][row].as_py(), "i4").reshape(len(ids), -1)
-                level = np.column_stack([wanted, np.zeros(len(wanted), "f4")])
+                # A query's length doesn't change the order.
+                unit = wanted / np.linalg.norm(wanted.astype("f8"), axis=1, keepdims=True)
+                level = np.column_stack([unit, np.zeros(len(unit))]).astype("f4")
                 found, _ = beam_search(levelled(values), graph, batch["start"][row].as_py(), level, beam)
                 yield _best(numbers, wanted.astype("f8"), values, ids, found, k)
 

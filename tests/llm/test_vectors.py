@@ -53,6 +53,17 @@ def test_search_finds_the_nearest(vectors):
     assert hits >= 0.95 * 10 * (ids % 20 == 0).sum()
 
 
+def test_search_beside_a_much_longer_vector(spark):
+    x = np.random.default_rng(3).normal(size=(1500, 24)).astype("f4")
+    x[7] *= 100_000
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_by_product(vectors, vectors.where("vec_id % 50 = 7"), k=10).collect()
+    pairs = {(r["query_id"], r["vec_id"]) for r in found}
+    best = {(i, j) for i in range(7, 1500, 50) for j in [j for j in np.argsort(-(x.astype("f8") @ x[i])).tolist() if j != i][:10]}
+    assert len(pairs & best) >= 0.95 * len(best)
+    assert neighbours.nearest_by_product(vectors.limit(0), vectors, k=10).count() == 0
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 200), (None, 5)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
