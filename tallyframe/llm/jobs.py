@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm import (
     byte_pairs,
     extraction,
+    languages,
     near_duplicates,
     neighbours,
     packing,
@@ -23,6 +24,7 @@ from tallyframe.llm import (
     token_files,
     toxicity,
     vector_duplicates,
+    whitening,
 )
 
 
@@ -101,3 +103,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors by inner product of every twentieth vector."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest_by_product(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents with a model learnt from those that name theirs."""
+    return languages.language_report(_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of all vectors."""
+    return whitening.whitened_components(_table(spark, data_dir, "embeddings"), k=4)
