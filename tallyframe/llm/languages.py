@@ -14,14 +14,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.staging import small_side, written
 
 LONGEST_RUN = 3
 BUCKET_BITS = 16
-# Labelled documents of each language that a model learns from.
+# About so many labelled documents of each language does a model learn from.
 TRAIN_ROWS = 2_000
 # Long texts are scored in parts of so many characters, and short ones together up to this length.
 PART = 1 << 17
@@ -95,12 +95,12 @@ def likelihoods(texts: list[str | None], logs: np.ndarray) -> np.ndarray:
 
 
 def training_rows(docs: DataFrame, rows: int) -> DataFrame:
-    """lang and text of at most `rows` documents of each language outside the held-out quarter, picked by
-    a hash of their number."""
+    """lang and text of about `rows` documents of each language outside the held-out quarter, or of all
+    if there are fewer, picked by a hash of their number."""
     usable = docs.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    picked = written(usable.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= rows).drop("nth"), "language-sample")
-    return usable.select("doc_id", "lang", "text").join(small_side(picked, picked.count(), 64), ["doc_id", "lang"], "left_semi")
+    sizes = written(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size")), "language-sizes")
+    sized = usable.select("doc_id", "lang", "text").join(small_side(sizes, sizes.count(), 64), "lang")
+    return sized.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) * F.col("size").cast("double") < rows * 2.0**40).select("lang", "text")
 
 
 def fit_languages(docs: DataFrame, rows: int = TRAIN_ROWS) -> tuple[list[str], np.ndarray]:
@@ -116,7 +116,7 @@ def fit_languages(docs: DataFrame, rows: int = TRAIN_ROWS) -> tuple[list[str], n
             some = np.flatnonzero(counts)
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(some), pa.string()), "bucket": some, "n": counts[some]})
 
-    counted = training_rows(docs, rows).select("lang", "text").mapInArrow(count, "lang string, bucket long, n long")
+    counted = training_rows(docs, rows).mapInArrow(count, "lang string, bucket long, n long")
     # No more rows than languages times buckets, whatever the number of documents.
     total = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(total["lang"].to_pylist()))

@@ -61,5 +61,7 @@ def test_nothing_to_learn_from(docs):
 
 
 def test_a_bounded_sample_of_each_language(docs):
-    rows = languages.training_rows(docs, 20).groupBy("lang").count().collect()
-    assert {r["lang"]: r["count"] for r in rows} == {"aa": 20, "bb": 20}
+    counts = {r["lang"]: r["count"] for r in languages.training_rows(docs, 40).groupBy("lang").count().collect()}
+    assert set(counts) == {"aa", "bb"} and all(20 < n < 60 for n in counts.values())
+    known = docs.where("text IS NOT NULL AND lang IS NOT NULL").where(~languages.held_out())
+    assert languages.training_rows(docs, 10_000).count() == known.count()
