@@ -43,7 +43,12 @@ def pack_lengths(counts: Mapping[int, int], capacity: int) -> list[tuple[int, tu
                 heapq.heappop(rooms)
             room = -rooms[0] if rooms else -1
             if room < length:
-                put(capacity - length, left, (length,))
+                # The next pieces share a new pack until it is full.
+                each, last = capacity // length, left % (capacity // length)
+                if left >= each:
+                    put(capacity - each * length, left // each, (length,) * each)
+                if last:
+                    put(capacity - last * length, 1, (length,) * last)
                 break
             n, pattern = packs[room].pop()
             if n > left:

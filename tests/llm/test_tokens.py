@@ -1,6 +1,7 @@
 """Encoders against the public libraries, round trips of token files, and packing."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -69,6 +70,24 @@ def test_packing_places_every_id_once(docs):
 def test_shortest_pack_is_filled_first():
     packs = packing.pack_lengths({6: 1, 5: 1, 3: 1, 2: 1}, 8)
     assert sorted(packs) == [(1, (5, 3)), (1, (6, 2))]
+    assert sum(n for n, _ in packing.pack_lengths({10: 1000}, 2048)) == 5
+
+
+def test_packing_equals_placing_pieces_one_by_one():
+    draw = random.Random(8)
+    for _ in range(200):
+        capacity = draw.randint(5, 60)
+        counts = {draw.randint(1, capacity): draw.randint(1, 40) for _ in range(draw.randint(1, 8))}
+        rooms = []
+        for length in sorted(counts, reverse=True):
+            for _ in range(counts[length]):
+                most = max(rooms, default=-1)
+                if most >= length:
+                    rooms.remove(most)
+                rooms.append((most if most >= length else capacity) - length)
+        packs = packing.pack_lengths(counts, capacity)
+        assert sorted(rooms) == sorted(capacity - sum(pattern) for n, pattern in packs for _ in range(n))
+        assert counts == {k: sum(n * pattern.count(k) for n, pattern in packs) for k in counts}
 
 
 def test_byte_pairs_equal_tiktoken_and_decode_back(docs):
