@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -35,7 +35,8 @@ HIDDEN = frozenset("script style title textarea noscript template svg iframe sel
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*)>|</?[a-zA-Z][^<>]*(?:>|\Z)""", re.DOTALL
+    # A quote holds a value only right after an equals sign; elsewhere it is a stray character.
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^=>]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>|</?[a-zA-Z][^<>]*(?:>|\Z)""", re.DOTALL
 )
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _MAIN = re.compile(r"(?:^|\s)main(?:\s|$)")
@@ -44,9 +45,10 @@ _WORD = re.compile("[a-z]+")
 
 @dataclass
 class Block:
-    """One run of text: what stands above it, its text, the characters in links, its given label."""
+    """One run of text: the tags, classes and ids above it with its nearest tag, its text, the characters
+    in links, and its given label."""
 
-    above: tuple[str, ...]
+    above: tuple[frozenset[str], str]
     text: str
     linked: int = 0
     main: bool = False
@@ -55,15 +57,17 @@ class Block:
 def page_blocks(html: str) -> list[Block]:
     """The page's blocks that hold any text. White space in a block becomes single spaces."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, tuple[str, ...], bool]] = []
+    # Each open element with all that stands above its text. Nested elements share equal sets.
+    open_tags: list[tuple[str, frozenset[str], bool]] = [("", frozenset(), False)]
+    opened: Counter[str] = Counter()
     parts: list[tuple[str, bool]] = []
 
     def end_block() -> None:
         text = " ".join("".join(part for part, _ in parts).split())
         if text:
-            above = tuple(x for _, names, _ in open_tags for x in names)
+            tag, names, main = open_tags[-1]
             linked = sum(len(part) for part, in_link in parts if in_link)
-            blocks.append(Block(above, text, linked, any(main for _, _, main in open_tags)))
+            blocks.append(Block((names, tag and "<" + tag), text, linked, main))
         parts.clear()
 
     at, links, size = 0, 0, len(html)
@@ -93,16 +97,21 @@ def page_blocks(html: str) -> list[Block]:
         end_block()
         links = 0
         if closing:
-            if any(name == tag for name, _, _ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
+            while opened[tag]:
+                name = open_tags.pop()[0]
+                opened[name] -= 1
+                if name == tag:
+                    break
         elif tag not in VOID:
             ends = CLOSES.get(tag, set())
             # A paragraph ends where any other block begins.
-            while open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] in ends):
-                open_tags.pop()
-            named = {w for m in _NAMED.finditer(found[3]) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())}
-            open_tags.append((tag, ("<" + tag, *sorted("." + w for w in named)), bool(_MAIN.search(found[3]))))
+            while open_tags[-1][0] == "p" or open_tags[-1][0] in ends:
+                opened[open_tags.pop()[0]] -= 1
+            named = {"." + w for m in _NAMED.finditer(found[3]) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())}
+            _, above, main = open_tags[-1]
+            named.add("<" + tag)
+            open_tags.append((tag, above if named <= above else above | named, main or bool(_MAIN.search(found[3]))))
+            opened[tag] += 1
     end_block()
     return blocks
 
@@ -120,10 +129,10 @@ def text_features(block: Block) -> list[str]:
     return found
 
 
-def above_features(above: tuple[str, ...]) -> list[str]:
+def above_features(above: tuple[frozenset[str], str]) -> list[str]:
     """The tags, classes and ids above a block, and its nearest tag by itself."""
-    tags = [x for x in above if x[0] == "<"]
-    return ["any", *sorted(set(above) - {"<html", "<body"}), "in " + (tags[-1] if tags else "")]
+    names, nearest = above
+    return ["any", *sorted(names - {"<html", "<body"}), "in " + nearest]
 
 
 @dataclass

@@ -1,6 +1,7 @@
 """Classifiers, secrets, page texts and near-duplicate documents on small made-up inputs."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -125,6 +126,26 @@ def test_text_after_an_empty_inline_image_is_kept():
     assert [b.text for b in extraction.page_blocks(html)] == ["One two.", "Three."]
 
 
+def test_stray_quotes_hide_no_text():
+    for html in (
+        '<p class="a"">First, "quoted".</p><p class="b"">Second.</p>',
+        "<p title=Tom's>First, \"quoted\".</p><p>Second.</p>",
+        """<p title = 'a > b' "x>First, "quoted".</p><p data-x='"'>Second.</p>""",
+    ):
+        assert [b.text for b in extraction.page_blocks(html)] == ['First, "quoted".', "Second."]
+
+
+def test_time_grows_with_the_page():
+    def seconds(n):
+        html = "<div class=x>Text.</i></b></em></section>" * n + "<p a=" + "='" * n
+        begun = time.perf_counter()
+        assert len(extraction.page_blocks(html)) == n
+        return time.perf_counter() - begun
+
+    seconds(100)
+    assert seconds(40_000) < 40 * seconds(4_000)
+
+
 def test_page_model_finds_unseen_labelled_pages():
     pages = extraction.read_labelled_pages(fillings=2, seed=11)
     model = extraction.train_pages(extraction.read_labelled_pages(fillings=2, seed=12))
