@@ -7,8 +7,6 @@ are time-shifted copies of other rows reveal each other's targets (see `operator
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from tallyframe.functions import rowwise
 from tallyframe.functions.columns import quote, zeros_to_null
 from tallyframe.functions.moments import project
 from tallyframe.operators.ordering import assign_contiguous_folds
-from tallyframe.operators.screening import constant_columns, duplicate_columns, target_matches
+from tallyframe.operators.screening import ColumnScreens, constant_columns, duplicate_columns, screens_without_fold, target_matches
 from tallyframe.operators.sequences import (
     compile_matches, lag_matches, lag_sides, recovered_per_lag,
 )
@@ -81,18 +79,7 @@ def group_lists(groups: DataFrame) -> list[list[str]]:
 # Screens (fitted on the training split)
 
 
-@dataclass(frozen=True)
-class ValueScreens:
-    constant: list[str]
-    duplicates: dict[str, str]
-    target_stats: list[tuple[str, int, int, bool]]
-
-    @property
-    def kept(self) -> list[str]:
-        return [c for c, _, _, keep in self.target_stats if keep]
-
-
-def fit_screens(train: DataFrame) -> ValueScreens:
+def fit_screens(train: DataFrame) -> ColumnScreens:
     """Constant, duplicate and target-match screens, each on the survivors of the previous ones."""
     features = feature_names(train)
     constant = {r["column"] for r in constant_columns(train, features).collect()}
@@ -102,7 +89,12 @@ def fit_screens(train: DataFrame) -> ValueScreens:
     order = {c: i for i, c in enumerate(survivors)}
     stats = target_matches(train, TARGET, survivors, MIN_EQUAL, MIN_CLOSE, CLOSE_TOLERANCE).collect() if survivors else []
     rows = sorted(((r["column"], r["equal"], r["close"], r["kept"]) for r in stats), key=lambda t: order[t[0]])
-    return ValueScreens(sorted(constant, key=features.index), dups, rows)
+    return ColumnScreens(sorted(constant, key=features.index), dups, rows)
+
+
+def fold_screens(folded: DataFrame) -> dict[int, ColumnScreens]:
+    """The screens of `fit_screens` for each fold, fitted on the rows of the other folds."""
+    return screens_without_fold(folded, "fold", ID, TARGET, [c for c in feature_names(folded) if c != "fold"], MIN_EQUAL, MIN_CLOSE, CLOSE_TOLERANCE)
 
 
 def row_statistics(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyframe.functions.columns import quote
 from tallyframe.functions.moments import project
 from tallyframe.operators.evaluation import regression_metrics
 from tallyframe.operators.models import (
-    ModelSpec, compare_models, cross_validated_scores, fit, grid_search, prepare, score, training_means,
+    ModelSpec, compare_models, cross_validated_scores, fit, fit_many, grid_search, prepare, score, training_means,
 )
 from tallyframe.operators.sequences import (
     cutoff_scores, lag_sides, match_report, override_predictions, per_lag_columns, unique_keys,
@@ -223,6 +223,53 @@ def value_baseline_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.select("model", F.col("mean").alias("mean_neg_mse"), "seconds")
 
 
+def fold_screens_stage(spark: SparkSession, data_dir: str, spec: ModelSpec = REGRESSOR):
+    """Screens and a regressor fitted without each fold, and the errors on that fold."""
+    fp = _fp(spark, data_dir, "fold_screens", [spec.kind, dict(spec.params)])
+    cached = []
+
+    def build():
+        train = V.contiguous_folds(_train(spark, data_dir)).withColumn("split", F.lit("train"))
+        screens = V.fold_screens(train.drop("split"))
+        labels = train.select(V.ID, V.TARGET, "fold")
+        for fold, found in screens.items():
+            table = V.features_table(train, found.kept)
+            features = [c for c in table.columns if c not in (V.ID, "split")]
+            rows = table.join(labels, V.ID)
+            # Missing values are filled with means of the other folds, too.
+            means = training_means(rows.where(F.col("fold") != fold), features)
+            cached.append(prepare(rows, features, log_label(), means, keep=["fold"]).cache())
+        models = fit_many([(df.where(F.col("fold") != fold), spec) for fold, df in zip(screens, cached, strict=True)])
+        held = None
+        for fold, df, model in zip(screens, cached, models, strict=True):
+            part = score(model, df.where(F.col("fold") == fold), spec)
+            held = part if held is None else held.unionByName(part)
+        heldout = held.select("fold", F.col("_label").alias("log_label"), F.col("_score").alias("log_prediction"))
+        rows = [(int(fold), *stats) for fold, found in screens.items() for stats in found.target_stats]
+        return {
+            "screens": spark.createDataFrame(rows, "fold int, column string, equal bigint, close bigint, kept boolean"),
+            "heldout": heldout,
+            "metrics": lambda path: fold_errors(spark.read.parquet(f"{path}/heldout")),
+        }
+
+    try:
+        return store(spark).write_many("value_fold_screens", fp, build)
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
+def value_cv_fold_screens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns each fold's model may use, chosen without that fold, and its held-out error.
+
+    One row per fold and screened column, one per fold with its error, and one with the mean error.
+    """
+    path = fold_screens_stage(spark, data_dir).path
+    errors = spark.read.parquet(f"{path}/metrics").select("fold", "neg_mse")
+    found = spark.read.parquet(f"{path}/screens").unionByName(errors, allowMissingColumns=True)
+    return found.select("fold", "column", "equal", "close", "kept", "neg_mse")
+
+
 def chosen_settings(grid, shown: Mapping[str, str]) -> dict[str, object]:
     """The combination of the grid that a report shows as text, with its own types."""
     return next(dict(params) for params in grid if {k: str(v) for k, v in params.items()} == dict(shown))
