@@ -7,7 +7,9 @@ the map side before it reaches one reducer.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,10 @@ from tallyframe.functions.columns import quote
 from tallyframe.functions.moments import grouped, stat_sql
 from tallyframe.operators.joins import join_small
 from tallyframe.operators.profile import to_long
+from tallyframe.sources.stages import fresh_path, write_table
 
+# Distinct values of one key that a task ranks to find its quantiles.
+RANKED_VALUES = 1_000_000
 ROLLUP_FUNCTIONS = ("mean", "min", "max", "sum", "var")
 
 
@@ -98,40 +103,45 @@ def exact_quantiles_many(
     columns: Sequence[str],
     probabilities: Sequence[float],
     name: Callable[[str, float], str],
-    buckets: int = 64,
+    most_values: int = RANKED_VALUES,
 ) -> DataFrame:
-    """Exact linearly interpolated quantiles of several columns per key; no task holds a whole key.
+    """Exact linearly interpolated quantiles of several columns per key; no task ranks more than
+    `most_values` distinct values of a key.
 
-    The rows are first collapsed to (key, column, value, multiplicity). Boundaries shared by all keys
-    then cut each column's values into buckets. Counts per bucket tell which buckets hold the two order
-    statistics that a quantile lies between, and only the values of these are ranked. The result has one
-    row per key with at least one non-null value; rows with a NULL key are left out.
+    The rows are first collapsed to (key, column, value, multiplicity). A quantile lies between two
+    values, and where a key has too many to rank, they are cut into ranges, and only the ranges that
+    hold such a value are kept, until these are small. The result has one row per key with at least one
+    non-null value; rows with a NULL key are left out.
     """
     k = [*keys, "_measure"]
     long = to_long(df, columns, ids=keys).withColumnRenamed("column", "_measure")
-    hist = long.where(F.col("value").isNotNull()).groupBy(*k, "value").agg(F.count(F.lit(1)).alias("_m"))
-    cuts = F.percentile_approx("value", [i / buckets for i in range(1, buckets)], 10000)
-    placed = join_small(hist, hist.groupBy("_measure").agg(cuts.alias("_cuts")), "_measure", "inner")
-    placed = placed.withColumn("_bucket", F.size(F.filter("_cuts", lambda cut: cut < F.col("value")))).drop("_cuts")
-
-    whole = Window.partitionBy(*k)
-    so_far = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sizes = placed.groupBy(*k, "_bucket").agg(F.sum("_m").alias("_rows")).select(
-        *k, "_bucket", "_rows", F.sum("_rows").over(so_far).alias("_to"), F.sum("_rows").over(whole).alias("_n")
-    )
-    sizes = sizes.withColumn("_from", F.col("_to") - F.col("_rows"))
-    places = {p: (F.col("_n") - 1) * F.lit(float(p)) for p in probabilities}
-    sought = F.lit(False)
-    for place in places.values():
-        sought = sought | (F.ceil(place) >= F.col("_from")) & (F.floor(place) < F.col("_to"))
-    held = sizes.where(sought).select(*k, "_bucket", "_from", "_n")
-
-    inside = Window.partitionBy(*k, "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = placed.join(held, [*k, "_bucket"]).withColumn("_through", F.col("_from") + F.sum("_m").over(inside))
+    known = long.where(F.col("value").isNotNull() & reduce(and_, [F.col(c).isNotNull() for c in keys], F.lit(True)))
+    hist = _stored(known.groupBy(*k, "value").agg(F.count(F.lit(1)).alias("_m")))
+
+    def places(n: Column) -> dict[float, Column]:
+        return {p: (n - 1) * F.lit(float(p)) for p in probabilities}
+
+    # `_from` counts the rows of the key below a range, `_n` all of its rows.
+    whole = hist.groupBy(*k).agg(F.count(F.lit(1)).alias("_values"), F.sum("_m").alias("_n"))
+    large = _stored(whole.where(F.col("_values") > most_values).select(*k, "_n"))
+    if large.isEmpty():
+        ranges = hist.select("*", F.lit(0).cast("long").alias("_from"), F.sum("_m").over(Window.partitionBy(*k)).alias("_n"))
+    else:
+        small = join_small(hist, large.select(*k), k, "left_anti")
+        ranges = small.select("*", F.lit(0).cast("long").alias("_from"), F.sum("_m").over(Window.partitionBy(*k)).alias("_n"))
+        open_ranges = join_small(hist, large.withColumn("_from", F.lit(0).cast("long")), k, "inner")
+        while not open_ranges.isEmpty():
+            cut = _stored(_sought_ranges(open_ranges, k, lambda n: places(n).values(), max(2, min(1000, most_values // 2))))
+            columns_kept = [*k, "value", "_m", "_from", "_n"]
+            ranges = ranges.select(*columns_kept).unionByName(cut.where(F.col("_values") <= most_values).select(*columns_kept))
+            open_ranges = cut.where(F.col("_values") > most_values).select(*columns_kept)
+
+    inside = Window.partitionBy(*k, "_from").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranges.withColumn("_through", F.col("_from") + F.sum("_m").over(inside))
     picks = []
     for c in columns:
         mine = F.col("_measure") == c
-        for p, place in places.items():
+        for p, place in places(F.col("_n")).items():
 
             def value_at(index: Column) -> Column:
                 here = mine & (F.col("_through") - F.col("_m") <= index) & (index < F.col("_through"))
@@ -141,3 +151,30 @@ def exact_quantiles_many(
             share = F.max(F.when(mine, place - F.floor(place)))
             picks.append((low + (high - low) * share).alias(name(c, p)))
     return ranked.groupBy(*keys).agg(*picks)
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    spark = df.sparkSession
+    return spark.read.parquet(write_table(df, fresh_path(spark, "value_counts")))
+
+
+def _sought_ranges(rows: DataFrame, keys: list[str], places: Callable[[Column], Iterable[Column]], pieces: int) -> DataFrame:
+    """Cut each range (keys, _from) of distinct values into `pieces`; the rows of those pieces that hold
+    a sought place, with their own `_from` and their number of `_values`."""
+    one = [*keys, "_from"]
+    cuts = rows.groupBy(*one).agg(F.percentile_approx("value", [i / pieces for i in range(1, pieces)], 10 * pieces).alias("_cuts"))
+    placed = join_small(rows, cuts, one, "inner")
+    # The number of cuts below the value, by halving: cuts are sorted.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(pieces.bit_length()))])
+    below = F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.coalesce(F.get("_cuts", at + step - 1) < F.col("value"), F.lit(False)), at + step).otherwise(at),
+    )
+    placed = placed.withColumn("_piece", below).drop("_cuts")
+    so_far = Window.partitionBy(*one).orderBy("_piece").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = placed.groupBy(*one, "_n", "_piece").agg(F.sum("_m").alias("_rows"), F.count(F.lit(1)).alias("_values"))
+    sizes = sizes.withColumn("_to", F.col("_from") + F.sum("_rows").over(so_far)).withColumn("_start", F.col("_to") - F.col("_rows"))
+    sought = reduce(or_, [(F.ceil(p) >= F.col("_start")) & (F.floor(p) < F.col("_to")) for p in places(F.col("_n"))])
+    held = sizes.where(sought).select(*one, "_piece", "_start", "_values")
+    return join_small(placed, held, [*one, "_piece"], "inner").drop("_from", "_piece").withColumnRenamed("_start", "_from")

@@ -1,11 +1,9 @@
 """Global order without a single-partition window: positions, ranks, running sums and folds.
 
-A window with no PARTITION BY moves every row to one task. Instead, `prefix_sums` splits each
-group's order column into value buckets whose boundaries come from `percentile_approx` (a
-mergeable partial aggregate) and are computed once and stored, so the pass that counts rows per
-bucket and the pass that numbers rows inside a bucket always agree.
-Running totals are then (sum of earlier buckets, from a table of groups x buckets rows) plus
-(running sum inside the bucket, a window over one bucket).
+A window with no PARTITION BY moves every row to one task. Instead, `prefix_sums` sorts the rows into
+ranges of the order column, as many as the data's size and the session's settings ask for, and stores
+them with the number of their range. A row's running total is then the sum of the earlier ranges of its
+group, from a table of their totals, and the running sum inside its own range.
 """
 
 from __future__ import annotations
@@ -16,51 +14,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import join_small
+from tallyframe.sources.stages import fresh_path, write_table
 
 
-def prefix_sums(
-    df: DataFrame,
-    group: Sequence[str],
-    order: str,
-    values: Sequence[str],
-    buckets: int = 64,
-    accuracy: int = 10000,
-) -> DataFrame:
+def prefix_sums(df: DataFrame, group: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
     """Add `_before_{v}`: the sum of v over rows of the same group that come strictly earlier.
 
-    Rows are ordered by `order` (ascending, NULLs first) and, for equal order values, by their
-    position inside one bucket, so `order` should be unique within a group for exact results.
+    Rows are ordered by `order` (ascending, NULLs first), which should be unique within a group for
+    exact results.
     """
     if not group:
-        out = prefix_sums(df.withColumn("_all", F.lit(0)), ["_all"], order, values, buckets, accuracy)
-        return out.drop("_all")
-    g = list(group)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*g).agg(F.percentile_approx(F.col(order), probs, accuracy).alias("_bounds"))
-    tagged = join_small(df, bounds, g).withColumn(
-        "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order)))
-    ).drop("_bounds")
-    totals = tagged.groupBy(*g, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
-    earlier = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *g, "_bucket", *[F.coalesce(F.sum(f"_bt_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}") for v in values]
-    )
-    inside = Window.partitionBy(*g, "_bucket").orderBy(F.col(order).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    within = tagged.select(
-        "*", *[F.coalesce(F.sum(v).over(inside), F.lit(0)).alias(f"_in_{v}") for v in values]
-    )
-    out = join_small(within, offsets, [*g, "_bucket"])
-    return out.select(
-        *[c for c in within.columns if not c.startswith("_in_") and c != "_bucket"],
-        *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"_before_{v}") for v in values],
+        return prefix_sums(df.withColumn("_all", F.lit(0)), ["_all"], order, values).drop("_all")
+    g, spark = list(group), df.sparkSession
+    first = F.col(order).asc_nulls_first()
+    # Stored, since sampled ranges would differ if they were computed again.
+    ranged = df.repartitionByRange(*g, first).withColumn("_range", F.spark_partition_id())
+    ranged = spark.read.parquet(write_table(ranged, fresh_path(spark, "ranges")))
+    totals = ranged.groupBy(*g, "_range").agg(*[F.sum(v).alias(f"_sum_{v}") for v in values])
+    earlier = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*g, "_range", *[F.coalesce(F.sum(f"_sum_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}") for v in values])
+    inside = Window.partitionBy(*g, "_range").orderBy(first).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.select("*", *[F.coalesce(F.sum(v).over(inside), F.lit(0)).alias(f"_in_{v}") for v in values])
+    return join_small(within, offsets, [*g, "_range"]).select(
+        *df.columns, *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"_before_{v}") for v in values]
     )
 
 
-def rank_within(df: DataFrame, group: Sequence[str], order: str, name: str = "rank", buckets: int = 64) -> DataFrame:
+def rank_within(df: DataFrame, group: Sequence[str], order: str, name: str = "rank") -> DataFrame:
     """Zero-based position of each row inside its group under a unique `order` column."""
-    ranked = prefix_sums(df.withColumn("_one", F.lit(1)), group, order, ["_one"], buckets)
+    ranked = prefix_sums(df.withColumn("_one", F.lit(1)), group, order, ["_one"])
     return ranked.withColumn(name, F.col("_before__one").cast("long")).drop("_one", "_before__one")
 
 

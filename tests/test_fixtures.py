@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.functions import rowwise
@@ -11,7 +12,7 @@ from tallyframe.operators.aggregate import exact_quantiles, exact_quantiles_many
 from tallyframe.operators.encoding import CategoryEncoding
 from tallyframe.operators.evaluation import roc_auc
 from tallyframe.operators.joins import GroupRecipe, group_stats
-from tallyframe.operators.ordering import assign_contiguous_folds, assign_stratified_folds, periodic_flags
+from tallyframe.operators.ordering import assign_contiguous_folds, assign_stratified_folds, periodic_flags, prefix_sums, rank_within
 from tallyframe.operators.screening import constant_columns, duplicate_columns
 
 PROFILE = ("sum", "var", "median", "iqr", "skew", "skew_pop", "kurt")
@@ -63,12 +64,13 @@ def test_exact_quantiles_hot_key_with_repeats(spark):
     assert close(got["cold"]["m"], 1.0)
 
 
-def test_exact_quantiles_of_one_key_with_most_rows(spark):
+@pytest.mark.parametrize("most_values", [1_000_000, 300, 5])
+def test_exact_quantiles_of_one_key_with_most_rows(spark, most_values):
     values = [(i * 7919 % 100_003) / 7 for i in range(6000)]
     rows = [("hot", v, -v) for v in values] + [("cold", 1.0, None), ("cold", 4.0, None)]
     df = spark.createDataFrame(rows, "k string, x double, y double")
     points = [0.0, 0.25, 0.5, 0.75, 1.0]
-    made = exact_quantiles_many(df, ["k"], ["x", "y"], points, lambda c, p: f"{c}{int(p * 100)}")
+    made = exact_quantiles_many(df, ["k"], ["x", "y"], points, lambda c, p: f"{c}{int(p * 100)}", most_values)
     expected = df.groupBy("k").agg(*[F.percentile(c, F.lit(p)).alias(f"{c}{int(p * 100)}") for c in ("x", "y") for p in points])
     wanted = {r["k"]: r for r in expected.collect()}
     got = made.collect()
@@ -224,3 +226,21 @@ def test_approx_quantiles_within_rank_bound(spark, data_root):
             target = p * len(values)
             assert q in values
             assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1, (key, name)
+
+
+def test_running_sums_over_many_ranges(spark):
+    rows = [("ab"[i % 7 == 0], float(i * 7919 % 5003), i % 5) for i in range(3000)] + [("a", None, 2), ("c", 1.0, 1)]
+    df = spark.createDataFrame(rows, "g string, x double, v long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = prefix_sums(df, ["g"], "x", ["v"]).collect()
+        ranks = rank_within(df.where("x IS NOT NULL").drop("g"), [], "x").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    totals, expected = {}, {}
+    for g, x, v in sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1])):
+        expected[g, x] = totals.get(g, 0)
+        totals[g] = expected[g, x] + v
+    assert {(r["g"], r["x"]): r["_before_v"] for r in found} == expected and len(found) == len(rows)
+    ordered = sorted(r["x"] for r in ranks)
+    assert all(ordered[r["rank"]] == r["x"] for r in ranks) and len({r["rank"] for r in ranks}) == len(ranks)
