@@ -15,9 +15,7 @@ from tallyframe.functions.columns import quote, zeros_to_null
 from tallyframe.functions.moments import project
 from tallyframe.operators.ordering import assign_contiguous_folds
 from tallyframe.operators.screening import ColumnScreens, constant_columns, duplicate_columns, screens_without_fold, target_matches
-from tallyframe.operators.sequences import (
-    compile_matches, lag_matches, lag_sides, recovered_per_lag,
-)
+from tallyframe.operators.sequences import compile_matches, lag_matches, recovered_per_lag
 from tallyframe.sources.tables import read_with_position, stack_splits, table_path, value_schema
 
 ID = "ID"
@@ -121,12 +119,12 @@ def contiguous_folds(train: DataFrame, k: int = FOLDS) -> DataFrame:
 
 
 def all_matches(both: DataFrame, groups: list[list[str]], lags=LAGS) -> DataFrame:
-    """(split, lag, id, recovered) for every matched row, all lags, within each split.
+    """(split, lag, id, recovered, source) for every matched row, all lags, within each split.
 
     Rows are identified by their stored position within the split (unique and numeric); `with_ids`
     maps results back to `ID`.
     """
-    return lag_matches(lag_sides(both, "position", "split", groups, lags))
+    return lag_matches(both, "position", "split", groups, lags)
 
 
 def id_rows(both: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyframe.operators.models import (
     ModelSpec, compare_models, cross_validated_scores, fit, fit_many, grid_search, prepare, score, training_means,
 )
 from tallyframe.operators.sequences import (
-    cutoff_scores, lag_sides, match_report, override_predictions, per_lag_columns, unique_keys,
+    cutoff_scores, match_report, override_predictions, per_lag_columns, single_series, unique_keys,
 )
 from tallyframe.plans import value as V
 from tallyframe.plans.credit_jobs import store
@@ -335,10 +335,10 @@ def matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_key_rows(spark: SparkSession, data_dir: str, lag: int = 0) -> DataFrame:
     train = stacked(spark, data_dir).where(F.col("split") == "train")
-    sides = lag_sides(train, "position", "split", groups(spark, data_dir), [lag])
-    found = None
+    lists, found = groups(spark, data_dir), None
     for side in ("head", "tail"):
-        part = unique_keys(sides, side).select("split", "id", F.lit(side).alias("side"))
+        series = single_series(train, "position", "split", lists, side)
+        part = unique_keys(series, lists, [lag]).select("split", "id", F.lit(side).alias("side"))
         found = part if found is None else found.unionByName(part)
     return V.with_ids(train, found).select(V.ID, "side")
 
