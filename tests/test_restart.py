@@ -6,7 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tallyframe.plans import credit as C
-from tallyframe.plans.upsert import upsert_round0
+from tallyframe.operators.aggregate import rollup
+from tallyframe.operators.states import merge_states, rollup_from_state, rollup_state
+from tallyframe.plans.upsert import rollup_states, upsert_round0
 from tallyframe.sources.stages import StageStore
 from tallyframe.sources.tables import HISTORY_TABLES
 from tallyframe.streaming.installments import latest_totals, payment_totals, run_stream_rollup
@@ -66,14 +68,29 @@ def test_upsert_equals_full_recompute(spark, data_root):
     late = {n: df.where(F.xxhash64(*df.columns) % 10 == 0) for n, df in hist.items()}
     apps = C.applications(spark, d)
     existing = C.round0_features(spark, d, apps, early)
-    merged = upsert_round0(spark, existing, {n: early[n].unionByName(late[n]) for n in hist}, late)
+    states = rollup_states(late, rollup_states(early))
+    merged = upsert_round0(existing, states, late, hist["bureau"], hist["credit_card_balance"])
     full = C.round0_features(spark, d, apps, hist)
-    cols = ["SK_ID_CURR", "split", "bureau_number_of_past_loans", "inst_sum_AMT_PAYMENT", "prev_mean_AMT_CREDIT",
-            "credit_card_number_of_loans", "cc_max_AMT_BALANCE"]
-    a = sorted(tuple(r) for r in merged.select(*cols).collect())
-    b = sorted(tuple(r) for r in full.select(*cols).collect())
+    prefixes = ("bureau_", "credit_card_", "cc_", "inst_", "pos_", "prev_")
+    cols = ["SK_ID_CURR", "split", *[c for c in full.columns if c.startswith(prefixes)]]
+    assert len(cols) > 200
+    a, b = (sorted((tuple(r) for r in df.select(*cols).collect()), key=lambda r: r[:2]) for df in (merged, full))
     assert len(a) == len(b) == apps.count()
     for x, y in zip(a, b):
         assert x[:2] == y[:2]
         for u, v in zip(x[2:], y[2:]):
             assert (u is None and v is None) or abs(u - v) <= 1e-6 * max(1.0, abs(v))
+
+
+def test_states_of_parts_give_the_rollup_of_all(spark):
+    rows = [("a", 1.0, "x"), ("a", 1e9 + 1, None), ("a", 1e9 + 2, "y"), ("b", None, "x"), ("c", 5.0, None), ("b", None, None), ("a", 1e9, "z")]
+    parts = [spark.createDataFrame(rows[i:j], "k string, v double, t string") for i, j in ((0, 3), (3, 5), (5, 7))]
+    state = None
+    for part in parts:
+        new = rollup_state(part, ["k"], ["v"], ["t"])
+        state = merge_states(state, new, ["k"]) if state else new
+    found = {r["k"]: r for r in rollup_from_state(state, ["k"], ["v"]).collect()}
+    whole = rollup(spark.createDataFrame(rows, "k string, v double, t string"), ["k"], ["v"])
+    for r in whole.collect():
+        assert all(found[r["k"]][c] == r[c] or abs(found[r["k"]][c] - r[c]) <= 1e-12 * abs(r[c]) for c in whole.columns[1:])
+    assert {r["k"]: (r["_size"], r["t"]) for r in state.collect()} == {"a": (4, 3), "b": (2, 1), "c": (1, 0)}
