@@ -23,6 +23,7 @@ from tallyframe.operators.profile import (
     category_counts, compare_distributions, histogram, numeric_columns, shapes, shared_bin_counts, string_columns,
 )
 from tallyframe.plans import credit as C
+from tallyframe.plans.backtest import backtest_features
 from tallyframe.sources.stages import StageStore, fresh_path, input_fingerprint, shared_dir
 from tallyframe.sources.submissions import fill_template, read_numbered_csv
 from tallyframe.functions.columns import drop_outliers, outside_bounds, quote, sentinels_to_null
@@ -193,6 +194,11 @@ def previous_application_recent(spark: SparkSession, data_dir: str) -> DataFrame
     return C.previous_recent_table(_h(spark, data_dir, "previous_application"))
 
 
+def credit_backtest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each earlier application, the applicant's history before its decision and the outcome after it."""
+    return backtest_features(*[_h(spark, data_dir, n) for n in ("previous_application", "bureau", "installments_payments")])
+
+
 def installment_payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = C.payment_gaps(_h(spark, data_dir, "installments_payments"))
     return gaps.select(

@@ -3,6 +3,7 @@
 import math
 import tempfile
 
+from tallyframe.sources.headers import groups_from_headers
 from tallyframe.sources.tables import load_declared, read_with_position
 
 
@@ -26,3 +27,14 @@ def test_positions_follow_file_and_row_order(spark):
     assert [p for p, _ in by_pos] == list(range(25))
     assert [k for _, k in by_pos] == list(range(25))
     assert not any(isinstance(r["v"], float) and math.isnan(r["v"]) for r in rows)
+
+
+def test_column_groups_from_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"",value_count, x ,"b,""1""\nc",8.50E+43,X,x,X,\n0,0,0,0,0,0,0,0,0\n')
+    (tmp_path / "b.csv").write_text("only\n")
+    (tmp_path / "c.csv").write_text("")
+    files = {2: str(tmp_path / "a.csv"), 5: str(tmp_path / "b.csv"), 6: str(tmp_path / "c.csv")}
+    found = groups_from_headers(spark, files, {0: ["m", "n"]}, ("", "value_count"), {"8.50E+43": "850e41"}).collect()
+    assert {r["group_no"]: r["columns"] for r in found} == {
+        0: ["m", "n"], 2: [" x ", 'b,"1"\nc', "850e41", "X", "x", "X"], 5: ["only"], 6: []
+    }
