@@ -178,17 +178,32 @@ def grid_search(
     prepared: DataFrame, fold_col: str, base: ModelSpec, grid: Sequence[Mapping[str, object]], folds: Sequence[int],
 ) -> DataFrame:
     """Per combination: mean and population std over folds of minus the MSE, on training folds and
-    held out; `best` marks the highest mean held-out score (the first in grid order on ties)."""
-    spark = prepared.sparkSession
+    held out; `best` marks the highest mean held-out score (the first in grid order on ties).
+
+    The first trees of a boosted model are the model with fewer trees, so combinations that differ only
+    in `maxIter` take one fit.
+    """
+    settings = [{**dict(base.params), **dict(params)} for params in grid]
+    most: dict[tuple, int] = {}
+    for s in settings:
+        most[_without_trees(s)] = max(most.get(_without_trees(s), 0), int(s["maxIter"]))
+    jobs = [(f, rest, trees) for rest, trees in most.items() for f in folds]
+    models = fit_many([(prepared.where(F.col(fold_col) != f), ModelSpec(base.name, base.kind, {**dict(rest), "maxIter": trees})) for f, rest, trees in jobs])
+    # For each fit, the errors after each of its trees, on its training rows and held out.
+    errors = {
+        (f, rest): [model.evaluateEachIteration(prepared.where(rows), "squared") for rows in (F.col(fold_col) != f, F.col(fold_col) == f)]
+        for (f, rest, _), model in zip(jobs, models, strict=True)
+    }
     rows = []
-    for params in grid:
-        spec = ModelSpec(base.name, base.kind, {**dict(base.params), **dict(params)})
-        held, inside = cross_validated_scores(prepared, fold_col, spec, folds, train_scores=True)
-        mh, sh = _mean_std(_per_fold(held, fold_col, "neg_mse"))
-        mt, st = _mean_std(_per_fold(inside, "_model_fold", "neg_mse"))
-        rows.append(({k: str(v) for k, v in params.items()}, mt, st, mh, sh))
-    best_i = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
-    data = [(p, a, b, c, d, i == best_i) for i, (p, a, b, c, d) in enumerate(rows)]
-    return spark.createDataFrame(
-        data, "params map<string,string>, mean_train double, std_train double, mean_test double, std_test double, best boolean"
+    for params, s in zip(grid, settings, strict=True):
+        inside, held = ([-errors[f, _without_trees(s)][part][int(s["maxIter"]) - 1] for f in folds] for part in (0, 1))
+        rows.append(({k: str(v) for k, v in params.items()}, *_mean_std(inside), *_mean_std(held)))
+    best = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
+    return prepared.sparkSession.createDataFrame(
+        [(*row, i == best) for i, row in enumerate(rows)],
+        "params map<string,string>, mean_train double, std_train double, mean_test double, std_test double, best boolean",
     )
+
+
+def _without_trees(settings: Mapping[str, object]) -> tuple:
+    return tuple(sorted((k, v) for k, v in settings.items() if k != "maxIter"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.encoding import CategoryEncoding, binary_code_usage
@@ -18,7 +18,7 @@ from tallyframe.operators.history import preview
 from tallyframe.operators.joins import one_to_one_report
 from tallyframe.operators.matrix import MatrixFit
 from tallyframe.operators.models import MODELS, ModelSpec, compare_models, cross_validated_scores, prepare, score, training_means
-from tallyframe.operators.ordering import assign_stratified_folds
+from tallyframe.operators.ordering import assign_contiguous_folds, assign_stratified_folds, rank_within
 from tallyframe.operators.profile import (
     category_counts, compare_distributions, histogram, numeric_columns, shapes, shared_bin_counts, string_columns,
 )
@@ -59,15 +59,32 @@ def _raw_paths(data_dir: str, names=CREDIT_TABLES) -> list[str]:
 
 
 def tables_stage(spark: SparkSession, data_dir: str):
-    """Every credit table under its declared schema, NaN as NULL.
+    """Every credit table under its declared schema, NaN as NULL, and a report of what was loaded.
 
     Rows without a key and rows with a value that does not parse go to `{table}_quarantine` as stored.
+    The report is counted while the tables are written; a second scan is only made for bad rows.
     """
     fp = input_fingerprint(spark, _raw_paths(data_dir), {"stage": "credit_tables_load", "v": STAGE_VERSION})
 
     def build():
-        parts = {n: load_declared(spark.read.parquet(table_path(data_dir, n)), CREDIT_SCHEMAS[n]) for n in CREDIT_TABLES}
-        return {n: good for n, (good, _) in parts.items()} | {f"{n}_quarantine": bad for n, (_, bad) in parts.items()}
+        raw = {n: spark.read.parquet(table_path(data_dir, n)) for n in CREDIT_TABLES}
+        seen = {n: Observation() for n in CREDIT_TABLES}
+
+        def loaded(name: str) -> DataFrame:
+            tagged = tag_declared(raw[name], CREDIT_SCHEMAS[name])
+            nulls = " + ".join(f"CAST({quote(c)} IS NULL AS BIGINT)" for c in tagged.columns if c != "_bad")
+            counts = [F.count(F.lit(1)).alias("rows"), F.sum(F.expr(nulls)).alias("null_cells"), F.count_if(F.col("_bad")).alias("bad_rows")]
+            return tagged.observe(seen[name], *counts).where("NOT _bad").drop("_bad")
+
+        def quarantined(name: str) -> DataFrame:
+            return load_declared(raw[name], CREDIT_SCHEMAS[name])[1] if seen[name].get["bad_rows"] else raw[name].limit(0)
+
+        def report() -> DataFrame:
+            rows = [(n, x["rows"], len(raw[n].columns), x["null_cells"] or 0, x["bad_rows"]) for n, x in ((n, seen[n].get) for n in CREDIT_TABLES)]
+            return spark.createDataFrame(rows, "table string, rows bigint, columns int, null_cells bigint, bad_rows bigint")
+
+        tables = {n: loaded(n) for n in CREDIT_TABLES}
+        return tables | {f"{n}_quarantine": lambda _, n=n: quarantined(n) for n in CREDIT_TABLES} | {"report": lambda _: report()}
 
     return store(spark).write_many("credit_tables_load", fp, build)
 
@@ -82,27 +99,7 @@ def credit_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also writes the typed tables and the quarantined rows as Parquet.
     """
-    tables_stage(spark, data_dir)
-    parts = []
-    for n in CREDIT_TABLES:
-        raw = spark.read.parquet(table_path(data_dir, n))
-        tagged = tag_declared(raw, CREDIT_SCHEMAS[n])
-        cells = [c for c in tagged.columns if c != "_bad"]
-        nulls = sum((F.col(f"`{c}`").isNull().cast("long") for c in cells), F.lit(0))
-        stats = tagged.agg(
-            F.count(F.lit(1)).alias("rows"), F.sum(nulls).alias("null_cells"), F.count_if(F.col("_bad")).alias("bad_rows")
-        )
-        parts.append(
-            stats.select(
-                F.lit(n).alias("table"), F.col("rows").cast("long"), F.lit(len(raw.columns)).cast("int").alias("columns"),
-                F.coalesce(F.col("null_cells"), F.lit(0)).cast("long").alias("null_cells"),
-                F.col("bad_rows").cast("long"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return spark.read.parquet(f"{tables_stage(spark, data_dir).path}/report")
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,6 +477,33 @@ def credit_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_report(spark, model_stage(spark, data_dir, MAIN_MODEL).path)
 
 
+def risk_bands(scores: DataFrame, bands: int = 10) -> DataFrame:
+    """Applicants (SK_ID_CURR, TARGET, score) in bands of falling score, and how many of each defaulted.
+
+    Bands differ by at most one applicant, the larger ones first; ties go by SK_ID_CURR. `captured` is
+    the share of all defaults in a band and those before it.
+    """
+    ordered = scores.select("TARGET", "score", F.struct((-F.col("score")).alias("at"), F.col(C.KEY)).alias("_order"))
+    banded = assign_contiguous_folds(rank_within(ordered, [], "_order", "_place"), "_place", bands)
+    per_band = banded.groupBy((F.col("fold") + 1).alias("band")).agg(
+        F.count(F.lit(1)).alias("applicants"), F.count_if(F.col("TARGET") == 1).alias("defaults"),
+        F.min("score").alias("min_score"), F.max("score").alias("max_score"),
+    )
+    # One row for each band.
+    all_bands = Window.partitionBy(F.lit(0))
+    so_far = all_bands.orderBy("band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    captured = F.try_divide(F.sum("defaults").over(so_far), F.sum("defaults").over(all_bands))
+    return per_band.select(
+        "band", "applicants", "defaults", (F.col("defaults") / F.col("applicants")).alias("default_rate"), "min_score", "max_score",
+        captured.alias("captured"),
+    )
+
+
+def credit_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten risk bands of the training applicants, by probabilities from models that have not seen them."""
+    return risk_bands(spark.read.parquet(f"{model_stage(spark, data_dir, MAIN_MODEL).path}/heldout"))
+
+
 def credit_train_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test default probabilities of the boosted-tree classifier fitted on all training rows."""
     res = model_stage(spark, data_dir, MAIN_MODEL)

@@ -33,12 +33,16 @@ BASELINE_REGRESSORS = (
     ModelSpec("random_forest", "rf_regressor", {"numTrees": 30, "maxDepth": 6, "seed": 0}),
     ModelSpec("gbt_regressor", "gbt_regressor", {"maxIter": 10, "maxDepth": 4, "seed": 0}),
 )
-# Default grid: combinations of tree count, learning rate, depth, rows per leaf, gain and subsampling.
-DEFAULT_GRID = (
-    {"maxIter": 10, "stepSize": 0.1, "maxDepth": 3, "minInstancesPerNode": 5, "minInfoGain": 0.0, "subsamplingRate": 1.0},
-    {"maxIter": 10, "stepSize": 0.1, "maxDepth": 5, "minInstancesPerNode": 5, "minInfoGain": 0.0, "subsamplingRate": 0.8},
-    {"maxIter": 10, "stepSize": 0.05, "maxDepth": 4, "minInstancesPerNode": 10, "minInfoGain": 0.01, "subsamplingRate": 0.8},
-    {"maxIter": 20, "stepSize": 0.05, "maxDepth": 3, "minInstancesPerNode": 10, "minInfoGain": 0.0, "subsamplingRate": 0.8},
+# Default grid: tree counts for each combination of learning rate, depth, rows per leaf, gain and subsampling.
+TREE_COUNTS = (5, 10, 20)
+DEFAULT_GRID = tuple(
+    {"maxIter": trees, **rest}
+    for rest in (
+        {"stepSize": 0.1, "maxDepth": 3, "minInstancesPerNode": 5, "minInfoGain": 0.0, "subsamplingRate": 1.0},
+        {"stepSize": 0.1, "maxDepth": 5, "minInstancesPerNode": 5, "minInfoGain": 0.0, "subsamplingRate": 0.8},
+        {"stepSize": 0.05, "maxDepth": 4, "minInstancesPerNode": 10, "minInfoGain": 0.01, "subsamplingRate": 0.8},
+    )
+    for trees in TREE_COUNTS
 )
 
 

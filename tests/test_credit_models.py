@@ -1,5 +1,7 @@
 """The default model must rank applicants it has not seen, and accept a cleaned training table."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from tallyframe.plans import credit_jobs
@@ -36,3 +38,19 @@ def test_stored_model_fills_a_template(spark, data_root, tmp_path):
     assert ids == sorted(ids, reverse=True)
     predicted = {r["SK_ID_CURR"]: r["TARGET"] for r in credit_jobs.credit_train_predict(spark, folder).collect()}
     assert {r["SK_ID_CURR"]: r["TARGET"] for r in first} == predicted
+
+
+def test_risk_bands(spark, data_root):
+    draw = random.Random(2)
+    rows = [(i, int(draw.random() < 0.2), round(draw.random(), 1)) for i in range(123)]
+    found = credit_jobs.risk_bands(spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, score double")).orderBy("band").collect()
+    ordered, at, seen = sorted(rows, key=lambda r: (-r[2], r[0])), 0, 0
+    for band, r in enumerate(found, 1):
+        own = ordered[at : at + 12 + (band <= 3)]
+        at, seen = at + len(own), seen + sum(t for _, t, _ in own)
+        assert (r["band"], r["applicants"], r["defaults"]) == (band, len(own), sum(t for _, t, _ in own))
+        assert (r["min_score"], r["max_score"]) == (own[-1][2], own[0][2])
+        assert abs(r["captured"] - seen / sum(t for _, t, _ in rows)) < 1e-12
+    assert at == len(rows)
+    bands = credit_jobs.credit_risk_bands(spark, f"{data_root}/sf0.01").collect()
+    assert sum(r["applicants"] for r in bands) == spark.read.parquet(f"{data_root}/sf0.01/application_train.parquet").count()

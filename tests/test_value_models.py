@@ -5,6 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.operators.evaluation import regression_metrics
+from tallyframe.operators.models import ModelSpec, cross_validated_scores, grid_search, prepare
 from tallyframe.plans import value, value_jobs
 
 ROWS = 6000
@@ -64,3 +66,18 @@ def test_held_out_rows_never_change_their_own_screens(spark, planted):
     changed = train.withColumns({c: F.when(F.col("fold") == 1, F.col("target")).otherwise(F.col(c)) for c in NAMES})
     before, after = value.fold_screens(train), value.fold_screens(changed)
     assert before[1] == after[1] and before[0] != after[0]
+
+
+def test_one_fit_scores_all_tree_counts(spark, planted):
+    """The scores of a grid equal those of a separate fit for each combination."""
+    train = value.contiguous_folds(value.read_split(spark, planted, "train")).where("position % 3 = 0")
+    data = prepare(train, NAMES[:2], value_jobs.log_label(), dict.fromkeys(NAMES, 0.0), keep=["fold"]).cache()
+    base = ModelSpec("gbt", "gbt_regressor", {"maxDepth": 3, "seed": 5, "subsamplingRate": 0.8})
+    grid = [{"maxIter": 6, "stepSize": 0.1}, {"maxIter": 2, "stepSize": 0.1}, {"maxIter": 3, "stepSize": 0.3}]
+    found = grid_search(data, "fold", base, grid, [0])
+    for params, row in zip(grid, found.collect(), strict=True):
+        held, _ = cross_validated_scores(data, "fold", ModelSpec("gbt", "gbt_regressor", {**base.params, **params}), [0])
+        alone = regression_metrics(held, "_label", "_score", log_space=False).first()["neg_mse_log"]
+        assert abs(row["mean_test"] - alone) < 1e-9 and row["params"] == {k: str(v) for k, v in params.items()}
+    data.unpersist()
+    assert [r["best"] for r in found.collect()].count(True) == 1
