@@ -1,8 +1,9 @@
 """Toxic documents by a weighted grammar of clauses.
 
-Five small transducers read a clause one word at a time: insults, threats, the people they are aimed
-at, negation and reported speech. Composed, they turn each clause into at most one reading, such as
-"an insult aimed at somebody" or "an insult that is denied". A document's score weighs its readings;
+Small transducers read a clause one word at a time: one each for negation, reported speech, the people
+it is aimed at, threats and insults. Each passes its words on to the next, some of them marked. Composed
+into one machine, they turn a clause into a reading, such as "an insult aimed at somebody" or "an insult
+that is denied", weighted by its words of insult or threat. A document's score weighs its readings;
 single words outside such a clause don't count. Words of insult beyond the built-in list, in any
 language, and the weights of the readings are learnt from labelled documents.
 """
@@ -10,7 +11,7 @@ language, and the weights of the readings are learnt from labelled documents.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.labelled import held_out, training_texts
+from tallyframe.llm.staging import written
 from tallyframe.llm.tokens import Memo
 
 # Documents with this score or more are toxic.
@@ -38,6 +40,8 @@ READINGS = ("insult", "aimed insult", "denied insult", "reported insult", "threa
 _EDGES = "".join(chr(i) for i in range(33, 192) if not chr(i).isalnum())
 # Shortest and longest word beginnings that are learnt, beside whole words.
 BEGINNINGS = range(3, 9)
+# Longer words are not learnt.
+LONGEST_WORD = 40
 # So many times more common in toxic documents than in clean ones must a learnt word be.
 TELLING = 20
 
@@ -58,45 +62,112 @@ class Grammar:
         return chr(kind + CLAUSE_END * (chunk[-1:] in ".!?;:"))
 
 
+# Marks on words within a negation's reach, and on the end of a clause.
+DENIED, REPORTED, AIMED = 16, 32, 64
+# How a clause holds words of threat or insult: not at all, only denied ones, or others too. The mark on
+# its end begins at this bit, and its words are counted in this part of the weight.
+ABSENT, ALL_DENIED, MEANT = 0, 1, 2
+FOUND_BIT = {THREAT: 7, INSULT: 9, SUSPECT: 11}
+COUNT_BITS = 40
+COUNTED = {kind: 1 << COUNT_BITS * i for i, kind in enumerate(FOUND_BIT)}
+# Words that a negation reaches.
+REACH = 3
+
+# A transducer's next state, the symbol that it writes, and the weight, for a state and a symbol read.
+Step = Callable[[int, int], tuple[int, int, int]]
+
+
+def negation(left: int, symbol: int) -> tuple[int, int, int]:
+    """Marks threats and insults among the next words; the state is how many are left."""
+    if symbol == NEGATION:
+        return REACH, OTHER, 0
+    if symbol & CLAUSE_END:
+        return 0, symbol, 0
+    return max(left - 1, 0), symbol | DENIED if left and symbol in FOUND_BIT else symbol, 0
+
+
+def mention(kind: int, mark: int) -> Step:
+    """Marks the end of a clause with a word of this kind; the state is whether there was one."""
+
+    def step(seen: int, symbol: int) -> tuple[int, int, int]:
+        if symbol & CLAUSE_END:
+            return 0, symbol | mark if seen else symbol, 0
+        return (1, OTHER, 0) if symbol == kind else (seen, symbol, 0)
+
+    return step
+
+
+def harm(kind: int) -> Step:
+    """Counts the words of this kind in a clause, and marks its end with how they are meant."""
+
+    def step(found: int, symbol: int) -> tuple[int, int, int]:
+        if symbol & CLAUSE_END:
+            return ABSENT, symbol | found << FOUND_BIT[kind], 0
+        if symbol & ~DENIED != kind:
+            return found, symbol, 0
+        return (ALL_DENIED if symbol & DENIED and found != MEANT else MEANT), OTHER, COUNTED[kind]
+
+    return step
+
+
+TRANSDUCERS = (negation, mention(REPORT, REPORTED), mention(TARGET, AIMED), harm(THREAT), harm(INSULT), harm(SUSPECT))
+
+
+class Composition(dict):
+    """One machine that does what the given ones do one after another. Its states are theirs together, and
+    it holds the transitions that it has met: (next state, written symbol, weight) by (state, symbol)."""
+
+    def __init__(self, machines: Sequence[Step]):
+        super().__init__()
+        self.machines, self.start = machines, (0,) * len(machines)
+
+    def __missing__(self, key: tuple[tuple[int, ...], int]) -> tuple[tuple[int, ...], int, int]:
+        states, symbol = key
+        after, total = [], 0
+        for machine, state in zip(self.machines, states, strict=True):
+            state, symbol, weight = machine(state, symbol)
+            after.append(state)
+            total += weight
+        self[key] = tuple(after), symbol, total
+        return self[key]
+
+
+CLAUSES = Composition(TRANSDUCERS)
+
+
 def read_clauses(symbols: str) -> list[int]:
     """The words of insult or threat in all clauses with each of `READINGS`, then the suspected
     insults by the same readings and, if there are any, the words of the text: in a long one, some are
     chance.
 
-    Each transducer keeps one state within the clause. Negation holds for the three words after it;
-    reported speech holds for the rest of the clause; a target counts anywhere in the clause.
+    Negation holds for the three words after it; reported speech and a target count anywhere in the
+    clause. A threat counts in clauses with a target and without an insult.
     """
     readings = [0] * len(READINGS)
-    insults = threats = suspects = reach = 0
-    target = reported = denied = doubted = False
+    state, weight = CLAUSES.start, 0
     for symbol in [*map(ord, symbols), CLAUSE_END]:
-        kind = symbol % CLAUSE_END
-        if kind == NEGATION:
-            reach = 4
-        elif kind == REPORT:
-            reported = True
-        elif kind == TARGET:
-            target = True
-        elif kind in (INSULT, THREAT):
-            denied = reach > 0 and (denied or not insults + threats)
-            insults, threats = insults + (kind == INSULT), threats + (kind == THREAT)
-        elif kind == SUSPECT:
-            doubted = reach > 0 and (doubted or not suspects)
-            suspects += 1
-        reach = max(reach - 1, 0)
+        state, _, more = CLAUSES[state, symbol % CLAUSE_END]
+        weight += more
         if symbol >= CLAUSE_END:
-            if insults:
-                readings[2 if denied else 3 if reported else 1 if target else 0] += insults
-            elif threats and target:
-                readings[5 if denied or reported else 4] += threats
-            if suspects:
-                readings[8 if doubted else 9 if reported else 7 if target else 6] += suspects
-            insults = threats = suspects = reach = 0
-            target = reported = denied = doubted = False
+            state, end, _ = CLAUSES[state, CLAUSE_END]
+            if weight:
+                _weigh(end, weight, readings)
+                weight = 0
     readings[10] = len(symbols) if any(readings[6:10]) else 0
     return readings
 
 
+def _weigh(end: int, weight: int, readings: list[int]) -> None:
+    """Add a clause's words to its readings, by the marks on its end."""
+    found = {kind: end >> bit & 3 for kind, bit in FOUND_BIT.items()}
+    words = {kind: weight // one % (1 << COUNT_BITS) for kind, one in COUNTED.items()}
+    for kind, first in ((INSULT, 0), (SUSPECT, 6)):
+        if found[kind]:
+            readings[first + (2 if found[kind] == ALL_DENIED else 3 if end & REPORTED else 1 if end & AIMED else 0)] += words[kind]
+    if found[THREAT] and not found[INSULT] and end & AIMED:
+        readings[5 if found[THREAT] == ALL_DENIED or end & REPORTED else 4] += words[THREAT]
+
+
 BASE = Grammar(
     {
         **dict.fromkeys(REPORTS, REPORT),
@@ -119,34 +190,51 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + np.log1p(readings) @ self.weights[1:], -30, 30)))
 
 
-def learn_insults(words_of: list[set[str]], toxic: list[bool], known: Iterable[str] = INSULTS) -> Grammar:
+def _patterns(word: str) -> list[str]:
+    return [word + "$", *(word[:n] for n in BEGINNINGS if len(word) >= n)]
+
+
+def found_patterns(sample: DataFrame, among: Collection[str] | None = None) -> DataFrame:
+    """`pattern` and `document`, a number: words of each text, with a dollar sign, and beginnings that several
+    of its words share. Only those in `among`, if given."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits = Memo(lambda word: [p for p in _patterns(word) if among is None or p in among], 100_000)
+        for batch in batches:
+            for document, text in zip(batch["document"].to_pylist(), batch["text"], strict=True):
+                words = {w for x in text.as_py().lower().split() if len(w := x.strip(_EDGES)) <= LONGEST_WORD}
+                met = Counter(p for w in words for p in hits[w])
+                found = sorted(p for p, n in met.items() if n > 1 or p.endswith("$"))
+                yield pa.RecordBatch.from_pydict({"pattern": pa.array(found, pa.string()), "document": pa.array([document] * len(found), pa.int64())})
+
+    return sample.select("document", "text").mapInArrow(find, "pattern string, document long")
+
+
+def learn_insults(sample: DataFrame) -> Grammar:
     """Add words, and beginnings of several words of a text, that toxic documents share and clean
-    ones hardly have.
+    ones hardly have, from rows of document, text and label.
 
     They are taken greedily by how many toxic documents they explain that nothing taken before does,
-    so the chance words of a few copies add nothing.
+    so the chance words of a few copies add nothing. Texts stay in the tasks: only patterns that many toxic
+    documents share are gathered.
     """
-    known = set(known)
-    bad = [words for words, is_toxic in zip(words_of, toxic, strict=True) if is_toxic]
-    clean = len(words_of) - len(bad)
-    least = max(3, len(bad) // 100)
-
-    def patterns(word: str) -> list[str]:
-        return [word + "$", *(word[:n] for n in BEGINNINGS if len(word) >= n)]
-
-    def found_in(words: set[str]) -> set[str]:
-        met = Counter(p for w in words for p in hits[w])
-        return {p for p, n in met.items() if n > 1 or p.endswith("$")}
-
-    hits = Memo(patterns)
-    left = [found_in(words) for words in bad if not words & known]
-    seen = Counter(p for found in left for p in found)
-    possible = {p for p, n in seen.items() if n >= least}
-    hits = Memo(lambda word: [p for p in patterns(word) if p in possible])
-    in_clean = Counter(p for words, bad in zip(words_of, toxic, strict=True) if not bad for p in found_in(words))
-    possible = {p for p in possible if seen[p] * clean >= TELLING * in_clean[p] * (len(words_of) - clean)}
-    taken: list[str] = []
-    left = [found & possible for found in left]
+    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    bad, clean = sizes.get(1, 0), sum(n for label, n in sizes.items() if label != 1)
+    least = max(3, bad // 100)
+    toxic = sample.where("label = 1")
+    known = found_patterns(toxic, frozenset(w + "$" for w in INSULTS)).select("document").distinct()
+    open_ones = written(toxic.join(F.broadcast(known), "document", "left_anti"), "unexplained")
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("pattern").agg(F.count(F.lit(1)).alias("n"))
+
+    seen = {r["pattern"]: r["n"] for r in counts(found_patterns(open_ones)).where(F.col("n") >= least).collect()}
+    in_clean = Counter({r["pattern"]: r["n"] for r in counts(found_patterns(sample.where("label <> 1"), frozenset(seen))).collect()})
+    telling = frozenset(p for p, n in seen.items() if n * clean >= TELLING * in_clean[p] * bad)
+    texts: dict[int, set[str]] = {}
+    for r in found_patterns(open_ones, telling).collect():
+        texts.setdefault(r["document"], set()).add(r["pattern"])
+    taken, left = [], list(texts.values())
     while True:
         seen = Counter(p for found in left for p in found)
         best = max(seen, key=lambda p: (seen[p] - in_clean[p], -len(p), p), default=None)
@@ -172,19 +260,12 @@ def fit_weights(readings: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityModel:
     """Learn from at most `rows` documents with a `toxic` label of 1 or 0; without any, the built-in
     words and weights hold."""
-
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [sorted({w.strip(_EDGES) for w in text.as_py().lower().split()}) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), batch["label"]], ["words", "label"])
-
-    sample = training_texts(docs, labels, "toxic", rows)
-    found = sample.mapInArrow(distinct_words, "words array<string>, label int").toArrow()
-    toxic = [y == 1 for y in found["label"].to_pylist()]
-    if not any(toxic) or all(toxic):
+    sample = written(training_texts(docs, labels, "toxic", rows).withColumn("document", F.monotonically_increasing_id()), "toxic-sample")
+    toxic = {r["label"] == 1 for r in sample.select("label").distinct().collect()}
+    if toxic != {True, False}:
         return ToxicityModel()
-    model = ToxicityModel(learn_insults([set(words.as_py()) for words in found["words"]], toxic))
-    read = count_readings(sample, model).collect()
+    model = ToxicityModel(learn_insults(sample))
+    read = count_readings(sample, model).select("readings", "label").collect()
     order = sorted((list(r["readings"]), r["label"]) for r in read)
     weights = fit_weights(np.array([x for x, _ in order], float), np.array([y == 1 for _, y in order], float))
     return ToxicityModel(model.grammar, weights)

@@ -64,6 +64,27 @@ def test_clauses_are_read_with_their_context():
     assert read("The storm may hurt trade. You know.") == [0] * 6
 
 
+def test_composed_transducers_equal_running_them_in_turn():
+    draw = random.Random(12)
+    kinds = [toxicity.OTHER, toxicity.TARGET, toxicity.NEGATION, toxicity.REPORT, toxicity.INSULT, toxicity.THREAT, toxicity.SUSPECT, toxicity.CLAUSE_END]
+    for _ in range(300):
+        symbols = draw.choices(kinds, k=40)
+        composed, total, state = [], 0, toxicity.CLAUSES.start
+        for symbol in symbols:
+            state, written, weight = toxicity.CLAUSES[state, symbol]
+            composed.append(written)
+            total += weight
+        in_turn, sum_of_weights = symbols, 0
+        for machine in toxicity.TRANSDUCERS:
+            state, written = 0, []
+            for symbol in in_turn:
+                state, out, weight = machine(state, symbol)
+                written.append(out)
+                sum_of_weights += weight
+            in_turn = written
+        assert (composed, total) == (in_turn, sum_of_weights)
+
+
 def test_suspected_insults_are_read_with_their_context():
     grammar = toxicity.Grammar(toxicity.BASE.words, frozenset(["blorg"]))
 
