@@ -24,20 +24,6 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def nan_to_null(c: ColumnOrName) -> Column:
-    """NaN is a value in Spark; the feature logic treats it as missing."""
-    return F.nanvl(col(c), F.lit(None).cast("double"))
-
-
-def nans_to_null(df: DataFrame) -> DataFrame:
-    """Replace NaN by NULL in every float or double column, in one projection."""
-    exprs = [
-        f"CAST(nanvl({quote(n)}, CAST(NULL AS DOUBLE)) AS {t}) AS {quote(n)}" if t in ("double", "float") else quote(n)
-        for n, t in df.dtypes
-    ]
-    return df.sparkSession.sql(f"SELECT {', '.join(exprs)} FROM {{t}}", t=df)
-
-
 def sentinel_to_null(c: ColumnOrName, value) -> Column:
     """NULL where the column holds a placeholder value (for example 365243 or 'XNA')."""
     return F.nullif(col(c), F.lit(value))
@@ -76,29 +62,6 @@ def weighted_sum(weights: Mapping[str, float]) -> Column:
     return total
 
 
-def fill_missing(c: ColumnOrName, value) -> Column:
-    return F.coalesce(col(c), F.lit(value))
-
-
-def update_where(pred: Column, c: ColumnOrName, value: ColumnOrName) -> Column:
-    """Overwrite the column on rows where the predicate holds."""
-    v = value if isinstance(value, Column) else F.lit(value)
-    return F.when(pred, v).otherwise(col(c))
-
-
-def log_target(c: ColumnOrName) -> Column:
-    return F.log1p(col(c).cast("double"))
-
-
-def unlog_target(c: ColumnOrName) -> Column:
-    return F.expm1(col(c).cast("double"))
-
-
-def first_nonzero(columns: Iterable[ColumnOrName]) -> Column:
-    """First non-zero value in column order, else 0."""
-    return F.coalesce(*[F.nullif(col(c), F.lit(0)) for c in columns], F.lit(0.0))
-
-
 def outside_bounds(bounds: Mapping[str, tuple[float | None, float | None]]) -> Column:
     """Names of the columns whose value lies outside its inclusive [low, high].
 
@@ -112,8 +75,3 @@ def outside_bounds(bounds: Mapping[str, tuple[float | None, float | None]]) -> C
 def drop_outliers(df: DataFrame, bounds: Mapping[str, tuple[float | None, float | None]]) -> DataFrame:
     """The rows that have no value outside its bounds."""
     return df.where(F.size(outside_bounds(bounds)) == 0)
-
-
-def split_roles(df: DataFrame, id_col: str, label: str | None = None) -> tuple[DataFrame, list[str]]:
-    """The table unchanged and its feature columns (everything except the id and the label)."""
-    return df, [c for c in df.columns if c not in (id_col, label)]

@@ -56,11 +56,6 @@ def count_and_size(column: str, prefix: str = "") -> list[str]:
     return [f"count({quote(column)}) AS {quote(prefix + 'count_' + column)}", f"count(1) AS {quote(prefix + 'size')}"]
 
 
-def flag_rate(pred: Column) -> Column:
-    """Share of rows where the predicate holds; NULL predicates count as not holding."""
-    return F.avg(F.when(pred, 1.0).otherwise(0.0))
-
-
 def nested_aggregate(
     df: DataFrame,
     outer: Sequence[str],

@@ -74,13 +74,6 @@ def attach(left: DataFrame, features: DataFrame, on: Sequence[str] | str) -> Dat
     return left.join(features, on, "left")
 
 
-def attach_checked(left: DataFrame, features: DataFrame, on: Sequence[str] | str, left_name: str = "left") -> DataFrame:
-    """`attach` after verifying that both sides hold each key at most once."""
-    keys = [on] if isinstance(on, str) else list(on)
-    check_one_to_one({"features": features, left_name: left}, keys)
-    return attach(left, features, keys)
-
-
 @dataclass(frozen=True)
 class GroupRecipe:
     """Statistics of columns within groups defined by `keys`: [(column, statistic), ...]."""

@@ -469,10 +469,6 @@ def fold_report(spark: SparkSession, path: str) -> DataFrame:
     return per.unionByName(mean)
 
 
-def insample_auc(spark: SparkSession, path: str) -> DataFrame:
-    return roc_auc(spark.read.parquet(f"{path}/insample"), "TARGET", "score")
-
-
 def credit_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_report(spark, model_stage(spark, data_dir, MAIN_MODEL).path)
 

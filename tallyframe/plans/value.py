@@ -95,10 +95,6 @@ def fold_screens(folded: DataFrame) -> dict[int, ColumnScreens]:
     return screens_without_fold(folded, "fold", ID, TARGET, [c for c in feature_names(folded) if c != "fold"], MIN_EQUAL, MIN_CLOSE, CLOSE_TOLERANCE)
 
 
-def row_statistics(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.withColumns(rowwise.row_stats(columns))
-
-
 def features_table(df: DataFrame, kept: list[str]) -> DataFrame:
     """ID, split, kept features, row statistics over them, position flags; then zeros as NULL."""
     stats = rowwise.row_stats(kept)
