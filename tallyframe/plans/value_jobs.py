@@ -17,14 +17,14 @@ from tallyframe.functions.columns import quote
 from tallyframe.functions.moments import project
 from tallyframe.operators.evaluation import regression_metrics
 from tallyframe.operators.models import (
-    ModelSpec, compare_models, cross_validated_scores, fit, fit_many, grid_search, prepare, score, training_means,
+    ModelSpec, compare_models, cross_validated_scores, fit, grid_search, prepare, score, training_means,
 )
 from tallyframe.operators.sequences import (
     cutoff_scores, match_report, override_predictions, per_lag_columns, single_series, unique_keys,
 )
 from tallyframe.plans import value as V
 from tallyframe.plans.credit_jobs import store
-from tallyframe.sources.stages import input_fingerprint
+from tallyframe.sources.stages import fresh_path, input_fingerprint, write_table
 from tallyframe.sources.tables import table_path
 
 STAGE_VERSION = 1
@@ -230,37 +230,35 @@ def value_baseline_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_screens_stage(spark: SparkSession, data_dir: str, spec: ModelSpec = REGRESSOR):
     """Screens and a regressor fitted without each fold, and the errors on that fold."""
     fp = _fp(spark, data_dir, "fold_screens", [spec.kind, dict(spec.params)])
-    cached = []
+
+    def held_out_scores(train: DataFrame, fold: int, kept: list[str]) -> str:
+        """Where the scores of one fold are written, from a model of the others."""
+        table = V.features_table(train, kept)
+        features = [c for c in table.columns if c not in (V.ID, "split")]
+        rows = table.join(train.select(V.ID, V.TARGET, "fold"), V.ID)
+        # Missing values are filled with means of the other folds, too.
+        means = training_means(rows.where(F.col("fold") != fold), features)
+        prepared = prepare(rows, features, log_label(), means, keep=["fold"]).cache()
+        try:
+            scored = score(fit(prepared.where(F.col("fold") != fold), spec), prepared.where(F.col("fold") == fold), spec)
+            scored = scored.select("fold", F.col("_label").alias("log_label"), F.col("_score").alias("log_prediction"))
+            return write_table(scored, fresh_path(spark, "fold_scores"))
+        finally:
+            prepared.unpersist()
 
     def build():
         train = V.contiguous_folds(_train(spark, data_dir)).withColumn("split", F.lit("train"))
         screens = V.fold_screens(train.drop("split"))
-        labels = train.select(V.ID, V.TARGET, "fold")
-        for fold, found in screens.items():
-            table = V.features_table(train, found.kept)
-            features = [c for c in table.columns if c not in (V.ID, "split")]
-            rows = table.join(labels, V.ID)
-            # Missing values are filled with means of the other folds, too.
-            means = training_means(rows.where(F.col("fold") != fold), features)
-            cached.append(prepare(rows, features, log_label(), means, keep=["fold"]).cache())
-        models = fit_many([(df.where(F.col("fold") != fold), spec) for fold, df in zip(screens, cached, strict=True)])
-        held = None
-        for fold, df, model in zip(screens, cached, models, strict=True):
-            part = score(model, df.where(F.col("fold") == fold), spec)
-            held = part if held is None else held.unionByName(part)
-        heldout = held.select("fold", F.col("_label").alias("log_label"), F.col("_score").alias("log_prediction"))
+        # One fold at a time: each has a plan of its own, as wide as the table.
+        paths = [held_out_scores(train, fold, found.kept) for fold, found in screens.items()]
         rows = [(int(fold), *stats) for fold, found in screens.items() for stats in found.target_stats]
         return {
             "screens": spark.createDataFrame(rows, "fold int, column string, equal bigint, close bigint, kept boolean"),
-            "heldout": heldout,
+            "heldout": spark.read.parquet(*paths),
             "metrics": lambda path: fold_errors(spark.read.parquet(f"{path}/heldout")),
         }
 
-    try:
-        return store(spark).write_many("value_fold_screens", fp, build)
-    finally:
-        for df in cached:
-            df.unpersist()
+    return store(spark).write_many("value_fold_screens", fp, build)
 
 
 def value_cv_fold_screens(spark: SparkSession, data_dir: str) -> DataFrame:
