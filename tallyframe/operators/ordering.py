@@ -79,6 +79,17 @@ def assign_stratified_folds(df: DataFrame, label: str, order: str, k: int) -> Da
     return assign_contiguous_folds(ranked, "_pos", k, [label]).drop("_pos")
 
 
+def assign_group_folds(groups: DataFrame, key: str, size: str, k: int) -> DataFrame:
+    """`fold` for whole groups, one row each with a unique `key` and its `size`.
+
+    Groups are dealt in turn, the largest first. So the sizes of two folds differ by no more than the
+    largest group.
+    """
+    ordered = groups.withColumn("_order", F.struct((-F.col(size)).alias("size"), F.col(key).alias("key")))
+    ranked = rank_within(ordered, [], "_order", "_rank")
+    return ranked.withColumn("fold", (F.col("_rank") % k).cast("int")).drop("_order", "_rank")
+
+
 def periodic_flags(position: Column, periods: Sequence[int], offset: int = 2, prefix: str = "index") -> dict[str, Column]:
     """`{prefix}{i}` = 1 when (position + offset) is divisible by i, else 0."""
     return {f"{prefix}{i}": ((position + offset) % i == 0).cast("int") for i in periods}

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tallyframe.functions import rowwise
 from tallyframe.functions.columns import quote, zeros_to_null
 from tallyframe.functions.moments import project
-from tallyframe.operators.ordering import assign_contiguous_folds
+from tallyframe.operators.links import connected_components
+from tallyframe.operators.ordering import assign_contiguous_folds, assign_group_folds
 from tallyframe.operators.screening import ColumnScreens, constant_columns, duplicate_columns, screens_without_fold, target_matches
 from tallyframe.operators.sequences import compile_matches, lag_matches, recovered_per_lag
+from tallyframe.sources.stages import stored
 from tallyframe.sources.tables import read_with_position, stack_splits, table_path, value_schema
 
 ID = "ID"
@@ -141,5 +143,22 @@ def compiled(both: DataFrame, matches: DataFrame, cutoff: int | None = None) ->
     return compile_matches(id_rows(both), matches, cutoff)
 
 
+def series_chains(rows: DataFrame, matches: DataFrame, k: int = FOLDS) -> DataFrame:
+    """ID, split, chain, chain_rows and fold of all `rows` (ID, split, position).
+
+    A chain holds all rows that `matches` connect, directly or through others, and is named by its
+    smallest ID. Training chains are dealt whole to k folds; test rows have none.
+    """
+    row, source = (F.struct("split", F.col(c).alias("position")) for c in ("id", "source"))
+    found = connected_components(matches.select(row.alias("a"), source.alias("b")))
+    rows = rows.select(ID, "split", F.struct("split", "position").alias("node"))
+    placed = stored(rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "chains")
+    chains = placed.groupBy("component").agg(F.min(ID).alias("chain"), F.count(F.lit(1)).alias("chain_rows"))
+    chains = stored(chains, "chain_sizes")
+    folds = assign_group_folds(chains.where("component.split = 'train'"), "component", "chain_rows", k)
+    chains = chains.join(folds.select("component", "fold"), "component", "left")
+    return placed.join(chains, "component").select(ID, "split", "chain", "chain_rows", "fold")
+
+
 def nonzero_log_mean_column(df: DataFrame) -> DataFrame:
     return df.withColumn("fallback", rowwise.nonzero_log_mean(rowwise.cells(feature_names(df))))

@@ -357,6 +357,15 @@ def compile_lag_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(V.ID, "split", "first_lag", "compiled")
 
 
+def value_series_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows grouped by the series they show, and folds that keep each group together.
+
+    A model is then never tested on a shifted copy of a row that it has learnt from.
+    """
+    rows = stacked(spark, data_dir).select(V.ID, "split", "position")
+    return V.series_chains(rows, matches(spark, data_dir).where(F.col("lag") < V.TEST_CUTOFF))
+
+
 def _train_compiled(spark, data_dir):
     both = stacked(spark, data_dir)
     train = both.where(F.col("split") == "train")

@@ -173,3 +173,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:16]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of `df`, computed once and read from a new folder under the shared folder."""
+    path = fresh_path(df.sparkSession, name)
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, path))
