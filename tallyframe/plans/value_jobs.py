@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions import rowwise
 from tallyframe.functions.columns import quote
 from tallyframe.functions.moments import project
+from tallyframe.operators.column_order import discover_column_groups
 from tallyframe.operators.evaluation import regression_metrics
 from tallyframe.operators.models import (
     ModelSpec, compare_models, cross_validated_scores, fit, grid_search, prepare, score, training_means,
@@ -82,6 +83,27 @@ def column_groups_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.column_groups(spark, data_dir)
 
 
+def found_groups_stage(spark: SparkSession, data_dir: str):
+    """Column groups found in the value tables, written in the form of the table `column_groups`."""
+    def build():
+        both = stacked(spark, data_dir)
+        # Test rows carry the mean target, which says nothing about them.
+        known = both.withColumn(V.TARGET, F.when(F.col("split") == "train", F.col(V.TARGET)))
+        found = discover_column_groups(known, "split", V.TARGET, V.feature_names(both))
+        rows = [(g, i, c) for g, columns in enumerate(found) for i, c in enumerate([*V.BOOKKEEPING_NAMES, *columns])]
+        return spark.createDataFrame(rows, "group_no int, col_pos int, column_name string")
+
+    return store(spark).run("column_groups_discover", _fp(spark, data_dir, "found_groups"), build)
+
+
+def column_groups_discover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered column groups, found from the cells where nobody has listed them."""
+    found = spark.read.parquet(found_groups_stage(spark, data_dir).path).where(~F.col("column_name").isin(*V.BOOKKEEPING_NAMES))
+    return found.select(
+        F.col("column_name").alias("column"), "group_no", (F.col("col_pos") - len(V.BOOKKEEPING_NAMES)).cast("int").alias("position")
+    )
+
+
 def _train(spark, data_dir):
     return V.read_split(spark, data_dir, "train")
 
