@@ -46,9 +46,10 @@ def single_values(df: DataFrame, split: str, columns: Sequence[str]) -> DataFram
     """
     cells = ", ".join(f"CAST({quote(c)} AS DOUBLE)" for c in columns)
     rows = df.selectExpr(f"{quote(split)} AS split", f"transform(array({cells}), (x, i) -> struct(x AS value, i AS column)) AS cells")
-    rows = rows.selectExpr("split", "array_sort(filter(cells, c -> c.value <> 0)) AS cells")
-    alone = "NOT (c.value <=> get(cells, i - 1).value) AND NOT (c.value <=> get(cells, i + 1).value)"
-    rows = rows.selectExpr("split", f"filter(cells, (c, i) -> {alone}) AS cells").where(F.size("cells") >= MIN_VALUES)
+    # `sorted` is bound once: Spark would otherwise put the whole sort in place of its name, for every cell.
+    alone = "NOT (c.value <=> get(sorted, i - 1).value) AND NOT (c.value <=> get(sorted, i + 1).value)"
+    single = f"transform(array(array_sort(filter(cells, c -> c.value <> 0))), sorted -> filter(sorted, (c, i) -> {alone}))[0]"
+    rows = rows.selectExpr("split", f"{single} AS cells").where(F.size("cells") >= MIN_VALUES)
     least = f"array_min(transform(cells, c -> xxhash64(c.value, {BAND_ROWS} * band + r)))"
     bands = f"transform(sequence(0, {BANDS - 1}), band -> xxhash64(band, transform(sequence(0, {BAND_ROWS - 1}), r -> {least})))"
     rows = rows.dropDuplicates(["split", "cells"]).selectExpr(
