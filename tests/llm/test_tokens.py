@@ -14,7 +14,7 @@ TEXTS = [
     None, "", " ", "\n", "a", "Don't stop: we'll go, you'd see!", "two  spaces   and three ", "\tTab\r\nand line\n\n ends \n",
     "Größe, naïve café ÉTÉ ß", "日本語のテキスト 123 ４５", "<|endoftext|> is text here", "aaaaaaaaaaaaaaaaaaaaaa", "x\x1cy\x85z\xa0w",
     "word " * 5000, "Σίσυφος ΟΔΟΣ", "🙂🙃 👩‍👩‍👧",
-]
+]
 DIR = os.environ.get("TOKENIZER_DIR", "")
 
 

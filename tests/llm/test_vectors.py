@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from tallyframe.llm import components, neighbours, vector_duplicates
+from tallyframe.llm import neighbours, vector_duplicates
+from tallyframe.operators.links import connected_components
 
 
 @pytest.fixture(scope="module")
@@ -66,8 +67,7 @@ def test_search_beside_a_much_longer_vector(spark):
 
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 200), (None, 5)]
-    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert {r["node"]: r["component"] for r in found} == {
-        **dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 140), 100), 200: 200, 201: 200
-    }
-    assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    expected = dict.fromkeys(range(41), 0) | dict.fromkeys(range(100, 140), 100) | {200: 200, 201: 200}
+    assert {r["node"]: r["component"] for r in found} == expected
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
