@@ -27,7 +27,7 @@ def test_streamed_nan_counts_as_missing(spark, tmp_path):
     rows = [(1, 9, 0.0, 1, -10.0, nan, 50.0, nan), (2, 9, 0.0, 1, -10.0, -8.0, 50.0, 60.0)]
     names = [part.split()[0] for part in CREDIT_SCHEMAS["installments_payments"].split(",")]
     values = dict(zip(["SK_ID_PREV", "SK_ID_CURR", "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT",
-                       "DAYS_ENTRY_PAYMENT", "AMT_INSTALMENT", "AMT_PAYMENT"], range(8)))
+                       "DAYS_ENTRY_PAYMENT", "AMT_INSTALMENT", "AMT_PAYMENT"], range(8)))
     table = spark.createDataFrame([tuple(r[values[n]] for n in names) for r in rows], CREDIT_SCHEMAS["installments_payments"])
     table.write.parquet(str(tmp_path / "in"))
     run_stream_rollup(spark, str(tmp_path / "in"), str(tmp_path / "checkpoint"), str(tmp_path / "out"))

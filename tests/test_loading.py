@@ -37,4 +37,4 @@ def test_column_groups_from_headers(spark, tmp_path):
     found = groups_from_headers(spark, files, {0: ["m", "n"]}, ("", "value_count"), {"8.50E+43": "850e41"}).collect()
     assert {r["group_no"]: r["columns"] for r in found} == {
         0: ["m", "n"], 2: [" x ", 'b,"1"\nc', "850e41", "X", "x", "X"], 5: ["only"], 6: []
-    }
+    }
