@@ -2,8 +2,11 @@
 
 import random
 
+import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from tallyframe.operators.models import ModelSpec, cross_validated_scores, prepare
 from tallyframe.plans import credit_jobs
 
 
@@ -54,3 +57,13 @@ def test_risk_bands(spark, data_root):
     assert at == len(rows)
     bands = credit_jobs.credit_risk_bands(spark, f"{data_root}/sf0.01").collect()
     assert sum(r["applicants"] for r in bands) == spark.read.parquet(f"{data_root}/sf0.01/application_train.parquet").count()
+
+
+@pytest.mark.parametrize("kind", ["rf_classifier", "logistic"])
+def test_classifiers_score_rows_in_a_session_that_observes(spark, kind):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    rows = spark.range(60).select((F.col("id") % 2).alias("x"), (F.col("id") % 2).alias("y"), (F.col("id") % 3).alias("fold"))
+    held, _ = cross_validated_scores(prepare(rows, ["x"], "y", {"x": 0.0}, ["fold"]), "fold", ModelSpec(kind, kind, {}), range(3))
+    assert all((r["_score"] > 0.5) == (r["_label"] == 1) for r in held.collect()) and held.count() == 60
