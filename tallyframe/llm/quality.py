@@ -14,14 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.labelled import held_out, training_texts
+from tallyframe.llm.labelled import held_out, labelled_texts
+from tallyframe.llm.staging import written
+from tallyframe.operators.ordering import prefix_sums, rank_within
 
-# Labelled documents that a model learns from, and pairs made from them.
-TRAIN_ROWS = 12_000
-TRAIN_PAIRS = 200_000
+# Documents of the rarer kind that each one of the other kind is compared with.
+PARTNERS = 8
 # The score, from 0 to 1, of a document that lies exactly at the threshold.
 AT_THRESHOLD = 0.3
 
@@ -74,46 +77,80 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.ranks(figures) - self.threshold, -30, 30)) / odds)
 
 
-def fit_ranking(figures: np.ndarray, good: np.ndarray, pairs: int = TRAIN_PAIRS, seed: int = 7) -> QualityModel:
-    """Learn from random pairs of a good and a poor document by logistic loss on their difference.
+def _pairs(numbered: DataFrame, good: int, poor: int) -> DataFrame:
+    """Differences (features, label) between good and poor documents, each kind numbered by `place`.
+
+    Every document takes part: each of the more frequent kind meets `PARTNERS` of the other, in turn.
+    Every second difference is taken the other way round, so that there are two classes.
+    """
+    most, fewer = (1, 0) if good >= poor else (0, 1)
+    turns = F.explode(F.sequence(F.lit(0), F.lit(PARTNERS - 1))).alias("turn")
+    many = numbered.where(F.col("label") == most).select(F.col("x").alias("one"), "place", turns)
+    many = many.withColumn("place", (F.col("place") * PARTNERS + F.col("turn")) % min(good, poor))
+    few = numbered.where(F.col("label") == fewer).select(F.col("x").alias("other"), "place")
+    turned = F.col("turn") % 2 == 0
+    difference = F.zip_with("one", "other", lambda a, b: F.when(turned, a - b).otherwise(b - a))
+    return many.join(few, "place").select(
+        array_to_vector(difference).alias("features"), F.when(turned, float(most)).otherwise(float(fewer)).alias("label")
+    )
+
+
+def _threshold(ranked: DataFrame, good: int, poor: int) -> float:
+    """The score that tells the labels (1: good) apart with the fewest errors; of several, the middle one."""
+    per_score = ranked.groupBy("rank").agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("poor"))
+    cuts = prefix_sums(per_score, [], "rank", ["good", "poor"])
+    cuts = written(cuts.select("rank", (F.col("_before_good") + poor - F.col("_before_poor")).alias("errors")), "quality-cuts")
+    least, top = cuts.agg(F.min("errors"), F.max("rank")).first()
+    if good < least:
+        return top
+    above = cuts.where(F.col("errors") == least).agg(F.percentile_approx("rank", 0.5, 1_000_000)).first()[0]
+    below = cuts.where(F.col("rank") < above).agg(F.max("rank")).first()[0]
+    return above if below is None else (below + above) / 2
+
+
+def fit_ranking(found: DataFrame) -> QualityModel:
+    """Learn from all rows (doc_id, x, label), by logistic loss on the differences of good and poor documents.
 
     The threshold is the quantile of the learnt scores that tells the labels apart best. Without
     documents of both kinds, every document is good enough.
     """
-    width = figures.shape[1] if figures.ndim == 2 else len(text_figures(""))
-    if not good.any() or good.all():
+    width = len(text_figures(""))
+    cells = [F.col("x")[i] for i in range(width)]
+    totals = found.agg(
+        F.count_if(F.col("label") == 1), F.count_if(F.col("label") != 1), *map(F.avg, cells), *map(F.stddev_pop, cells)
+    ).first()
+    good, poor = totals[:2]
+    if not good or not poor:
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    centre, scale = figures.mean(0), figures.std(0) + 1e-6
-    x = np.clip((figures - centre) / scale, -8, 8)
-    draw = np.random.default_rng(seed)
-    better, worse = draw.choice(np.flatnonzero(good), pairs), draw.choice(np.flatnonzero(~good), pairs)
-    difference, weights = x[better] - x[worse], np.zeros(width)
-    for _ in range(25):  # Newton's steps on a convex loss
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ lost / pairs - 1e-3 * weights
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs + 1e-3 * np.eye(width)
-        weights = weights + np.linalg.solve(curve, slope)
-    order = np.argsort(x @ weights, kind="stable")
-    ranked, is_good = (x @ weights)[order], good[order]
-    # Errors when everything below a quantile is rejected; poor and good documents count as they come.
-    errors = np.concatenate([[0], np.cumsum(is_good)]) + np.concatenate([np.cumsum(~is_good[::-1])[::-1], [0]])
-    best = np.flatnonzero(errors == errors.min())
-    cut = int(best[len(best) // 2])
-    below, above = ranked[max(cut - 1, 0)], ranked[min(cut, len(ranked) - 1)]
-    return QualityModel(centre, scale, weights, float((below + above) / 2))
-
-
-def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> QualityModel:
-    """Learn from at most `rows` documents with a `quality` label of 1 (good) or 0."""
+    centre, scale = np.array(totals[2 : 2 + width]), np.array(totals[2 + width :]) + 1e-6
+    limits = [F.array(*[F.lit(float(v)) for v in values]) for values in (centre, scale)]
+    moved = F.zip_with(F.zip_with("x", limits[0], lambda x, c: x - c), limits[1], lambda x, s: x / s)
+    clipped = F.transform(moved, lambda v: F.greatest(F.lit(-8.0), F.least(F.lit(8.0), v)))
+    rows = found.select(
+        clipped.alias("x"), (F.col("label") == 1).cast("int").alias("label"),
+        F.struct(F.xxhash64("doc_id").alias("at"), F.col("doc_id"), F.col("x")).alias("order"),
+    )
+    numbered = written(rank_within(rows, ["label"], "order", "place").drop("order"), "quality-rows")
+    learner = LogisticRegression(fitIntercept=False, standardization=False, regParam=1e-3, maxIter=50)
+    weights = learner.fit(written(_pairs(numbered, good, poor), "quality-pairs")).coefficients.toArray()
+    products = F.zip_with("x", F.array(*[F.lit(float(w)) for w in weights]), lambda x, w: x * w)
+    ranked = numbered.select(F.aggregate(products, F.lit(0.0), lambda a, b: a + b).alias("rank"), "label")
+    return QualityModel(centre, scale, weights, float(_threshold(ranked, good, poor)))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from every document with a `quality` label of 1 (good) or 0 outside the held-out fifth."""
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_figures(text.as_py()) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch["label"]], ["x", "label"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(found, pa.list_(pa.float64())), batch["label"]], ["doc_id", "x", "label"]
+            )
 
-    sample = training_texts(docs, labels, "quality", rows).mapInArrow(figures, "x array<double>, label int")
-    found = sorted((list(r["x"]), r["label"]) for r in sample.collect())
-    return fit_ranking(np.array([x for x, _ in found], float), np.array([y == 1 for _, y in found], bool))
+    texts = labelled_texts(docs, labels, "quality")
+    schema = texts.select("doc_id", F.array(F.lit(0.0)).alias("x"), "label").schema
+    return fit_ranking(written(texts.mapInArrow(figures, schema), "quality-figures"))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

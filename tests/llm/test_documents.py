@@ -5,6 +5,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyframe.llm import extraction, near_duplicates, quality, secret_scan, toxicity
@@ -44,6 +45,15 @@ def test_held_out_documents_are_told_apart(corpus, report, label):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_quality_is_learnt_from_every_label(spark):
+    """One poor document among thousands of good ones, all made up, still sets what is poor."""
+    ids = spark.range(30_000).withColumn("poor", F.col("id") == 20_001)
+    text = F.when(F.col("poor"), F.repeat(F.lit("### "), 40)).otherwise(F.repeat(F.lit("plain words "), 20))
+    docs = ids.select(F.col("id").alias("doc_id"), text.alias("text"))
+    labels = ids.select(F.col("id").alias("doc_id"), F.when(F.col("poor"), 0).otherwise(1).alias("quality"))
+    assert quality.keep_good(docs, quality.fit_quality(docs, labels)).count() == 29_999
+
+
 def test_reports_cover_every_row_without_labels(corpus):
     docs, labels = corpus
     for report in (quality.quality_report, toxicity.toxicity_report):
