@@ -11,18 +11,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """All labelled documents (doc_id, text, label) outside the held-out fifth. Rows without number, text or
-    label take no part."""
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, label) of all labelled documents outside the held-out fifth."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out())
-    known = usable.select("doc_id", F.col(label).cast("int").alias("label"))
-    return docs.where("text IS NOT NULL").select("doc_id", "text").join(known, "doc_id")
+    return usable.select("doc_id", F.col(label).cast("int").alias("label"))
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """At most `rows` labelled documents (text, label) outside the held-out fifth, picked by a hash of
     their number. Rows without number, text or label take no part."""
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out())
-    picked = usable.select("doc_id", F.col(label).cast("int").alias("label"))
-    picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
+    picked = known_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
     return docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label")

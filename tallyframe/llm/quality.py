@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.labelled import held_out, labelled_texts
+from tallyframe.llm.labelled import held_out, known_labels
 from tallyframe.llm.staging import written
 from tallyframe.operators.ordering import prefix_sums, rank_within
 
@@ -138,19 +138,25 @@ def fit_ranking(found: DataFrame) -> QualityModel:
     return QualityModel(centre, scale, weights, float(_threshold(ranked, good, poor)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn from every document with a `quality` label of 1 (good) or 0 outside the held-out fifth."""
+def labelled_figures(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, x, label): the figures of every document with a `quality` label outside the held-out fifth.
+
+    Texts become figures where they are read, so that only figures move between tasks to meet their labels.
+    """
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_figures(text.as_py()) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(found, pa.list_(pa.float64())), batch["label"]], ["doc_id", "x", "label"]
-            )
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.float64()))], ["doc_id", "x"])
 
-    texts = labelled_texts(docs, labels, "quality")
-    schema = texts.select("doc_id", F.array(F.lit(0.0)).alias("x"), "label").schema
-    return fit_ranking(written(texts.mapInArrow(figures, schema), "quality-figures"))
+    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull() & ~held_out()).select("doc_id", "text")
+    schema = texts.select("doc_id", F.array(F.lit(0.0)).alias("x")).schema
+    return texts.mapInArrow(figures, schema).join(known_labels(labels, "quality"), "doc_id")
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from every document with a `quality` label of 1 (good) or 0 outside the held-out fifth."""
+    return fit_ranking(written(labelled_figures(docs, labels), "quality-figures"))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -45,6 +45,14 @@ def test_held_out_documents_are_told_apart(corpus, report, label):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_quality_moves_no_text_between_tasks(spark, capsys):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    labels = spark.range(50).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("quality"))
+    quality.labelled_figures(docs, labels.hint("merge")).explain("formatted")
+    moved = [step for step in capsys.readouterr().out.split("\n\n") if "Exchange\n" in step]
+    assert len(moved) == 2 and not any("text#" in step for step in moved)
+
+
 def test_quality_is_learnt_from_every_label(spark):
     """One poor document among thousands of good ones, all made up, still sets what is poor."""
     ids = spark.range(30_000).withColumn("poor", F.col("id") == 20_001)
