@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.joins import join_large
 from tallyframe.sources.stages import stored
 
 ROUNDS_BY_VALUE = 2
@@ -33,14 +34,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = stored(near.groupBy("node").agg(F.min("choice")["near"].alias("target")), "moves")
         moves.append(moved)
         to_a, to_b = (moved.select(F.col("node").alias(end), F.col("target").alias(f"to_{end}")) for end in ("a", "b"))
-        kept = left.join(to_a, "a").join(to_b, "b").where("to_a <> to_b")
+        kept = join_large(join_large(left, to_a, "a"), to_b, "b").where("to_a <> to_b")
         left = stored(kept.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(), "links")
     if not moves:
         return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
     found = moves[-1]
     for earlier in reversed(moves[:-1]):
         later = found.select(F.col("node").alias("target"), F.col("target").alias("final"))
-        found = earlier.join(later, "target", "left").select("node", F.coalesce("final", "target").alias("target"))
+        found = join_large(earlier, later, "target", "left").select("node", F.coalesce("final", "target").alias("target"))
     found = stored(found, "components") if len(moves) > 1 else found
     smallest = found.groupBy("target").agg(F.min("node").alias("component"))
-    return found.join(smallest, "target").select("node", "component")
+    return join_large(found, smallest, "target").select("node", "component")

@@ -66,3 +66,15 @@ def test_folds_of_groups_are_balanced(spark):
         for r in assign_group_folds(groups, "key", "size", 3).collect():
             folds[r["fold"]] += r["size"]
         assert sum(folds) == sum(sizes) and max(folds) - min(folds) <= max(sizes)
+
+
+def assert_not_broadcast(capsys, found, rows):
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert found.count() == rows
+
+
+def test_components_are_joined_without_broadcasts(spark, capsys):
+    links = spark.range(1, 40).selectExpr("id AS a", "id - 1 AS b")
+    assert_not_broadcast(capsys, connected_components(links), 40)
