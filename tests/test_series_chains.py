@@ -78,3 +78,11 @@ def assert_not_broadcast(capsys, found, rows):
 def test_components_are_joined_without_broadcasts(spark, capsys):
     links = spark.range(1, 40).selectExpr("id AS a", "id - 1 AS b")
     assert_not_broadcast(capsys, connected_components(links), 40)
+
+
+def test_matches_are_joined_without_broadcasts(spark, capsys):
+    rows = spark.range(40).selectExpr("string(id) AS ID", "'test' AS split", "id AS position")
+    matches = spark.range(1, 40).selectExpr("'test' AS split", "id", "id - 1 AS source", "int(0) AS lag", "1D AS recovered")
+    assert_not_broadcast(capsys, value.compiled(rows, matches), 40)
+    assert_not_broadcast(capsys, value.per_lag(rows, matches, [0]), 40)
+    assert_not_broadcast(capsys, value.with_ids(rows, matches), 39)
