@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tallyframe.operators.models import ModelSpec, cross_validated_scores, prepare
+from tallyframe.operators.models import ModelSpec, cross_validated_scores, prepare, training_means
 from tallyframe.plans import credit_jobs
 
 
@@ -43,6 +43,12 @@ def test_stored_model_fills_a_template(spark, data_root, tmp_path):
     assert {r["SK_ID_CURR"]: r["TARGET"] for r in first} == predicted
 
 
+def test_training_means(spark):
+    rows = spark.createDataFrame([(1, None, None), (4, 2.5, None)], "a int, `b c` double, empty double")
+    assert training_means(rows, ["b c", "a", "empty"]) == {"b c": 2.5, "a": 2.5, "empty": 0.0}
+    assert training_means(rows.limit(0), ["a"]) == {"a": 0.0}
+
+
 def test_risk_bands(spark, data_root):
     draw = random.Random(2)
     rows = [(i, int(draw.random() < 0.2), round(draw.random(), 1)) for i in range(123)]

@@ -3,13 +3,14 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tallyframe.plans import credit as C
 from tallyframe.operators.aggregate import rollup
 from tallyframe.operators.states import merge_states, rollup_from_state, rollup_state
 from tallyframe.plans.upsert import rollup_states, upsert_round0
-from tallyframe.sources.stages import StageStore
+from tallyframe.sources.stages import WIDE_COLUMNS, StageStore
 from tallyframe.sources.tables import HISTORY_TABLES
 from tallyframe.streaming.installments import latest_totals, payment_totals, run_stream_rollup
 
@@ -30,6 +31,17 @@ def test_stage_reused_after_completion(spark):
     assert not third.reused and third.path != first.path
 
 
+def test_wide_tables_are_written_without_dictionaries(spark, tmp_path):
+    """Looking up each value of hundreds of columns took most of the time of writing them."""
+    wide = spark.range(50).selectExpr("id", *[f"CAST(id % {i + 2} AS DOUBLE) AS c{i}" for i in range(WIDE_COLUMNS)])
+    store = StageStore(spark, str(tmp_path))
+    paths = [store.run("one", "fp", lambda: wide).path, f"{store.write_many('many', 'fp', lambda: {'wide': wide}).path}/wide"]
+    for path in paths:
+        assert sorted(spark.read.parquet(path).collect()) == sorted(wide.collect())
+        groups = [f.metadata.row_group(g) for f in pq.ParquetDataset(path).fragments for g in range(f.metadata.num_row_groups)]
+        assert not any("DICTIONARY" in e for g in groups for c in range(g.num_columns) for e in g.column(c).encodings)
+
+
 def _land(part, staging, landing, name):
     """Write one arriving file: stage it, then move the finished file into the landing folder."""
     out = os.path.join(staging, name)
